@@ -1,0 +1,20 @@
+"""Plain SQL statements of what the queries compute.
+
+Beside a query's code lies `<name>.sql`, which says the same in the most direct DuckDB SQL, with no
+thought for scale. The tests compare the two. `{{other}}` stands for the text of `other.sql`.
+"""
+
+import re
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def plain_sql(name: str) -> str:
+    """The self-contained statement of that name, over views named after a data set's tables."""
+    text = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: plain_sql(match[1]), text)
