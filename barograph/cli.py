@@ -27,7 +27,7 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 # The data set table behind each parameter of a report.
-_REPORT_INPUTS = {
+REPORT_INPUTS = {
     "config": "ingestion_config",
     "submissions": "config_submissions",
     "responses": "fetch_responses",
@@ -187,8 +187,8 @@ def report(spark: SparkSession, arguments: Arguments) -> DataFrame:
         if name in inputs:
             return inputs[name]()
         if not arguments.data_dir:
-            raise CommandFailed(f"{arguments.name} needs --data-dir with {_REPORT_INPUTS[name]}.")
-        return read_table(spark, arguments.data_dir, _REPORT_INPUTS[name])
+            raise CommandFailed(f"{arguments.name} needs --data-dir with {REPORT_INPUTS[name]}.")
+        return read_table(spark, arguments.data_dir, REPORT_INPUTS[name])
 
     return run_report(arguments.name, get_input)
 

@@ -4,7 +4,7 @@ A *capture* is the document that one location got in one minute. Decisions are m
 names alone; the payloads are never shuffled for them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import ColumnOrName, evaluate_once
@@ -20,6 +20,8 @@ from barograph.session import checkpoint
 # How long after it was accepted a payload still counts as a duplicate, the limit included.
 DUPLICATE_WINDOW = 24 * HOUR
 
+RUNS_PER_PASS = 1000
+
 CAPTURE_COLUMNS = ["response_id", "run_at", LOCATION, "captured_at", "file_name", "file_digest"]
 
 
@@ -50,14 +52,13 @@ def logged_since(log: DataFrame, now: ColumnOrName, window: int = DUPLICATE_WIND
     return log.where(F.col("meta_created_at") >= shifted(now, -window))
 
 
-def _last_logged(captures: DataFrame, log: DataFrame, window: int) -> DataFrame:
-    """When each digest was last logged, reading only as far back as the earliest run can see."""
-    earliest = captures.agg(F.unix_micros(F.min("run_at"))).first()[0]
-    recent = logged_since(log, F.timestamp_micros(F.lit(earliest or 0)), window)
+def _last_logged(log: DataFrame, first_run: Column, window: int) -> DataFrame:
+    """When each digest was last logged, reading only as far back as `first_run` can see."""
+    recent = logged_since(log, first_run, window)
     return recent.groupBy("file_digest").agg(F.max("meta_created_at").alias("last_logged"))
 
 
-def _is_suppressed(last_logged: Column, run_at: Column, window: int) -> Column:
+def _is_suppressed(last_logged: ColumnOrName, run_at: ColumnOrName, window: int) -> Column:
     return F.coalesce(elapsed(last_logged, run_at) <= window, F.lit(False))
 
 
@@ -65,21 +66,25 @@ def _first_of_each_run(captures: DataFrame) -> DataFrame:
     return first_per(captures, ["file_digest", "run_at"], ["captured_at", "file_name"])
 
 
-def flag_duplicates(captures: DataFrame, log: DataFrame, window: int = DUPLICATE_WINDOW) -> DataFrame:
+def flag_duplicates(
+    captures: DataFrame, log: DataFrame, window: int = DUPLICATE_WINDOW
+) -> DataFrame:
     """Add `is_duplicate` and `is_new`, judging every run on its own against the log as stored.
 
     A capture is a duplicate if its digest, from any location, was logged within the window. It is
     new if it is no duplicate and the first of its run with that digest.
     """
     captures = checkpoint(captures)
+    first_run = captures.agg(F.unix_micros(F.min("run_at"))).first()[0] or 0
+    last_logged = _last_logged(log, F.timestamp_micros(F.lit(first_run)), window)
     verdicts = (
         _first_of_each_run(captures)
-        .join(_last_logged(captures, log, window), "file_digest", "left")
+        .join(last_logged, "file_digest", "left")
         .select(
             "file_digest",
             "run_at",
             F.col("file_name").alias("first_file"),
-            _is_suppressed(F.col("last_logged"), F.col("run_at"), window).alias("is_duplicate"),
+            _is_suppressed("last_logged", "run_at", window).alias("is_duplicate"),
         )
     )
     judged = salted_join(captures, verdicts, ["file_digest", "run_at"], spread_by=["file_name"])
@@ -87,46 +92,67 @@ def flag_duplicates(captures: DataFrame, log: DataFrame, window: int = DUPLICATE
     return judged.select(*captures.columns, "is_duplicate", is_new.alias("is_new"))
 
 
-def accept_captures(captures: DataFrame, log: DataFrame, window: int = DUPLICATE_WINDOW) -> DataFrame:
+def accept_captures(
+    captures: DataFrame,
+    log: DataFrame,
+    window: int = DUPLICATE_WINDOW,
+    runs_per_pass: int = RUNS_PER_PASS,
+) -> DataFrame:
     """The captures that taking their runs in order, and logging each acceptance, would accept.
 
     A capture is refused if its file name is logged, or its digest was logged within the window
-    before its run. A refusal doesn't extend the window. All runs are decided together.
+    before its run. A refusal doesn't extend the window. Many runs are decided in each pass over
+    `captures`, which should therefore be a scan or a checkpoint.
     """
-    candidates = checkpoint(captures.join(log.select("file_name"), "file_name", "anti"))
-    last_logged = _last_logged(candidates, log, window)
-    while True:
-        accepted = checkpoint(_accept_by_digest(candidates, last_logged, window))
-        # A late call can give two runs the same file name. Decisions before the earliest such
-        # clash are final, so they settle that clash, and the rest is decided again.
-        taken = accepted.groupBy("file_name").agg(F.min("run_at").alias("taken_at"))
-        clashes = accepted.join(taken, "file_name").where("run_at > taken_at")
-        first_clash = clashes.agg(F.unix_micros(F.min("run_at"))).first()[0]
-        if first_clash is None:
-            return accepted
-        final = taken.where(F.unix_micros("taken_at") < first_clash)
-        remaining = candidates.join(final, "file_name", "left").where(
-            "taken_at IS NULL OR run_at <= taken_at"
+    run = F.unix_micros("run_at")
+    accepted = captures.limit(0)
+    for number, (first, last) in enumerate(_passes(captures, runs_per_pass)):
+        if number > 0:
+            accepted = checkpoint(accepted)
+        log_so_far = log.select("file_name", "file_digest", "meta_created_at").union(
+            accepted.select("file_name", "file_digest", "run_at")
         )
-        candidates = checkpoint(remaining.drop("taken_at"))
+        candidates = captures.where(run.between(first, last)).join(log_so_far, "file_name", "anti")
+        last_logged = _last_logged(log_so_far, F.timestamp_micros(F.lit(first)), window)
+        accepted = accepted.unionByName(_walk_digests(candidates, last_logged, window))
+    return accepted
 
 
-def _accept_by_digest(captures: DataFrame, last_logged: DataFrame, window: int) -> DataFrame:
-    """Walk each digest's runs in order.
+def _passes(captures: DataFrame, runs_per_pass: int) -> list[tuple[int, int]]:
+    """The first and last run, in epoch microseconds, of each group that can be decided at once.
 
-    The list that is walked holds one timestamp per run, however many locations share the digest:
-    70 KB for a payload that comes back every hour for a year.
+    A late call can give two runs the same file name. The later run then depends on the earlier in
+    a way that its digest doesn't show, so it starts a new pass.
+    """
+    run = F.unix_micros("run_at")
+    earlier_use = F.lag(run).over(Window.partitionBy("file_name").orderBy("run_at"))
+    runs = captures.select(run.alias("run"), earlier_use.alias("earlier")).groupBy("run").max("earlier")
+    passes = []
+    for this_run, clash in sorted(runs.collect()):
+        if not passes or len(passes[-1]) == runs_per_pass or clash in passes[-1]:
+            passes.append([])
+        passes[-1].append(this_run)
+    return [(members[0], members[-1]) for members in passes]
+
+
+def _walk_digests(captures: DataFrame, last_logged: DataFrame, window: int) -> DataFrame:
+    """Go through each digest's runs in order.
+
+    The list that is walked holds one capture per run of the pass, however many locations share
+    the digest.
     """
 
-    def visit(accepted: Column, run_at: Column) -> Column:
-        last = F.coalesce(F.try_element_at(accepted, F.lit(-1)), "last_logged")
-        is_suppressed = _is_suppressed(last, run_at, window)
-        return F.when(is_suppressed, accepted).otherwise(F.array_append(accepted, run_at))
+    def visit(accepted: Column, capture: Column) -> Column:
+        last = F.coalesce(F.try_element_at(accepted, F.lit(-1)).run_at, "last_logged")
+        is_suppressed = _is_suppressed(last, capture.run_at, window)
+        return F.when(is_suppressed, accepted).otherwise(F.array_append(accepted, capture))
 
-    contenders = _first_of_each_run(captures)
-    runs = contenders.groupBy("file_digest").agg(F.sort_array(F.collect_list("run_at")).alias("runs"))
-    accepted_runs = F.aggregate("runs", F.array().cast("array<timestamp>"), visit)
-    accepted = runs.join(last_logged, "file_digest", "left").select(
-        "file_digest", F.explode(accepted_runs).alias("run_at")
+    capture = F.struct("run_at", *captures.drop("run_at", "file_digest").columns)
+    accepted = F.aggregate("contenders", F.slice("contenders", 1, 0), visit)
+    return (
+        _first_of_each_run(captures)
+        .groupBy("file_digest")
+        .agg(F.sort_array(F.collect_list(capture)).alias("contenders"))
+        .join(last_logged, "file_digest", "left")
+        .select("file_digest", F.inline(accepted))
     )
-    return contenders.join(accepted, ["file_digest", "run_at"], "semi").select(*captures.columns)

@@ -1,5 +1,8 @@
 """Session settings and the shared folder that holds intermediate results."""
 
+import os
+import re
+import secrets
 import tempfile
 from uuid import uuid4
 
@@ -46,10 +49,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Give a bare path the scheme of the cluster's default file system, as Spark itself does."""
-    if ":/" not in path:
-        default_filesystem = spark.sql("SET fs.defaultFS").first().value
-        if not default_filesystem.startswith("file:"):
-            path = f"{default_filesystem.rstrip('/')}/{path.lstrip('/')}"
+    if not re.match(r"\w+:/", path):
+        default = spark.sql("SET fs.defaultFS").first().value
+        if default.startswith("file:"):
+            path = f"file:{os.path.abspath(path)}"
+        else:
+            path = f"{default.rstrip('/')}/{path.lstrip('/')}"
     return path.rstrip("/")
 
 
@@ -72,6 +77,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def writer_options() -> dict[str, str]:
+    """Hadoop settings for one write."""
+    return {
+        # Writes to one path share the work folder `_temporary/0` by default, so an append would
+        # publish the finished tasks of an earlier, killed job along with its own.
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 2)),
+        # Parquet has checksums of its own; on a mounted disk Hadoop's would double the file count.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -82,5 +99,5 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later steps can skip the wide columns."""
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**writer_options()).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

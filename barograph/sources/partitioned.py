@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from barograph.functions.columns import all_of
 from barograph.operators.joins import null_safe_join
 from barograph.schemas import Columns, ddl
-from barograph.session import checkpoint, qualify
+from barograph.session import qualify, stage, writer_options
 from barograph.sources.files import Folder, open_filesystem
-from barograph.sources.revisions import Revisions, append_options
+from barograph.sources.revisions import Revisions
 from barograph.sources.tables import no_rows
 
 # How Hive-style folder names spell a null, and the characters that they percent-escape.
@@ -132,12 +132,11 @@ class PartitionedTable:
 
     def write_folders(self, rows: DataFrame) -> None:
         """Add rows to the table's folders past the catalog, as another writer would."""
-        writer = self._clustered(rows).write.options(**append_options())
-        writer.parquet(self.path, mode="append", partitionBy=self.partition_by)
+        self._write(rows, self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, and register the partitions that they create."""
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in append_options().items())
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in writer_options().items())
         with self._writing():
             rows.sparkSession.sql(
                 f"INSERT INTO {self.name} WITH ({options}) BY NAME SELECT * FROM {{rows}}",
@@ -150,7 +149,7 @@ class PartitionedTable:
         Repeating the call adds nothing, or finishes an append that stopped. Returns a pruned scan
         of the table that includes all of `rows`.
         """
-        rows = checkpoint(rows.select(*self.columns))
+        rows = stage(rows.select(*self.columns), "rows")
         times = [name for name in identity if self.columns[name] == "timestamp"]
         stored = self.read_days_of(rows, within=times)
         self.append(null_safe_join(rows, stored.select(*identity).distinct(), identity, "anti"))
@@ -166,7 +165,7 @@ class PartitionedTable:
         with self._writing():
             with self._revisions.begin() as revision:
                 folder = f"{self._revisions.path}/{revision}"
-                self._clustered(rows).write.parquet(f"{folder}/rows", partitionBy=self.partition_by)
+                self._write(rows, f"{folder}/rows")
                 listed = partitions.select(*self.partition_by, F.lit(revision).alias("revision"))
                 listed.distinct().write.parquet(f"{folder}/partitions")
             self._point_at(self.spark.read.schema(listed.schema).parquet(f"{folder}/partitions"))
@@ -205,6 +204,10 @@ class PartitionedTable:
         if details.get("Type") != "EXTERNAL" or not is_here:
             raise ValueError(f"{self.name} exists, but not as an external table at {self.path}.")
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = self._clustered(rows).write.options(**writer_options())
+        writer.parquet(folder, mode="append", partitionBy=self.partition_by)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """One file per partition, except that Spark splits a partition too large for one task."""
         typed = [

@@ -8,7 +8,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.functions.keys import RAW_FOLDER, unescape_name
@@ -35,6 +35,11 @@ def _is_plain(key: str) -> bool:
     )
 
 
+def _as_text(content: str) -> Column:
+    """Content that isn't UTF-8 reads as empty text, which no step takes for a document."""
+    return F.coalesce(F.try_validate_utf8(F.col(content).cast("string")), F.lit(""))
+
+
 def _write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
     for batch in batches:
@@ -88,14 +93,10 @@ class RawZone:
         return files.mapInArrow(partial(_write_files, self.root), "object_key string").count()
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """Add the `payload` stored at each `object_key`. Keys of no object give no row.
-
-        An object that isn't UTF-8 reads as empty text, which no step takes for a document.
-        """
+        """Add the `payload` stored at each `object_key`. Keys of no object give no row."""
         schema = keys.withColumn("payload", F.lit(None).cast("binary")).schema
         files = self._spread(keys).mapInArrow(partial(_read_files, self.root), schema)
-        text = F.coalesce(F.try_validate_utf8(F.col("payload").cast("string")), F.lit(""))
-        return files.where(F.col("payload").isNotNull()).withColumn("payload", text)
+        return files.where(F.isnotnull("payload")).withColumn("payload", _as_text("payload"))
 
     def keys(self, prefix: str = RAW_FOLDER) -> DataFrame:
         """The `object_key` and `stored_at` of every object in a folder, empty objects included."""
@@ -116,17 +117,18 @@ class RawZone:
 
     def stream(self, prefix: str = RAW_FOLDER, files_per_batch: int = 100_000) -> DataFrame:
         """A stream with the `object_key` and `payload` of each object that arrives in a folder."""
-        files = self.spark.readStream.options(
-            wholetext=True, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        ).option("maxFileAge", "36500d")
-        files = files.text(f"{self.root}/{prefix}", wholetext=True)
+        # By default Spark overlooks a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.options(
+            maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
+        )
+        files = reader.text(f"{self.root}/{prefix}", wholetext=True, recursiveFileLookup=True)
         path = unescape_name("_metadata.file_path")
         root = open_filesystem(self.root)[1] + "/"
         key = F.substr(path, F.locate(root, path) + len(root))
-        return files.select(key.alias("object_key"), F.col("value").alias("payload"))
+        return files.select(key.alias("object_key"), _as_text("value").alias("payload"))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """File access costs per key, not per byte, so Spark's own sizing would use too few tasks."""
+        """File access costs per key, not per byte, so Spark's own sizing gives too few tasks."""
         shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions)
-        return rows.repartition(tasks, "object_key")
+        return rows.repartition(tasks, F.xxhash64("object_key"))

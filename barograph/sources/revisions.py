@@ -4,7 +4,6 @@ No job changes or deletes stored files. A rewrite goes to a new folder and only
 marker is there, so a stop at any point leaves the earlier state whole.
 """
 
-import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,15 +12,6 @@ from barograph.sources.files import Folder
 _MARKER = "_COMMITTED"
 
 
-def append_options() -> dict[str, str]:
-    """Writer options that give an append a work folder of its own.
-
-    Appends to one path share `_temporary/0` by default, and so the next one would publish the
-    finished tasks of a job that was killed along with its own.
-    """
-    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 2))}
-
-
 class Revisions:
     """The revisions of one table. Their folder starts with an underscore, so scans skip it."""
 

@@ -6,9 +6,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.schemas import Columns, ddl
-from barograph.session import qualify
+from barograph.session import qualify, writer_options
 from barograph.sources.files import Folder
-from barograph.sources.revisions import Revisions, append_options
+from barograph.sources.revisions import Revisions
 
 
 class Table(Protocol):
@@ -50,7 +50,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        writer = self._typed(rows).write.options(**append_options())
+        writer = self._typed(rows).write.options(**writer_options())
         writer.parquet(self._current_folder(), mode="append")
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class ParquetTable:
         rows = self._typed(rows)
         with self._revisions.begin() as revision:
             folder = f"{self._revisions.path}/{revision}"
-            rows.write.parquet(folder)
+            rows.write.options(**writer_options()).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def write_once(self, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -156,7 +156,8 @@ def start_log_match(
     """Match a stream of archive writes with one of log entries. Either may run ahead of the other.
 
     An object waits in the join's state until it is matched, or until both streams are `lateness`
-    past its deadline. Each stream must be in time order to within `lateness`.
+    past its deadline; after a restart Spark learns that only from new rows on both. Each stream
+    must be in time order to within `lateness`.
     """
     verdicts = match_with_log(
         objects.select("object_key", "stored_at").withWatermark("stored_at", lateness),
