@@ -13,10 +13,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
-# `time` is a variant because a declared array<string> would quietly accept numbers as text.
-_HOURLY_FIELDS = ", ".join(["time variant", *[f"{name} array<double>" for name in VARIABLES]])
-DOCUMENT_SCHEMA = f"hourly struct<{_HOURLY_FIELDS}>, mismatch string"
-_TIME_TYPES = ("VOID", "ARRAY<VOID>", "ARRAY<STRING>")
+_HOURLY_FIELDS = ["time array<string>", *[f"{name} array<double>" for name in VARIABLES]]
+DOCUMENT_SCHEMA = f"hourly struct<{', '.join(_HOURLY_FIELDS)}>, mismatch string"
 _UNITS_SCHEMA = f"hourly_units struct<{', '.join(f'{name} string' for name in VARIABLES)}>"
 
 
@@ -55,19 +53,19 @@ def parse_document(text: ColumnOrName) -> Column:
     return F.when(is_json_object(text), F.from_json(text, DOCUMENT_SCHEMA, _STRICT))
 
 
-def is_readable(document: Column) -> Column:
-    """Whether every known field of a parsed document is absent, null or of its declared type."""
-    time_type = F.coalesce(F.schema_of_variant(document.hourly.time), F.lit("VOID"))
-    return document.isNotNull() & document.mismatch.isNull() & time_type.isin(*_TIME_TYPES)
+def is_readable(document: Column, text: ColumnOrName) -> Column:
+    """Whether every known field of a parsed text is absent, null or of its declared type.
 
-
-def hourly_arrays(document: Column) -> dict[str, Column]:
-    """The parallel arrays of a parsed document: `time` as text, and each variable as doubles."""
-    hourly = document.hourly
-    return {
-        "time": F.try_variant_get(hourly.time, "$", "array<string>"),
-        **{name: hourly[name] for name in VARIABLES},
-    }
+    Spark reads any JSON value into a declared string, so the times have a check of their own. Only
+    a string can start with a 2 and hold a colon; the rare document with other times is read again.
+    """
+    looks_like_text = F.forall(
+        document.hourly.time, lambda time: time.startswith("2") & time.contains(":")
+    )
+    as_sent = F.from_json(text, "hourly struct<time variant>", _STRICT).hourly.time
+    is_text = F.schema_of_variant(as_sent).eqNullSafe("ARRAY<STRING>")
+    has_text_times = F.when(~looks_like_text, is_text).otherwise(True)
+    return document.isNotNull() & document.mismatch.isNull() & has_text_times
 
 
 def hourly_units(text: ColumnOrName) -> Column:

@@ -18,7 +18,10 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 MINUTE_STAMP = r"^(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)\z"
-_VALID_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_VALID_TIME = (
+    r"^(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d"
+    r"(?::[0-5]\d(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -88,8 +91,13 @@ def parse_minute_stamp(stamp: ColumnOrName) -> Column:
 
 
 def parse_valid_time(text: ColumnOrName) -> Column:
-    """An ISO date and time, in UTC unless a zone follows the seconds; null if it is no real time."""
+    """An ISO date and time, in UTC unless a zone follows the seconds; null for no real time."""
     text = as_column(text)
     length = F.octet_length(text)
-    missing = F.when(length == 16, ":00Z").when(length == 19, "Z").otherwise("")
-    return F.when(text.rlike(_VALID_TIME), F.concat(text, missing).try_cast("timestamp"))
+    # Nearly every time ends with its minutes, and adding those up is far cheaper than the cast.
+    days = F.unix_date(text.substr(1, 10).try_cast("date"))
+    hours, minutes = (text.substr(position, 2).try_cast("bigint") for position in (12, 15))
+    added_up = F.timestamp_micros(days * DAY + hours * HOUR + minutes * MINUTE)
+    zoned = F.when(length == 19, F.concat(text, F.lit("Z"))).otherwise(text)
+    time = F.when(length == 16, added_up).otherwise(zoned.try_cast("timestamp"))
+    return F.when(text.rlike(_VALID_TIME), time)

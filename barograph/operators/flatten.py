@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import evaluate_once
-from barograph.functions.documents import hourly_arrays, is_readable, parse_document
+from barograph.functions.documents import is_readable, parse_document
 from barograph.functions.keys import lineage_columns
 from barograph.functions.utc import calendar_columns, parse_valid_time
 from barograph.schemas import CURATED, CURATED_WIDE, MEASURES, VALID, VARIABLES
@@ -23,8 +23,8 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "is_object": document.isNotNull(),
-            "is_readable": is_readable(document),
-            **hourly_arrays(document),
+            "is_readable": is_readable(document, "payload"),
+            **{name: document.hourly[name] for name in ("time", *VARIABLES)},
             **lineage_columns("object_key"),
         }
     ).drop("_document")

@@ -1,12 +1,15 @@
 """Each location next to those around it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.functions.numbers import rounded
 from barograph.functions.sphere import is_on_globe
+from barograph.functions.utc import HOUR, shifted, utc_hour
 from barograph.operators.joins import salted_join
-from barograph.operators.readings import HOUR_KEY, latest_readings
+from barograph.operators.readings import latest_readings
 from barograph.operators.requests import configured_locations
 from barograph.operators.spatial import SiteGrid, nearest_others, with_site
 from barograph.plans.forecasts.current import per_location_and_day
@@ -16,6 +19,8 @@ from barograph.sources.dataset import read_table
 
 NEIGHBOURHOOD_M = 50_000
 
+_HOURS = range(24)
+
 
 def find_nearest(config: DataFrame, count: int = 3) -> DataFrame:
     """The nearest others of each location, as stand-ins when its own fetch fails."""
@@ -27,6 +32,25 @@ def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_nearest(read_table(spark, data_dir, "ingestion_config"))
 
 
+def _hourly_arrays(curated: DataFrame) -> DataFrame:
+    """The current forecast as one array of 24 hours per location and day, to make joins cheap.
+
+    Times that aren't on the hour form days of their own, which begin just as far off the hour.
+    """
+    hour = F.col("hour")
+    slots = [F.max(F.when(hour == slot, F.col(CELSIUS))) for slot in _HOURS]
+    return (
+        latest_readings(curated)
+        .withColumn("hour", utc_hour(VALID))
+        .groupBy(LOCATION, shifted(VALID, -hour * HOUR).alias("day"))
+        .agg(F.array(*slots).alias("own"))
+    )
+
+
+def _hour_by_hour(aggregate: Callable[[Column], Column], name: str) -> Column:
+    return F.array(*[aggregate(F.col(name)[slot]) for slot in _HOURS])
+
+
 def compare_with_neighbours(
     config: DataFrame, curated: DataFrame, radius_m: float = NEIGHBOURHOOD_M
 ) -> DataFrame:
@@ -36,29 +60,29 @@ def compare_with_neighbours(
     grid cell, a neighbourhood is the sum of its cells, and the location's own value is taken out
     again, so that the locations of a crowded area aren't paired with each other.
     """
-    locations = checkpoint(with_site(configured_locations(config)).drop("id"))
-    latest = checkpoint(latest_readings(curated).select(*HOUR_KEY, CELSIUS))
-    hours = checkpoint(salted_join(latest, locations, [LOCATION], spread_by=[VALID]))
+    locations = with_site(configured_locations(config))
+    days = checkpoint(_hourly_arrays(curated).join(locations, LOCATION))
 
-    grid = SiteGrid(locations, radius_m)
+    grid = SiteGrid(days, radius_m)
     cell = ["level", "cell"]
     cover = grid.cover()
-    cells_in_use = cover.select(*cell).distinct()
-    members = salted_join(grid.members(), cells_in_use, cell, spread_by=["site"])
-    cell_sums = checkpoint(
-        salted_join(hours, members, ["site"], spread_by=HOUR_KEY)
-        .groupBy(*cell, VALID)
-        .agg(F.sum(CELSIUS).alias("total"), F.count("*").alias("readings"))
+    members = salted_join(grid.members(), cover.select(*cell).distinct(), cell, spread_by=["site"])
+    cell_sums = (
+        salted_join(days, members, ["site"], spread_by=[LOCATION, "day"])
+        .groupBy(*cell, "day")
+        .agg(_hour_by_hour(F.sum, "own").alias("sum"), _hour_by_hour(F.count, "own").alias("count"))
     )
     neighbourhoods = (
         salted_join(cover, cell_sums, cell, spread_by=["site"])
-        .groupBy("site", VALID)
-        .agg(F.sum("total").alias("total"), F.sum("readings").alias("readings"))
-        .where("readings > 1")
+        .groupBy("site", "day")
+        .agg(*[_hour_by_hour(F.sum, name).alias(name) for name in ("sum", "count")])
     )
-    difference = F.col(CELSIUS) - (F.col("total") - F.col(CELSIUS)) / (F.col("readings") - 1)
+    own = F.col("own")
+    difference = own - (F.col("sum") - own) / (F.col("count") - 1)
     return (
-        salted_join(hours, neighbourhoods, ["site", VALID], spread_by=[LOCATION])
+        salted_join(days, neighbourhoods, ["site", "day"], spread_by=[LOCATION])
+        .select(LOCATION, F.inline(F.arrays_zip("own", "sum", "count")))
+        .where("own IS NOT NULL AND count > 1")
         .groupBy(LOCATION)
         .agg(
             F.count("*").alias("hours"),

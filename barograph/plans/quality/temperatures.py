@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.functions.numbers import finite, floor_div, rounded
-from barograph.functions.utc import HOUR, elapsed
+from barograph.functions.utc import HOUR, elapsed, shifted, whole
 from barograph.operators.readings import CAPTURE_KEY, READING_KEY, readings
 from barograph.operators.requests import FORECAST_DAYS
 from barograph.operators.series import in_overlapping_blocks
@@ -50,11 +50,10 @@ def flag_readings(curated: DataFrame) -> DataFrame:
     below, both the hour before and the hour after. `stuck` is one of 12 or more equal readings in
     successive hours.
     """
-    steps = STUCK_HOURS - 1
     rows, series = in_overlapping_blocks(
-        readings(curated), CAPTURE_KEY, VALID, look_back=steps * HOUR, look_ahead=steps * HOUR
+        readings(curated), CAPTURE_KEY, VALID, look_back=STUCK_HOURS * HOUR, look_ahead=HOUR
     )
-    celsius = F.col(CELSIUS)
+    celsius, run_length = F.col(CELSIUS), F.col("run_length")
 
     def above(offset: int) -> Column:
         return celsius - F.max(celsius).over(series.rangeBetween(offset, offset))
@@ -66,21 +65,24 @@ def flag_readings(curated: DataFrame) -> DataFrame:
 
     follows = elapsed(F.lag(VALID).over(series), VALID) == HOUR
     repeats = follows & (F.lag(celsius).over(series) == celsius)
-    ends_run = F.count_if("repeats").over(series.rowsBetween(1 - steps, 0)) == steps
-    flags = F.array(
-        F.when(~celsius.between(*POSSIBLE_CELSIUS), "range"),
-        F.when(both_exceed(1) | both_exceed(-1), "spike"),
-        F.when(F.col("is_stuck"), "stuck"),
-    )
+    run_start = F.max(F.when(F.col("repeats"), None).otherwise(F.col(VALID))).over(series)
+    # How many readings, ending with this one, it flags: the one that makes a run stuck flags all.
+    flagged_hours = {
+        "range": F.when(~celsius.between(*POSSIBLE_CELSIUS), 1),
+        "spike": F.when(both_exceed(1) | both_exceed(-1), 1),
+        "stuck": F.when(run_length == STUCK_HOURS, STUCK_HOURS).when(run_length > STUCK_HOURS, 1),
+    }
+    valid_time = shifted(VALID, -F.col("hours_back") * HOUR).alias(VALID)
     return (
         rows.withColumns(
             {"above_before": above(-HOUR), "above_after": above(HOUR), "repeats": repeats}
         )
-        .withColumn("ends_run", ends_run)
-        .withColumn("is_stuck", F.bool_or("ends_run").over(series.rowsBetween(0, steps)))
-        .where("NOT is_copy")
-        .select(*READING_KEY, F.explode(flags).alias("flag"), CELSIUS)
-        .where(F.isnotnull("flag"))
+        .withColumn("run_length", whole(HOUR, run_start, VALID) + 1)
+        .withColumns(flagged_hours)
+        .where(~F.col("is_copy") & F.coalesce(*flagged_hours).isNotNull())
+        .unpivot([*READING_KEY, CELSIUS], list(flagged_hours), "flag", "hours")
+        .withColumn("hours_back", F.explode(F.sequence(F.lit(0), F.col("hours") - 1)))
+        .select(*CAPTURE_KEY, valid_time, "flag", CELSIUS)
     )
 
 

@@ -67,6 +67,7 @@ ODD_DOCUMENTS = [
     document(None, time=["2025-01-01T00:00"], pressure_msl=[1000, 1001.5]),
     document([1.0], time=None),
     document([1.0], time=[20250101]),
+    document([1.0], time=[None, "2025-01-01T00:00", {"2": ":"}]),
     document([1.0], time="2025-01-01T00:00"),
     document(["1.0"]),
     document(["NaN"]),
