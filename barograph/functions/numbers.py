@@ -39,7 +39,7 @@ def is_decimal_number(text: ColumnOrName) -> Column:
 
 
 def parse_coordinate(text: ColumnOrName) -> Column:
-    """Text as degrees with six decimals, halves away from zero; null if it is no number or too big."""
+    """Text as degrees with six decimals, halves away from zero; null if no number or too big."""
     number = F.trim(text)
     size = F.abs(number.try_cast("double"))
     # Extreme exponents are settled as doubles; the decimal cast would expand them digit by digit.

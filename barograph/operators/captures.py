@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barograph.functions.columns import ColumnOrName, evaluate_once
 from barograph.functions.digest import canonical_text, digest_of_canonical
 from barograph.functions.documents import has_good_status
-from barograph.functions.keys import build_file_name
+from barograph.functions.keys import build_file_name, build_object_key
 from barograph.functions.utc import HOUR, MINUTE, elapsed, floor_to, shifted
 from barograph.operators.grouping import first_per
 from barograph.operators.joins import salted_join
@@ -47,6 +47,13 @@ def captures_of(documents: DataFrame, per_run: bool = False) -> DataFrame:
     return first_per(documents.select(*CAPTURE_COLUMNS), keys, ["response_id"])
 
 
+def objects_of(documents: DataFrame, captures: DataFrame) -> DataFrame:
+    """The `object_key` and `payload` of each capture, once however often its response is there."""
+    key = ["file_name", "response_id"]
+    chosen = documents.dropDuplicates(key).join(captures, key, "semi")
+    return chosen.select(build_object_key(LOCATION, "captured_at").alias("object_key"), "payload")
+
+
 def logged_since(log: DataFrame, now: ColumnOrName, window: int = DUPLICATE_WINDOW) -> DataFrame:
     """The log entries that can still suppress a payload at `now`. There is no upper limit."""
     return log.where(F.col("meta_created_at") >= shifted(now, -window))
@@ -126,9 +133,9 @@ def _passes(captures: DataFrame, runs_per_pass: int) -> list[tuple[int, int]]:
     """
     run = F.unix_micros("run_at")
     earlier_use = F.lag(run).over(Window.partitionBy("file_name").orderBy("run_at"))
-    runs = captures.select(run.alias("run"), earlier_use.alias("earlier")).groupBy("run").max("earlier")
+    uses = captures.select(run.alias("run"), earlier_use.alias("earlier"))
     passes = []
-    for this_run, clash in sorted(runs.collect()):
+    for this_run, clash in sorted(uses.groupBy("run").max("earlier").collect()):
         if not passes or len(passes[-1]) == runs_per_pass or clash in passes[-1]:
             passes.append([])
         passes[-1].append(this_run)

@@ -64,19 +64,15 @@ class Fetched:
         )
 
     def answers(self) -> DataFrame:
-        """The first good response of each request, with its body and any copies of its row."""
+        """The first good response of each request, with its body."""
         key = [*REQUEST_KEY, "response_id"]
         chosen = self._decisive().where("is_good").select(*key)
-        return self.responses.where("is_good").join(chosen, key, "semi").drop("is_good")
+        good = self.responses.where("is_good").drop("is_good")
+        return good.dropDuplicates(key).join(chosen, key, "semi")
 
     def _decisive(self) -> DataFrame:
         summary = F.struct(
-            "attempt",
-            "response_id",
-            "is_good",
-            "http_status",
-            "body_bytes",
-            "error_text",
+            "attempt", "response_id", "is_good", "http_status", "body_bytes", "error_text"
         )
         first_good = F.min(F.when(F.col("is_good"), summary))
         decisive = F.coalesce(first_good, F.max(summary)).alias("decisive")
@@ -96,5 +92,6 @@ def fetch(requests: DataFrame, provider: Provider) -> Fetched:
         )
         made = stage(judged, "responses")
         responses = made if responses is None else responses.unionByName(made)
-        pending = pending.join(made.where("is_good").select(*REQUEST_KEY).distinct(), REQUEST_KEY, "anti")
+        answered = made.where("is_good").select(*REQUEST_KEY).distinct()
+        pending = pending.join(answered, REQUEST_KEY, "anti")
     return Fetched(requests, responses)

@@ -142,8 +142,9 @@ def rank_extremes(curated: DataFrame, places: int = 10) -> DataFrame:
     return (
         per_location_and_day(curated, *extremes)
         .unpivot([LOCATION, "valid_date"], ["warmest", "coldest"], "kind", "celsius")
-        .select("valid_date", "kind", F.row_number().over(ranking).alias("place"), LOCATION, celsius)
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
+        .select("valid_date", "kind", "place", LOCATION, celsius)
     )
 
 

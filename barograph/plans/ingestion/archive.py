@@ -11,6 +11,7 @@ from barograph.operators.captures import (
     captures_of,
     flag_duplicates,
     good_documents,
+    objects_of,
 )
 from barograph.operators.grouping import first_per
 from barograph.schemas import LOCATION
@@ -40,11 +41,11 @@ def duplicate_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_distinct_payloads(zone: RawZone, responses: DataFrame) -> DataFrame:
     """Archive the earliest capture of each payload, whatever the log says; return the keys."""
     documents = stage(good_documents(responses).select(*CAPTURE_COLUMNS, "payload"), "documents")
-    earliest = first_per(captures_of(documents), ["file_digest"], ["captured_at", "file_name"])
-    object_key = build_object_key(LOCATION, "captured_at").alias("object_key")
-    chosen = checkpoint(earliest.select("response_id", object_key))
-    zone.write(documents.join(chosen, "response_id"))
-    return chosen.select("object_key")
+    earliest = checkpoint(
+        first_per(captures_of(documents), ["file_digest"], ["captured_at", "file_name"])
+    )
+    zone.write(objects_of(documents, earliest))
+    return earliest.select(build_object_key(LOCATION, "captured_at").alias("object_key"))
 
 
 def raw_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,9 @@ def volatile_field_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped = F.get_json_object("body", f"$.{VOLATILE_FIELD}").try_cast("double")
     kept = F.array_join(F.json_object_keys("payload"), ",")
     documents = good_documents(read_table(spark, data_dir, "fetch_responses"))
-    fields = documents.select("response_id", dropped.alias(VOLATILE_FIELD), kept.alias("kept_fields"))
-    return fields.distinct()
+    return documents.select(
+        "response_id", dropped.alias(VOLATILE_FIELD), kept.alias("kept_fields")
+    ).distinct()
 
 
 def canonical_json(spark: SparkSession, data_dir: str) -> DataFrame:

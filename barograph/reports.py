@@ -11,8 +11,8 @@ from barograph.plans.forecasts import current, revisions, sketches, skill, weath
 from barograph.plans.geography import groups, neighbours
 from barograph.plans.ingestion import archive, log, manifests
 from barograph.plans.locations import config
-from barograph.plans.monitoring import provider, timeliness
-from barograph.plans.quality import drift, raw, stores, temperatures
+from barograph.plans.monitoring import provider, suppression, timeliness
+from barograph.plans.quality import drift, loads, raw, stores, temperatures
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "request_plan": plan_requests,
@@ -28,12 +28,15 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "raw_schema_drift": drift.field_census,
     "store_reconciliation": stores.reconcile,
     "raw_digest_audit": stores.audit_digests,
+    "curated_load_audit": loads.audit_loads,
+    "curated_misfiled_rows": loads.find_misfiled_rows,
     "capture_completeness": temperatures.check_completeness,
     "temperature_quality_flags": temperatures.flag_readings,
     "hourly_gap_fill": temperatures.fill_gaps,
     "fetch_run_health": provider.summarise_runs,
     "fetch_outage_streaks": provider.find_outages,
     "payload_change_rate": provider.measure_changes,
+    "suppressed_updates": suppression.find_suppressed_updates,
     "location_freshness": timeliness.check_freshness,
     "capture_gaps": timeliness.find_capture_gaps,
     "log_latency": timeliness.measure_log_delays,

@@ -56,7 +56,7 @@ class Folder:
         self._filesystem.move(draft, target)
 
     def entries(self, name: str = "", recursive: bool = False) -> dict[str, fs.FileInfo]:
-        """What a sub-folder holds, by path relative to this folder, leaving out unfinished files."""
+        """What a sub-folder holds, by path relative to this folder, without unfinished files."""
         selector = fs.FileSelector(
             f"{self._path}/{name}".rstrip("/"), allow_not_found=True, recursive=recursive
         )

@@ -98,13 +98,19 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The table. Results computed from it see any write that comes before their action."""
-        self._open()
+        if not self._is_declared and self.declare():
+            self.recover_partitions()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.columns)
 
+    def read_for_update(self) -> DataFrame:
+        """`read` for the job that is about to write, which must also see what a stopped one left."""
+        self._finish_stopped_write()
+        return self.read()
+
     def read_days_of(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """A pruned scan of the stored rows that meet `on_days_of`."""
-        return self.read().where(self.on_days_of(rows, within))
+        """`read_for_update`, pruned to the stored rows that meet `on_days_of`."""
+        return self.read_for_update().where(self.on_days_of(rows, within))
 
     def on_days_of(self, rows: DataFrame, within: Sequence[str] = ()) -> Column:
         """A filter, made of literals, that keeps at least everything on the days of `rows`.
@@ -179,7 +185,7 @@ class PartitionedTable:
         earlier = replaced.withColumn("revision", F.lag("revision").over(history))
         return earlier.select(self._partition_folder().alias("folder"))
 
-    def _open(self) -> None:
+    def _finish_stopped_write(self) -> None:
         """Catch the catalog up if it is new to the table or a write stopped before registering."""
         is_new = not self._is_declared and self.declare()
         was_stopped = self._folder.read(_STATE_FILE) == _WRITING
@@ -190,7 +196,7 @@ class PartitionedTable:
 
     @contextmanager
     def _writing(self) -> Iterator[None]:
-        self._open()
+        self._finish_stopped_write()
         self._folder.write(_STATE_FILE, _WRITING)
         yield
         self._folder.write(_STATE_FILE, _SETTLED)

@@ -7,6 +7,7 @@ import hashlib
 import json
 import math
 import random
+from collections.abc import Iterator
 from datetime import timedelta
 from pathlib import Path
 
@@ -76,7 +77,9 @@ ODD_DOCUMENTS = [
     document([None, None]),
     document([1, -0.0, 3], time=["2025-01-01T00:00"]),
     document([4.5], time=["2025-01-01T23:00", "2025-01-02T00:00"], cloud_cover=["low"]),
-    document([1, 2, 3], time=["2025-01-01T05:00", "2025-01-01 05:00:00", "2025-01-01T10:30:00+05:30"]),
+    document(
+        [1, 2, 3], time=["2025-01-01T05:00", "2025-01-01 05:00:00", "2025-01-01T10:30:00+05:30"]
+    ),
     document([1, 2, 3, 4], time=["2025-02-30T00:00", "2025-01-01", "2025-01-01T24:00", None]),
     document([5, 6], time=["2025-03-09T02:00", "1969-12-31T23:59:59Z"]),
     document([7.5]).replace("\\u00b0C", "°F"),
@@ -107,26 +110,34 @@ def _submissions(chance: random.Random) -> list[dict]:
     rows = [submission(n, f"New {n}", latitude=text) for n, text in enumerate(coordinates)]
     for number in range(100, 140):
         name = chance.choice([*NAMES, None, "", f"New {number}", f"New {number}"])
-        changes = {"submitted_at": at(chance.choice([-600, -500, -499, 3])), "longitude": f"{number}"}
-        changes["precipitation"] = chance.choice([True, False, False, None])
+        changes = {
+            "submitted_at": at(chance.choice([-600, -500, -499, 3])),
+            "longitude": f"{number}",
+            "precipitation": chance.choice([True, False, False, None]),
+        }
         rows.append(submission(number, name, 100 + number // 2, **changes))
     return rows + rows[::5]
 
 
-def _responses(chance: random.Random) -> list[dict]:
+def _response(chance: random.Random, name: str, hour: float, attempt: int) -> dict:
     forecasts = [document([float(number), 1.5]) for number in range(24)]
-    rows = []
-    for hour in (0, 1, 1.5, 20, 24, 25, 40, 50, 500, 1000):
-        for name in NAMES:
-            for attempt in chance.choice([(), (1,), (1,), (1,), (1, 2), (1, 1, 2), (2,), (3,)]):
-                bodies = chance.choices([forecasts, ODD_DOCUMENTS, [*BROKEN_TEXTS, None]], [6, 2, 2])
-                changes = {
-                    "attempt": attempt,
-                    "requested_at": at(hour + chance.choice([0, 0, 1]), seconds=chance.randrange(90)),
-                    "elapsed_ms": chance.choice([None, 5, 4096, chance.randrange(60_000)]),
-                    "http_status": chance.choice([200] * 6 + [399, 400, 429, None]),
-                }
-                rows.append(response(0, name, at(hour), chance.choice(bodies[0]), **changes))
+    (bodies,) = chance.choices([forecasts, ODD_DOCUMENTS, [*BROKEN_TEXTS, None]], [6, 2, 2])
+    changes = {
+        "attempt": attempt,
+        "requested_at": at(hour + chance.choice([0, 0, 1]), seconds=chance.randrange(90)),
+        "elapsed_ms": chance.choice([None, 5, 4096, chance.randrange(60_000)]),
+        "http_status": chance.choice([200] * 6 + [399, 400, 429, None]),
+    }
+    return response(0, name, at(hour), chance.choice(bodies), **changes)
+
+
+def _responses(chance: random.Random) -> list[dict]:
+    rows = [
+        _response(chance, name, hour, attempt)
+        for hour in (0, 1, 1.5, 20, 24, 25, 40, 50, 500, 1000)
+        for name in NAMES
+        for attempt in chance.choice([(), (1,), (1,), (1,), (1, 2), (1, 1, 2), (2,), (3,)])
+    ]
     for number, row in zip(chance.sample(range(10_000), len(rows)), rows):
         row["response_id"] = number
     return rows + rows[::7]
@@ -182,39 +193,48 @@ def _log(chance: random.Random, objects: list[dict]) -> list[dict]:
 def _manifests(objects: list[dict]) -> list[dict]:
     keys = [row["object_key"] for row in objects]
     unlisted = keys.pop()
-    near_misses = [f" {unlisted}", f"./{unlisted}", unlisted.replace("/", "//"), "forecast_raw", ".."]
-    lists = [keys[:30], keys[20:] + [""], [], keys[:1] * 2, near_misses + ["x" * 300]]
+    near_misses = [f" {unlisted}", f"./{unlisted}", unlisted.replace("/", "//")]
+    no_files = ["forecast_raw", "..", "x" * 300]
+    lists = [keys[:30], [*keys[20:], ""], [], keys[:1] * 2, near_misses + no_files]
     return [
-        {"manifest_id": n, "launched_at": at(n), "bucket_name": "b", "object_keys": ",".join(listed)}
-        for n, listed in enumerate(lists)
+        {"manifest_id": n, "launched_at": at(n), "bucket_name": "b", "object_keys": ",".join(each)}
+        for n, each in enumerate(lists)
     ]
 
 
+def _temperatures(chance: random.Random, celsius: float) -> Iterator[float]:
+    """A random walk that now and then stands still for about as long as counts as stuck."""
+    while True:
+        celsius = round(celsius + chance.uniform(-1, 1), 1)
+        yield from [celsius] * chance.choice([1] * 30 + [11, 12, 13])
+
+
+def _capture(chance: random.Random, name: str | None, captured: float | None, hours: range):
+    start = chance.choice([-2, 0, 2, 19])
+    for hour, celsius in zip(hours, _temperatures(chance, start)):
+        faults = [None, math.nan, math.inf, -math.inf, 99.9, celsius + 10, celsius - 15, 0.0]
+        (copies,) = chance.choices([0, 1, 2], [2, 96, 2])
+        for _ in range(copies if captured is None or hour > captured - 24 else 0):
+            (valid,) = chance.choices([at(hour), at(hour + 0.5), None], [990, 5, 5])
+            value = chance.choice(faults) if chance.random() < 0.03 else celsius
+            yield curated_row(name, captured and at(captured), valid, value)
+
+
 def _curated(chance: random.Random) -> list[dict]:
     rows = []
     for number, name in enumerate([*NAMES[1:], None]):
         # The first two series are long enough to cross the blocks that long series are cut into.
         hours = range(-420, 60) if number < 2 else range(-30, 40)
         for captured in (-400, -336, -170, -73, -49, -47.5, -24, -1, 2, 30, 200, None):
-            if chance.random() < 0.3:
-                continue
-            celsius, steady_hours = chance.uniform(-3, 3 + 20 * (number % 3)), 0
-            for hour in hours:
-                steady_hours = steady_hours - 1 if steady_hours else chance.choice([0] * 20 + [10, 11])
-                celsius = round(celsius + (0 if steady_hours else chance.uniform(-1, 1)), 1)
-                faults = [None, math.nan, math.inf, -math.inf, 99.9, celsius + 10, celsius - 15, 0.0]
-                for _ in range(chance.choices([0, 1, 2], [2, 96, 2])[0]):
-                    valid = chance.choices([at(hour), at(hour + 0.5), None], [990, 5, 5])[0]
-                    value = chance.choice(faults) if chance.random() < 0.03 else celsius
-                    if captured is None or hour > captured - 24:
-                        rows.append(curated_row(name, captured and at(captured), valid, value))
+            if chance.random() < 0.7:
+                rows += _capture(chance, name, captured, hours)
     rows.append(curated_row("Twin", at(-490_000), at(-489_990), -1.0))
     rows.append(curated_row("Twin", at(2), at(1), 1.0) | {"valid_month": 2, "valid_day": 30})
     return rows + rows[::50]
 
 
 def write_awkward_data(folder: Path, seed: int = 1) -> None:
-    """Write the seven tables."""
+    """Write the seven tables, each in a random order."""
     chance = random.Random(seed)
     objects = _raw_objects(chance)
     tables = {
@@ -226,7 +246,9 @@ def write_awkward_data(folder: Path, seed: int = 1) -> None:
         "load_manifests": _manifests(objects),
         "curated_forecasts": _curated(chance),
     }
-    write_data_set(folder, **{name: chance.sample(rows, len(rows)) for name, rows in tables.items()})
+    for rows in tables.values():
+        chance.shuffle(rows)
+    write_data_set(folder, **tables)
 
 
 def write_data_set(folder: Path, **tables: list[dict]) -> str:

@@ -43,7 +43,7 @@ def _is_same(actual: object, expected: object) -> bool:
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
-    """Require equal columns, types and rows, in any order. Doubles may differ in the ninth place."""
+    """Require equal columns, types and rows, in any order. A ninth decimal may differ."""
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):

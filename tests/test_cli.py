@@ -51,5 +51,5 @@ def test_a_report_says_which_input_it_lacks(run):
 def test_the_command_line_can_supply_every_input_of_every_report():
     for report in REPORTS.values():
         parameters = inspect.signature(report).parameters.values()
-        needed = {parameter.name for parameter in parameters if parameter.default is parameter.empty}
+        needed = {each.name for each in parameters if each.default is each.empty}
         assert needed <= {*cli.REPORT_INPUTS, "now"}

@@ -24,7 +24,7 @@ def objects_of(spark, *rows: tuple):
 
 
 def curated(spark, *rows: tuple):
-    built = [curated_row(name, at(captured), at(valid), value) for name, captured, valid, value in rows]
+    built = [curated_row(name, at(made), at(valid), value) for name, made, valid, value in rows]
     return frame(spark, built, schemas.CURATED)
 
 
@@ -45,7 +45,8 @@ def test_only_listed_files_load_and_only_once(spark, store):
         loaded = spark.table(store.table_name)
         assert values(loaded, "location_name", CELSIUS) == [("007", 1.0), ("007", 2.0)]
     (path,) = stored_files(store.root, "*.parquet")
-    assert path.startswith("forecast_curated/location_name=007/valid_year=2025/valid_month=1/valid_day=1/")
+    partition = "location_name=007/valid_year=2025/valid_month=1/valid_day=1"
+    assert path.startswith(f"forecast_curated/{partition}/")
 
 
 def test_resuming_adds_only_what_is_missing(spark, store):
@@ -67,7 +68,8 @@ def test_a_reload_that_stops_ends_with_the_same_table(spark, store):
     objects = objects_of(spark, ("a", 0, document([1.0, 2.0])), ("a", -5, "not JSON"))
     with stopping(PartitionedTable, "_point_at"), pytest.raises(Stop):
         maintenance.reload_objects(store.curated, objects)
-    assert values(store.curated.read(), CELSIUS) == [1.0, 2.0, 8.0]
+    assert values(store.curated.read(), CELSIUS) == [8.0, 9.0, 9.0]
+    assert values(store.curated.read_for_update(), CELSIUS) == [1.0, 2.0, 8.0]
 
     maintenance.reload_objects(store.curated, objects)
     assert values(reopened(store).curated.read(), CELSIUS) == [1.0, 2.0, 8.0]
@@ -133,5 +135,5 @@ def test_each_dashboard_table_holds_the_answer_to_its_statement(spark, store, aw
     for name, text in dashboards.STANDARD_PANELS.items():
         expected = run_plain(views + text, awkward_data)
         assert_same_rows(store.table(f"dashboards/{name}").read(), expected)
-        rows = [json.loads(row.row_json) for row in served if f"{row.dashboard}/{row.panel}" == name]
+        rows = [json.loads(row) for *panel, row in served if "/".join(panel) == name]
         assert [list(row) for row in rows] == [expected.column_names] * expected.num_rows

@@ -54,7 +54,8 @@ def test_the_band_holds_four_fifths_of_the_outcomes(spark, data_dir):
 
 
 def test_without_a_history_the_models_trust_the_forecast(spark):
-    rows = [curated_row("new", at(), at(24 * 40), -8.0), curated_row("new", at(24 * 40), at(24 * 40), 30.0)]
+    valid = at(days=40)
+    rows = [curated_row("new", at(), valid, -8.0), curated_row("new", valid, valid, 30.0)]
     table, scores = frame(spark, rows, schemas.CURATED), {}
     for train, score in MODELS.values():
         (case,) = records(calibration.backtest(table, train, score))
@@ -82,7 +83,7 @@ def test_regimes_explain_most_of_the_variance(spark, data_dir):
 
 def test_equal_locations_share_a_regime(spark, tmp_path):
     rows = [curated_row(name, at(), at(hour), 5.0) for name in "ab" for hour in range(24)]
-    clustered = climate.cluster_locations(frame(spark, rows, schemas.CURATED), str(tmp_path / "model"))
+    clustered = climate.cluster_locations(frame(spark, rows, schemas.CURATED), f"{tmp_path}/model")
     assert values(clustered, "cluster") == [0, 0]
 
 
@@ -102,13 +103,16 @@ def test_planted_faults_rank_first_with_their_reason(spark, tmp_path):
         for number, capture in enumerate(captures)
         for hour, value in enumerate(capture)
     ]
-    rows += [curated_row("lone", at(), at(), 1.0), curated_row("void", at(), at(), math.nan)]
+    rows += [curated_row("new", at(), at(hour), value) for hour, value in enumerate(forecast())]
+    rows += [curated_row("cut short", at(), at(), 1.0), curated_row("void", at(), at(), math.nan)]
+    folder = write_data_set(tmp_path, curated_forecasts=rows)
 
-    scored = anomalies.capture_anomaly_scores(spark, write_data_set(tmp_path, curated_forecasts=rows))
+    scored = anomalies.capture_anomaly_scores(spark, folder)
 
-    assert values(scored, "place") == list(range(1, 22))
-    assert values(scored.where("is_unusual"), "place") == [1, 2, 3, 4]
+    assert values(scored, "place") == list(range(1, 23))
+    assert values(scored.where("is_unusual"), "place") == [1, 2, 3, 4, 5]
     assert values(scored.where("is_unusual"), schemas.CAPTURE, "reason") == [
+        (at(0), "hours"),
         (at(3), "largest_step"),
         (at(7), "unchanged_share"),
         (at(11), "mean_celsius"),
@@ -144,7 +148,7 @@ def test_distinct_estimates_are_within_five_percent(spark, request, source):
         FROM (SELECT *, valid_datetime_utc::DATE AS day FROM curated_forecasts), LATERAL (VALUES
             ('day', day),
             ('month', date_trunc('month', day)::DATE),
-            ('range', CASE WHEN day BETWEEN '2024-12-30' AND '2025-01-02' THEN DATE '2024-12-30' END)
+            ('range', if(day BETWEEN '2024-12-30' AND '2025-01-02', DATE '2024-12-30', NULL))
         ) AS periods(period, period_start)
         WHERE location_name IS NOT NULL AND period_start IS NOT NULL
         GROUP BY ALL ORDER BY ALL

@@ -109,8 +109,8 @@ def test_valid_times(spark):
         "2025-01-01T05:00:00-02:30": at(7.5),
         "2025-03-09T02:00": datetime(2025, 3, 9, 2, tzinfo=timezone.utc),
     }
-    bad = ["2025-02-29T00:00", "2025-1-1T00:00", " 2025-01-01T05:00", "2025-01-01T05:00\n", "now", ""]
-    expected |= dict.fromkeys([*bad, "2025-01-01T23:59:60", None])
+    bad = ["2025-02-29T00:00", "2025-1-1T00:00", " 2025-01-01T05:00", "2025-01-01T05:00\n"]
+    expected |= dict.fromkeys([*bad, "now", "", "2025-01-01T23:59:60", None])
     assert apply(spark, utc.parse_valid_time, expected) == expected
 
 

@@ -112,7 +112,8 @@ def test_a_half_written_log_does_not_make_a_replay_lose_captures(spark, store):
     with stopping(cycle, "log_files"), pytest.raises(Stop):
         cycle.replay_backlog(store, responses)
     digest = hashlib.sha256(stored_files(store.root)[object_key("a", at(25))]).hexdigest()
-    store.log.append(frame(spark, [log_entry(1, file_name("a", at(25)), digest, at(25))], schemas.LOG))
+    last_entry = log_entry(1, file_name("a", at(25)), digest, at(25))
+    store.log.append(frame(spark, [last_entry], schemas.LOG))
 
     report = cycle.replay_backlog(store, responses)
 
@@ -136,10 +137,10 @@ def test_live_calls_are_limited_timed_and_retried_once(spark, tmp_path):
 
     names = ["dead", "flaky", *[f"fine & dandy {number}" for number in range(8)]]
     config = [location(n, name, -1.5, 2, pressure_msl=False) for n, name in enumerate(names)]
-    requests = plan_requests(frame(spark, config, schemas.CONFIG)).withColumn("run_at", instant(at()))
+    planned = plan_requests(frame(spark, config, schemas.CONFIG))
     provider = HttpProvider("https://provider.invalid/forecast", concurrency=2, transport=transport)
 
-    fetched = fetch(requests, provider)
+    fetched = fetch(planned.withColumn("run_at", instant(at())), provider)
 
     assert values(fetched.outcomes(), "location_name", "outcome", "attempts", "error_text") == [
         ("dead", "failed", 2, "TimeoutError: timed out"),
@@ -179,7 +180,7 @@ def test_the_log_refuses_a_bad_append_whole(spark, store, entries, problem):
 
 
 def test_repairing_the_log_again_appends_nothing(spark, store):
-    objects = frame(spark, [raw_object("a", at(hour), "{}") for hour in (0, 1)], schemas.RAW_OBJECTS)
+    objects = frame(spark, [raw_object(name, at(), "{}") for name in "ab"], schemas.RAW_OBJECTS)
     assert [repair_log(store.log, objects).count() for _ in range(2)] == [2, 0]
     assert store.log.read().count() == 2
 

@@ -55,7 +55,7 @@ def test_row_numbers_are_consecutive_across_tasks(spark, many_small_tasks):
 
 def test_percentiles_are_exact(spark):
     chance = random.Random(1)
-    groups = {size: [chance.randrange(-9000, 9000, 50) for _ in range(size)] for size in (1, 20, 333)}
+    groups = {size: chance.choices(range(-9000, 9000, 50), k=size) for size in (1, 20, 333)}
     rows = [{"key": key, "value": v} for key, group in groups.items() for v in [*group, None]]
     table = frame(spark, rows, {"key": "int", "value": "int"})
     found = exact_percentiles(table, ["key"], "value", {"median": 50, "high": 95})

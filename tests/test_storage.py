@@ -37,8 +37,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 def test_objects_are_stored_at_exactly_their_keys(spark, store):
     objects = [raw_object(name, at(), f"text of {name}") for name in NAMES]
     objects.append(raw_object("empty", at(), ""))
-    store.raw.write(frame(spark, [row | {"payload": "old " * 9} for row in objects], schemas.RAW_OBJECTS))
-    store.raw.write(frame(spark, objects, schemas.RAW_OBJECTS))
+    for version in ([row | {"payload": "old " * 9} for row in objects], objects):
+        store.raw.write(frame(spark, version, schemas.RAW_OBJECTS))
 
     expected = {row["object_key"]: row["payload"] for row in objects}
     assert {key: text.decode() for key, text in stored_files(store.root).items()} == expected
@@ -130,7 +130,8 @@ def test_a_table_of_the_same_name_elsewhere_is_refused(spark, store, tmp_path):
 def test_a_database_table_is_read_in_ranges_and_fills_in_its_own_ids(spark):
     table = JdbcTable(spark, "ingestion_log", schemas.LOG, {"url": "jdbc:made-up"}, connections=4)
     rows = frame(spark, [log_entry(7, "a.json", "0", at())], schemas.LOG)
-    with patch.object(DataFrameReader, "load", side_effect=[spark.sql("SELECT 7, 90"), rows]) as load:
+    id_range = spark.sql("SELECT 7, 90")
+    with patch.object(DataFrameReader, "load", side_effect=[id_range, rows]) as load:
         assert values(table.read(), "id") == [7]
     split = {"partitionColumn": "id", "lowerBound": 7, "upperBound": 91, "numPartitions": 4}
     assert split.items() <= load.call_args.kwargs.items()

@@ -38,7 +38,8 @@ def arrive(spark, tmp_path):
 
 
 def crash_then_finish(start, owner: object, step: str) -> None:
-    with stopping(owner, step, afterwards=True), pytest.raises(StreamingQueryException, match="Stop"):
+    fails = pytest.raises(StreamingQueryException, match="Stop")
+    with stopping(owner, step, afterwards=True), fails:
         start().awaitTermination()
     start().awaitTermination()
 
@@ -95,7 +96,8 @@ def test_late_and_repeated_responses_count_once_around_midnight(store, arrive):
     for rows in ([later, response(3, "a", at(500), "{}")], [early, later]):
         monitors.start_error_watch(store, arrive(schemas.RESPONSES, *rows)).awaitTermination()
 
-    windows = values(monitors.error_windows_table(store).read(), "window_start", "calls", "failures")
+    table = monitors.error_windows_table(store)
+    windows = values(table.read(), "window_start", "calls", "failures")
     counts = [(1, 1), (1, 1), (2, 1), (2, 1), (1, 0), (1, 0)]
     assert windows[:6] == [(at(minutes=15 * n - 60), *count) for n, count in enumerate(counts)]
     assert len(windows) == 10
@@ -104,7 +106,7 @@ def test_late_and_repeated_responses_count_once_around_midnight(store, arrive):
 def test_objects_wait_across_a_restart_for_a_log_that_is_behind(store, arrive):
     def run(objects: list[tuple], entries: list[tuple]) -> list[tuple]:
         stored = [raw_object(name, at(hour), "") for name, hour in objects]
-        logged = [log_entry(1, file_name(name, at(hour)), "0", when) for name, hour, when in entries]
+        logged = [log_entry(1, file_name(n, at(hour)), "0", when) for n, hour, when in entries]
         streams = arrive(schemas.RAW_OBJECTS, *stored), arrive(schemas.LOG, *logged)
         monitors.start_log_match(store, *streams).awaitTermination()
         return values(monitors.matches_table(store).read(), "stored_at", "is_matched")
