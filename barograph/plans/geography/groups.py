@@ -83,9 +83,8 @@ def track_frost(
 
     date, day_before = F.col("valid_date"), F.date_sub("valid_date", 1)
     across_space = grid.links().select(_node(F.col("home"), date), _node(F.col("target"), date))
-    site_days = frost_days.select("site", date).distinct()
-    next_days = site_days.select("site", F.date_add(date, 1).alias("valid_date"))
-    across_time = site_days.join(next_days, ["site", "valid_date"], "semi").select(
+    next_days = frost_days.select(LOCATION, F.date_add(date, 1).alias("valid_date"))
+    across_time = frost_days.join(next_days, [LOCATION, "valid_date"], "semi").select(
         _node(grid.home(), date), _node(grid.home(), day_before)
     )
 

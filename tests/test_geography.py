@@ -6,13 +6,17 @@ import pytest
 
 from barograph.operators.spatial import SiteGrid, with_site
 from barograph.plain_sql import plain_sql
-from barograph.plans.geography.groups import frost_event_tracking, location_proximity_groups
+from barograph.plans.geography.groups import (
+    frost_event_tracking,
+    location_proximity_groups,
+    track_frost,
+)
 from barograph.plans.geography.neighbours import (
     find_nearest,
     nearest_locations,
     neighbour_consistency,
 )
-from barograph.schemas import CONFIG
+from barograph.schemas import CONFIG, CURATED
 from tests.awkward_data import write_data_set
 from tests.builders import at, curated_row, frame, location, values
 from tests.comparison import assert_same_rows, run_plain
@@ -67,6 +71,14 @@ def test_a_crowd_within_reach_is_not_listed_pair_by_pair(spark):
     assert grid.links().count() <= 28
 
 
+def test_frost_passes_from_day_to_day_within_a_location_not_within_a_spot(spark):
+    config = frame(spark, [location(1, "a", 5, 5), location(2, "b", 5, 5)], CONFIG)
+    frosts = [("a", 0), ("b", 1), ("b", 2)]
+    rows = [curated_row(name, at(), at(days=day), -1.0) for name, day in frosts]
+    events = track_frost(config, frame(spark, rows, CURATED))
+    assert values(events, "first_location", "frost_days") == [("a", 1), ("b", 2)]
+
+
 def test_the_only_other_location_may_be_opposite(spark):
     config = frame(spark, [location(1, "here", 10, 20), location(2, "there", -10, -160)], CONFIG)
     assert values(find_nearest(config), "location_name", "place", "distance_m") == [

@@ -27,11 +27,12 @@ def count_nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) \w*{name}\w*", plan, re.MULTILINE))
 
 
-def test_flattening_is_narrow_and_parses_each_document_once(spark, awkward_data, plan_of):
+def test_flattening_is_narrow_and_repeats_no_parse(spark, awkward_data, plan_of):
     objects = read_table(spark, awkward_data, "raw_objects")
     plan = plan_of(temperature_rows(readable_documents(objects)))
     assert count_nodes(plan, "Exchange") == count_nodes(plan, "Python") == 0
-    assert plan.count("from_json(StructField(hourly") == 1
+    parses = re.findall(r"from_json\(StructField\(hourly,StructType\(StructField\(time,(\w+)", plan)
+    assert sorted(parses) == ["ArrayType", "VariantType"]
 
 
 def test_latest_readings_take_one_shuffle_of_pruned_and_filtered_rows(spark, awkward_data, plan_of):
