@@ -61,6 +61,11 @@ def build_file_name(location: ColumnOrName, captured_at: ColumnOrName) -> Column
     )
 
 
+def file_name_ending(file_name: ColumnOrName = "file_name") -> Column:
+    """The end of a file name. It sorts by capture time, so one run's names span a narrow range."""
+    return F.right(file_name, F.lit(len("yyyyMMddHHmm.json")))
+
+
 def stamp_of_file_name(file_name: ColumnOrName) -> Column:
     """The minute at the end of a file name, whatever comes before it; null if there is none."""
     return parse_minute_stamp(F.regexp_extract(file_name, r"_(\d{12})\.json\z", 1))

@@ -4,7 +4,7 @@ Spark's own date functions follow the session's time zone. These work from the e
 partitions and reports come out the same in any session. Durations are microseconds.
 """
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from barograph.functions.columns import ColumnOrName, as_column
 from barograph.functions.numbers import floor_div
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -31,6 +33,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def from_micros(micros: int) -> datetime:
+    """The instant that many microseconds after the epoch."""
+    return EPOCH + timedelta(microseconds=micros)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal that doesn't depend on the machine's or the session's zone."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp")

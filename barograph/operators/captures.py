@@ -4,16 +4,27 @@ A *capture* is the document that one location got in one minute. Decisions are m
 names alone; the payloads are never shuffled for them.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import ColumnOrName, evaluate_once
 from barograph.functions.digest import canonical_text, digest_of_canonical
 from barograph.functions.documents import has_good_status
-from barograph.functions.keys import build_file_name, build_object_key
-from barograph.functions.utc import HOUR, MINUTE, elapsed, floor_to, shifted
-from barograph.operators.grouping import first_per
-from barograph.operators.joins import salted_join
+from barograph.functions.keys import build_file_name, build_object_key, file_name_ending
+from barograph.functions.utc import (
+    EPOCH,
+    HOUR,
+    MINUTE,
+    elapsed,
+    floor_to,
+    from_micros,
+    instant,
+    shifted,
+)
+from barograph.operators.grouping import earliest, first_per
+from barograph.operators.joins import in_range_of, salted_join
 from barograph.schemas import LOCATION
 from barograph.session import checkpoint
 
@@ -54,12 +65,17 @@ def objects_of(documents: DataFrame, captures: DataFrame) -> DataFrame:
     return chosen.select(build_object_key(LOCATION, "captured_at").alias("object_key"), "payload")
 
 
-def logged_since(log: DataFrame, now: ColumnOrName, window: int = DUPLICATE_WINDOW) -> DataFrame:
+def earliest_run(rows: DataFrame) -> datetime:
+    """The first `run_at` of some responses or captures; the epoch if there are none."""
+    return earliest(rows, "run_at") or EPOCH
+
+
+def logged_since(log: DataFrame, now: datetime, window: int = DUPLICATE_WINDOW) -> DataFrame:
     """The log entries that can still suppress a payload at `now`. There is no upper limit."""
-    return log.where(F.col("meta_created_at") >= shifted(now, -window))
+    return log.where(F.col("meta_created_at") >= shifted(instant(now), -window))
 
 
-def _last_logged(log: DataFrame, first_run: Column, window: int) -> DataFrame:
+def _last_logged(log: DataFrame, first_run: datetime, window: int) -> DataFrame:
     """When each digest was last logged, reading only as far back as `first_run` can see."""
     recent = logged_since(log, first_run, window)
     return recent.groupBy("file_digest").agg(F.max("meta_created_at").alias("last_logged"))
@@ -82,8 +98,7 @@ def flag_duplicates(
     new if it is no duplicate and the first of its run with that digest.
     """
     captures = checkpoint(captures)
-    first_run = captures.agg(F.unix_micros(F.min("run_at"))).first()[0] or 0
-    last_logged = _last_logged(log, F.timestamp_micros(F.lit(first_run)), window)
+    last_logged = _last_logged(log, earliest_run(captures), window)
     verdicts = (
         _first_of_each_run(captures)
         .join(last_logged, "file_digest", "left")
@@ -119,8 +134,10 @@ def accept_captures(
         log_so_far = log.select("file_name", "file_digest", "meta_created_at").union(
             accepted.select("file_name", "file_digest", "run_at")
         )
-        candidates = captures.where(run.between(first, last)).join(log_so_far, "file_name", "anti")
-        last_logged = _last_logged(log_so_far, F.timestamp_micros(F.lit(first)), window)
+        in_pass = captures.where(run.between(first, last))
+        similar_names = log_so_far.where(in_range_of(in_pass, file_name_ending()))
+        candidates = in_pass.join(similar_names, "file_name", "anti")
+        last_logged = _last_logged(log_so_far, from_micros(first), window)
         accepted = accepted.unionByName(_walk_digests(candidates, last_logged, window))
     return accepted
 

@@ -1,13 +1,22 @@
-"""Picking one row from each group."""
+"""Picking the first of a group or of a table."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barograph.functions.utc import from_micros
+
 
 def first_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each group. An aggregate, so that a hot group shrinks before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
     first = rows.groupBy(*keys).agg(F.min(F.struct(*order_by, *others)).alias("_first"))
     return first.select(*keys, "_first.*").select(*rows.columns)
+
+
+def earliest(rows: DataFrame, time: str) -> datetime | None:
+    """The least value of a timestamp column, in UTC whatever the machine's zone."""
+    micros = rows.agg(F.unix_micros(F.min(time))).first()[0]
+    return None if micros is None else from_micros(micros)

@@ -12,9 +12,13 @@ from barograph.functions.keys import (
     location_of_file_name,
     time_of_file_name,
 )
-from barograph.functions.utc import instant
-from barograph.operators.captures import captures_of, flag_duplicates, good_documents, logged_since
-from barograph.plans.ingestion.cycle import earliest_run
+from barograph.operators.captures import (
+    captures_of,
+    earliest_run,
+    flag_duplicates,
+    good_documents,
+    logged_since,
+)
 from barograph.plans.ingestion.log import log_files
 from barograph.schemas import LOCATION
 from barograph.sources.dataset import read_table
@@ -72,7 +76,7 @@ def file_name_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log entries that can still suppress a payload in the first recorded run."""
     now = earliest_run(read_table(spark, data_dir, "fetch_responses"))
-    return logged_since(read_table(spark, data_dir, "ingestion_log"), instant(now))
+    return logged_since(read_table(spark, data_dir, "ingestion_log"), now)
 
 
 def new_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

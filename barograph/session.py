@@ -33,14 +33,20 @@ def build_session(
     return apply_defaults(builder.getOrCreate())
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the tuning that suits this data, keeping whatever the session already sets."""
-    # Spark would start one listing task per folder, and the curated layout has very many.
-    listing_tasks = str(max(32, 4 * spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         **_SQL_DEFAULTS,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        # Spark would start one listing task per folder, and the curated layout has very many.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 4 * cores)),
     }
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(cores)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -63,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="barograph-"))
         return context.getCheckpointDir()

@@ -3,13 +3,15 @@
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import all_of
-from barograph.operators.joins import null_safe_join
+from barograph.functions.utc import instant
+from barograph.operators.joins import absent_from
 from barograph.schemas import Columns, ddl
 from barograph.session import qualify, stage, writer_options
 from barograph.sources.files import Folder, open_filesystem
@@ -104,7 +106,7 @@ class PartitionedTable:
         return self.spark.table(self.name).select(*self.columns)
 
     def read_for_update(self) -> DataFrame:
-        """`read` for the job that is about to write, which must also see what a stopped one left."""
+        """`read` for a job that is about to write, which must see what a stopped one left."""
         self._finish_stopped_write()
         return self.read()
 
@@ -149,16 +151,21 @@ class PartitionedTable:
                 rows=self._clustered(rows),
             )
 
-    def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def append_missing(
+        self, rows: DataFrame, identity: Sequence[str], not_before: datetime | None = None
+    ) -> DataFrame:
         """Add the rows whose `identity`, which must fix their day, isn't stored yet.
 
-        Repeating the call adds nothing, or finishes an append that stopped. Returns a pruned scan
-        of the table that includes all of `rows`.
+        Repeating the call adds nothing, or finishes an append that stopped. `not_before` is the
+        earliest time at which the rows can have been written; older files aren't opened. Returns a
+        pruned scan of the table that includes all of `rows`.
         """
         rows = stage(rows.select(*self.columns), "rows")
         times = [name for name in identity if self.columns[name] == "timestamp"]
         stored = self.read_days_of(rows, within=times)
-        self.append(null_safe_join(rows, stored.select(*identity).distinct(), identity, "anti"))
+        if not_before is not None:
+            stored = stored.where(F.col("_metadata.file_modification_time") >= instant(not_before))
+        self.append(absent_from(rows, stored, identity))
         return stored
 
     def replace_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:

@@ -1,15 +1,16 @@
 """Tables and the raw zone: pruning, repeated writes, and stops at the worst moment."""
 
+import os
 import shutil
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from barograph import schemas
-from barograph.session import checkpoint, new_folder
+from barograph.session import checkpoint, new_folder, qualify
 from barograph.sources.files import Folder
 from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.store import ForecastStore
@@ -121,6 +122,34 @@ def test_reading_some_days_opens_no_other_days(spark, store):
     assert values(store.curated.read_days_of(curated(spark, ("a", 5, 0.0))), CELSIUS) == [1.0, 2.0]
 
 
+def test_files_from_before_the_rows_existed_are_not_opened(spark, store):
+    table = store.curated
+    table.append(curated(spark, ("a", 1, 1.0)))
+    # The damage is made up: reading this file would fail.
+    for path in local_path(table.path).rglob("*.parquet"):
+        path.write_bytes(b"damaged")
+        os.utime(path, (0, at(-1).timestamp()))
+    for _ in range(2):
+        stored = table.append_missing(curated(spark, ("a", 2, 2.0)), [schemas.VALID], at())
+    assert values(stored, CELSIUS) == [2.0]
+
+
+def test_bare_paths_follow_the_default_file_system(spark):
+    session = spark.newSession()
+    assert qualify(session, "lake/") == f"file:{Path.cwd()}/lake"
+    session.conf.set("fs.defaultFS", "hdfs://cluster")
+    assert qualify(session, "/lake") == "hdfs://cluster/lake"
+    assert qualify(session, "s3a://bucket/lake/") == "s3a://bucket/lake"
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_folder(session, "x")
+
+
 def test_a_table_of_the_same_name_elsewhere_is_refused(spark, store, tmp_path):
     assert store.curated.declare() and not store.curated.declare()
     with pytest.raises(ValueError, match="not as an external table at"):

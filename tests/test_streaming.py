@@ -60,6 +60,15 @@ def test_files_with_identical_rows_each_load_once_despite_a_crash(spark, store):
     assert values(spark.table(store.table_name), schemas.CELSIUS) == [1.0, 1.0, 2.0, 2.0]
 
 
+def test_the_stream_leaves_out_files_that_another_job_loaded(spark, store):
+    rows = [raw_object("a", at(hour), document([float(hour)])) for hour in (1, 2)]
+    objects = frame(spark, rows, schemas.RAW_OBJECTS)
+    store.raw.write(objects)
+    store.curated.append(frame(spark, [curated_row("a", at(1), at(), 1.0)], schemas.CURATED))
+    loading.start_incremental_load(store, store.raw.stream()).awaitTermination()
+    assert values(store.curated.read(), schemas.CELSIUS) == [1.0, 2.0]
+
+
 def test_digests_are_remembered_across_restarts_and_then_forgotten(store, arrive):
     for hours, body in (([0, 20], "{}"), ([24, 25, 40, 50], "{ }"), ([200], '{"new":1}')):
         stream = arrive(schemas.RESPONSES, *[response(hour, "a", at(hour), body) for hour in hours])
