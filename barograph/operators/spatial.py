@@ -1,4 +1,4 @@
-"""Exact neighbour searches on the globe that never list all pairs of a crowded area.
+"""Exact searches within a radius that never list all pairs of a crowded area.
 
 Rows at the same coordinates are first reduced to one *site*. Sites are then grouped into nested
 grid cells, and a cell's bounding box lets a search take or dismiss all of its sites at once. Only
@@ -8,7 +8,7 @@ cells that the edge of the search cuts through are opened.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions import sphere
@@ -20,10 +20,6 @@ _SPLIT = 4
 # Below this many levels of cells, each site is a cell of its own.
 _SITE_LEVEL = 8
 
-# For nearest neighbours, sides halve from a cell that holds the globe down to under a metre.
-_GLOBE_SIDE = 8.0
-_HALVINGS = 26
-
 
 def with_site(config: DataFrame) -> DataFrame:
     """The `id`, name and `site` of the locations whose coordinates are on the globe."""
@@ -124,70 +120,3 @@ class SiteGrid:
 
     def _deeper(self, met: DataFrame, keep: Sequence[str]) -> DataFrame:
         return met.select(*self.by, "site", "point", *keep, F.col("cell").alias("parent"))
-
-
-def nearest_others(locations: DataFrame, count: int) -> DataFrame:
-    """Each location's `count` nearest others, by whole metres and then by id, at any distance.
-
-    `locations` comes from `with_site`. The smallest cell around a site that holds enough locations
-    bounds how far its neighbours can be, so searches are narrow where sites are dense.
-    """
-    wanted = count + 1
-    point = F.col("point")
-
-    def side(level: Column) -> Column:
-        return _GLOBE_SIDE / F.pow(F.lit(2), level)
-
-    def on_levels(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
-        levelled = rows.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
-        return levelled.withColumn("cell", sphere.grid_cell(point, side(F.col("level"))))
-
-    # Of many locations at one site, only those with the lowest ids can be anybody's neighbour.
-    at_site = F.row_number().over(Window.partitionBy("site").orderBy("id"))
-    ranked = locations.withColumn("at_site", at_site).where(F.col("at_site") <= wanted)
-    candidates = checkpoint(ranked.withColumn("point", sphere.site_point("site")))
-
-    members = on_levels(candidates, range(_HALVINGS + 1))
-    full_cells = (
-        members.groupBy("level", "cell")
-        .agg(F.count("*").alias("size"), sphere.bounding_box(point).alias("box"))
-        .where((F.col("size") >= wanted) | (F.col("level") == 0))
-    )
-    # The margin takes in every location that ties with the last one after rounding to metres.
-    bound = F.min(sphere.farthest_chord(point, F.col("box"))) + sphere.chord_of(2)
-    widest_level = F.floor(F.log2(_GLOBE_SIDE / (2.000001 * F.col("reach"))))
-    searches = checkpoint(
-        salted_join(members.where("at_site = 1"), full_cells, ["level", "cell"], spread_by=["site"])
-        .groupBy(F.col("site").alias("from_site"))
-        .agg(bound.alias("reach"))
-        .withColumns({"origin": sphere.site_point("from_site"), "level": widest_level.cast("int")})
-    )
-
-    origin, reach = F.col("origin"), F.col("reach")
-    probes = searches.withColumn(
-        "cell", F.explode(sphere.cells_in_reach(origin, reach, side(F.col("level"))))
-    )
-    levels_in_use = searches.agg(F.collect_set("level")).first()[0]
-    met = salted_join(
-        on_levels(candidates, levels_in_use), probes, ["level", "cell"], spread_by=["id"]
-    ).where(sphere.chord(origin, point) <= reach)
-    by_distance = Window.partitionBy("from_site").orderBy("distance_m", "id")
-    nearest = (
-        met.withColumn("distance_m", F.round(sphere.great_circle_m(origin, point)).cast("bigint"))
-        .withColumn("place", F.row_number().over(by_distance))
-        .where(F.col("place") <= wanted)
-        .groupBy(F.col("from_site").alias("site"))
-        .agg(F.sort_array(F.collect_list(F.struct("distance_m", "id", LOCATION))).alias("nearest"))
-    )
-
-    others = F.slice(F.filter("nearest", lambda other: other.id != F.col("id")), 1, count)
-    return (
-        salted_join(locations, nearest, ["site"], spread_by=["id"])
-        .select(LOCATION, F.posexplode(others).alias("position", "other"))
-        .select(
-            LOCATION,
-            (F.col("position") + 1).alias("place"),
-            F.col(f"other.{LOCATION}").alias("neighbour_name"),
-            "other.distance_m",
-        )
-    )

@@ -9,9 +9,10 @@ from barograph.functions.numbers import rounded
 from barograph.functions.sphere import is_on_globe
 from barograph.functions.utc import HOUR, shifted, utc_hour
 from barograph.operators.joins import salted_join
+from barograph.operators.nearest import nearest_others
 from barograph.operators.readings import latest_readings
 from barograph.operators.requests import configured_locations
-from barograph.operators.spatial import SiteGrid, nearest_others, with_site
+from barograph.operators.spatial import SiteGrid, with_site
 from barograph.plans.forecasts.current import per_location_and_day
 from barograph.schemas import CELSIUS, COORDINATES, LOCATION, VALID
 from barograph.session import checkpoint
