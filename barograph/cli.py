@@ -14,6 +14,7 @@ from barograph import schemas
 from barograph.plans.curation import catalog, dashboards, load, maintenance
 from barograph.plans.ingestion import cycle, log
 from barograph.plans.locations import config
+from barograph.plans.models import calibration
 from barograph.plans.quality import raw
 from barograph.reports import REPORTS, run_report
 from barograph.session import build_session, checkpoint
@@ -165,6 +166,16 @@ def refresh_dashboards(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return dashboards.refresh_dashboards(store, store.curated.read(), panels)
 
 
+def train_models(spark: SparkSession, arguments: Arguments) -> None:
+    """Learn the forecast's bias, odds of frost and error band from the curated table."""
+    calibration.train_models(_store(spark, arguments).curated.read(), arguments.models)
+
+
+def calibrate(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Score the current forecast with trained models."""
+    return calibration.calibrate(_store(spark, arguments).curated.read(), arguments.models)
+
+
 def sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Answer SQL over weather_forecast."""
     parameters = dict(pair.split("=", 1) for pair in arguments.parameter)
@@ -232,6 +243,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(compact).add_argument("--where", help="a SQL condition on partition columns")
     add(thin).add_argument("cutoff", type=moment)
     add(refresh_dashboards).add_argument("--panels", help="a folder of <dashboard>/<panel>.sql")
+    for command in (train_models, calibrate):
+        add(command).add_argument("models", help="the folder of the saved models")
 
     options = add(sql)
     options.add_argument("text")

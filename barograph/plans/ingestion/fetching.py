@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.operators.requests import configured_locations, fetch, plan_requests
+from barograph.operators.requests import (
+    REQUEST_KEY,
+    Provider,
+    configured_locations,
+    fetch,
+    plan_requests,
+)
 from barograph.schemas import LOCATION
 from barograph.session import checkpoint
 from barograph.sources.dataset import read_table
-from barograph.sources.providers import REQUEST_KEY, Provider, RecordedProvider
+from barograph.sources.providers import RecordedProvider
 from barograph.sources.store import ForecastStore
 
 _LOCATIONS_PER_SHARD = 10_000
@@ -43,7 +49,7 @@ def fetch_runs(store: ForecastStore, provider: Provider, runs: DataFrame) -> Dat
     failures = store.table("fetch_failures").replace(result.outcomes().where("outcome = 'failed'"))
     columns = [*REQUEST_KEY, "outcome", "attempts", "response_id", "http_status", "body_bytes"]
     successes = bodies.withColumns({"outcome": F.lit("ok"), "attempts": F.col("attempt")})
-    return successes.select(*columns).distinct().unionByName(failures.select(*columns))
+    return successes.select(*columns).unionByName(failures.select(*columns))
 
 
 def forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:

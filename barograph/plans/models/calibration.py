@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from barograph.functions.utc import instant
 from barograph.operators.joins import salted_join
-from barograph.operators.readings import verified_forecasts
+from barograph.operators.readings import READING_KEY, latest_readings, lead_day, verified_forecasts
 from barograph.operators.requests import FORECAST_DAYS
-from barograph.schemas import CAPTURE, LOCATION, VALID
+from barograph.schemas import CAPTURE, CELSIUS, LOCATION, VALID
 from barograph.session import checkpoint, new_folder, stage
 from barograph.sources.dataset import read_table
 
@@ -61,8 +61,8 @@ def train_bias_correction(cases: DataFrame, path: str) -> None:
             F.sum(_clipped(_error(), LARGEST_REAL_ERROR)).alias("error"),
         )
     )
-    # One errorless case per lead day is the prior: without a history nothing gets corrected.
-    prior = _lead_days(cases.sparkSession).withColumns({"cases": F.lit(1), "error": F.lit(0.0)})
+    # A faint prior of no error: without a history nothing is corrected, but it can't bend one.
+    prior = _lead_days(cases.sparkSession).withColumns({"cases": F.lit(0.01), "error": F.lit(0.0)})
     by_lead = (
         errors.unionByName(prior, allowMissingColumns=True)
         .groupBy("lead_day")
@@ -152,6 +152,39 @@ def predict_intervals(cases: DataFrame, path: str) -> DataFrame:
     )
 
 
+MODELS = {
+    "bias": (train_bias_correction, correct_bias),
+    "frost": (train_frost_probability, predict_frost),
+    "interval": (train_intervals, predict_intervals),
+}
+
+
+def train_models(curated: DataFrame, path: str) -> None:
+    """Train all three models on every case, and save them in the new folder `path`."""
+    cases = stage(verified_forecasts(curated), "cases")
+    for name, (train, _) in MODELS.items():
+        train(cases, f"{path}/{name}")
+
+
+def calibrate(curated: DataFrame, path: str) -> DataFrame:
+    """Score the hours of the current forecast that have no outcome yet with the saved models."""
+    upcoming = latest_readings(curated).select(
+        *READING_KEY, lead_day().alias("lead_day"), F.col(CELSIUS).alias("forecast_celsius")
+    )
+    scored = stage(upcoming.where("lead_day >= 1"), "upcoming")
+    for name, (_, score) in MODELS.items():
+        scored = score(scored, f"{path}/{name}")
+    return scored
+
+
+def calibrated_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data set's current forecast, corrected and with odds of frost and a band from its past."""
+    curated = read_table(spark, data_dir, "curated_forecasts")
+    path = new_folder(spark, "models")
+    train_models(curated, path)
+    return calibrate(curated, path)
+
+
 def backtest(
     curated: DataFrame,
     train: Callable[[DataFrame, str], None],

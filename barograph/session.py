@@ -46,7 +46,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 4 * cores)),
     }
     if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(cores)
+        defaults["spark.sql.shuffle.partitions"] = str(max(8, cores))
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -4,7 +4,6 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import Protocol
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -12,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barograph.operators.requests import REQUEST_KEY
 from barograph.schemas import LOCATION, RESPONSES
 
-REQUEST_KEY = ["run_at", LOCATION]
-
 # The query parameters of a forecast request.
 REQUEST_PARAMETERS = (LOCATION, "latitude", "longitude", "hourly", "timezone", "forecast_days")
 
@@ -23,15 +21,15 @@ Transport = Callable[[str, float], tuple[int, bytes]]
 
 _CALLS_PER_BATCH = 64
 _CALL_COLUMNS = "started bigint, elapsed_ms int, http_status int, error_text string, body binary"
-_CALL_TYPES = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.binary())
-_CALL_NAMES = ["started", "elapsed_ms", "http_status", "error_text", "body"]
-
-
-class Provider(Protocol):
-    """Anything that answers forecast requests."""
-
-    def call(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """Make one attempt at each request. The result has the columns of `schemas.RESPONSES`."""
+_CALL_TYPE = pa.struct(
+    {
+        "started": pa.int64(),
+        "elapsed_ms": pa.int32(),
+        "http_status": pa.int32(),
+        "error_text": pa.string(),
+        "body": pa.binary(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -83,30 +81,28 @@ class HttpProvider:
         """One response per request. A call without an answer gives a row too, not an error."""
         urls = requests.select(*REQUEST_KEY, request_url(self.endpoint).alias("url"))
         delay = self.retry_delay_seconds if attempt > 1 else 0
-        answers = urls.repartition(self.concurrency, *REQUEST_KEY).mapInArrow(
+        calls = urls.repartition(self.concurrency, F.xxhash64(*REQUEST_KEY)).mapInArrow(
             lambda batches: self._call_each(batches, delay),
-            f"run_at timestamp, {LOCATION} string, {_CALL_COLUMNS}",
+            f"run_at timestamp, {LOCATION} string, call struct<{_CALL_COLUMNS}>",
         )
-        return answers.withColumns(
-            {
-                "response_id": F.xxhash64(*REQUEST_KEY, F.lit(attempt)),
-                "attempt": F.lit(attempt),
-                "requested_at": F.timestamp_micros("started"),
-                "body": F.try_validate_utf8(F.col("body").cast("string")),
-            }
-        ).select(*RESPONSES)
-
-    def _call_each(self, batches: Iterable[pa.RecordBatch], delay: float) -> Iterator:
+        described = {
+            "response_id": F.xxhash64(*REQUEST_KEY, F.lit(attempt)),
+            "attempt": F.lit(attempt),
+            "requested_at": F.timestamp_micros("started"),
+            "body": F.try_validate_utf8(F.col("body").cast("string")),
+        }
+        return calls.select(*REQUEST_KEY, "call.*").withColumns(described).select(*RESPONSES)
+
+    def _call_each(
+        self, batches: Iterable[pa.RecordBatch], delay: float
+    ) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             if number == 0:
                 time.sleep(delay)
             for start in range(0, batch.num_rows, _CALLS_PER_BATCH):
                 part = batch.slice(start, _CALLS_PER_BATCH)
-                calls = zip(*[self._call_one(url) for url in part["url"].to_pylist()])
-                results = [pa.array(values, kind) for values, kind in zip(calls, _CALL_TYPES)]
-                yield pa.record_batch(
-                    part.select(REQUEST_KEY).columns + results, names=REQUEST_KEY + _CALL_NAMES
-                )
+                calls = [self._call_one(url) for url in part["url"].to_pylist()]
+                yield part.select(REQUEST_KEY).append_column("call", pa.array(calls, _CALL_TYPE))
 
     def _call_one(self, url: str) -> tuple:
         started, stopwatch = self.clock_ns() // 1000, time.monotonic()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.functions.keys import RAW_FOLDER, unescape_name
-from barograph.session import qualify
+from barograph.session import qualify, stage
 from barograph.sources.files import Folder, open_filesystem
 
 # The longest file or folder name that common file systems take.
@@ -109,14 +109,18 @@ class RawZone:
         for recursive in (False, False, True):
             opener = partial(_open_folders, self.root, recursive)
             entries = self._spread(entries).mapInArrow(opener, _ENTRY_SCHEMA)
-        return entries.where("is_file").drop("is_file")
+        # Unless it is stored, Spark sizes the listing by its one-row start and may broadcast it.
+        return stage(entries.where("is_file").drop("is_file"), "listing")
 
     def scan(self, prefix: str = RAW_FOLDER) -> DataFrame:
         """Every object in a folder, as `object_key`, `stored_at` and `payload`."""
         return self.read(self.keys(prefix))
 
     def stream(self, prefix: str = RAW_FOLDER, files_per_batch: int = 100_000) -> DataFrame:
-        """A stream with the `object_key` and `payload` of each object that arrives in a folder."""
+        """A stream with the `object_key` and `payload` of each object that arrives in a folder.
+
+        As everywhere in Spark, names that start with a dot or an underscore are taken as hidden.
+        """
         # By default Spark overlooks a file that is a week older than the newest one it has seen.
         reader = self.spark.readStream.options(
             maxFileAge="36500d", maxFilesPerTrigger=files_per_batch

@@ -61,12 +61,15 @@ class ParquetTable:
             rows.write.options(**writer_options()).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def write_once(self, compute: Callable[[], DataFrame]) -> DataFrame:
+    def write_once(self, compute: Callable[[], DataFrame], unless_empty: bool = False) -> DataFrame:
         """Store what `compute` gives unless an earlier call finished, and return the stored rows.
 
-        This pins a result that a rerun must see again, such as a provider's answers.
+        This pins a result that a rerun must see again, such as a provider's answers. With
+        `unless_empty`, a result without rows isn't held against the next call.
         """
-        return self.read() if self.is_written() else self.replace(compute())
+        if self.is_written() and not (unless_empty and self.read().isEmpty()):
+            return self.read()
+        return self.replace(compute())
 
     def is_written(self) -> bool:
         """Whether some `replace` has finished."""

@@ -16,12 +16,6 @@ from tests.awkward_data import write_data_set
 from tests.builders import at, curated_row, frame, records, values
 from tests.comparison import assert_same_rows, run_plain
 
-MODELS = {
-    "bias": (calibration.train_bias_correction, calibration.correct_bias),
-    "frost": (calibration.train_frost_probability, calibration.predict_frost),
-    "interval": (calibration.train_intervals, calibration.predict_intervals),
-}
-
 
 @pytest.fixture(scope="module")
 def data_dir(sample_data) -> str:
@@ -57,7 +51,7 @@ def test_without_a_history_the_models_trust_the_forecast(spark):
     valid = at(days=40)
     rows = [curated_row("new", at(), valid, -8.0), curated_row("new", valid, valid, 30.0)]
     table, scores = frame(spark, rows, schemas.CURATED), {}
-    for train, score in MODELS.values():
+    for train, score in calibration.MODELS.values():
         (case,) = records(calibration.backtest(table, train, score))
         scores |= case
     assert scores["corrected_celsius"] == -8.0
@@ -65,6 +59,26 @@ def test_without_a_history_the_models_trust_the_forecast(spark):
     assert -20 < scores["low_celsius"] < -8.0 < scores["high_celsius"] < 0
 
 
+def test_a_known_drift_is_taken_out_of_the_current_forecast(spark, tmp_path):
+    chance, rows = random.Random(1), []
+    for hour in range(1000):
+        outcome = chance.uniform(-8, 8)
+        rows.append(curated_row("a", at(hour), at(hour), outcome))
+        for days in (1, 2, 4):
+            forecast = outcome + days + chance.gauss(0, 0.3)
+            rows.append(curated_row("a", at(hour, days=-days), at(hour), forecast))
+    rows += [curated_row(name, at(2000), at(2000, days=4), 2.0) for name in ("a", "new", None)]
+    folder = write_data_set(tmp_path, curated_forecasts=rows)
+
+    upcoming = records(calibration.calibrated_forecast(spark, folder))
+
+    assert len(upcoming) == 2
+    for hour in upcoming:
+        assert hour["corrected_celsius"] == pytest.approx(-2, abs=0.2)
+        assert hour["frost_probability"] > 0.8
+        assert -3 < hour["low_celsius"] < -2 < hour["high_celsius"] < 0
+
+
 def test_regimes_explain_most_of_the_variance(spark, data_dir):
     clustered = climate.location_climate_clusters(spark, data_dir)
     profiles = f"""

@@ -83,8 +83,9 @@ def test_nothing_is_written_when_nothing_is_new(spark, store):
     entry = log_entry(1, "earlier.json", hashlib.sha256(b"{}").hexdigest(), at(-24))
     store.log.append(frame(spark, [entry], schemas.LOG))
     before = stored_files(store.root)
-    report = cycle.run_cycle(store, recorded(spark, response(1, "a", at(), "{ }")), at())
-    assert values(report, "outcome") == ["skipped"]
+    assert values(cycle.run_cycle(store, recorded(spark), at()), "outcome") == ["failed"]
+    after_outage = cycle.run_cycle(store, recorded(spark, response(1, "a", at(), "{ }")), at())
+    assert values(after_outage, "outcome") == ["skipped"]
     assert stored_files(store.root) == before
 
 

@@ -13,6 +13,7 @@ from barograph import schemas
 from barograph.session import checkpoint, new_folder, qualify
 from barograph.sources.files import Folder
 from barograph.sources.partitioned import PartitionedTable
+from barograph.sources.raw_zone import RawZone
 from barograph.sources.store import ForecastStore
 from barograph.sources.tables import JdbcTable
 from tests.awkward_data import NAMES
@@ -46,6 +47,16 @@ def test_objects_are_stored_at_exactly_their_keys(spark, store):
     assert dict(values(store.raw.scan(), "object_key", "payload")) == expected
 
 
+def test_a_listing_is_not_taken_for_small_enough_to_broadcast(spark, store, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "500")
+    zone = RawZone(session, store.root)
+    zone.write(frame(session, [raw_object(name, at(), "") for name in NAMES], schemas.RAW_OBJECTS))
+    large = session.range(10**9).selectExpr("string(id) AS object_key")
+    large.join(zone.keys(), "object_key").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_key_cannot_leave_the_root(spark, store):
     outside = local_path(store.root).parent / "outside.json"
     outside.write_text("{}")
