@@ -5,7 +5,9 @@ list_transform(
         list_distinct(regexp_extract_all(sorted, '[^\x00-\x7e]')),
         lambda done, letter: replace(done, letter, CASE
             WHEN unicode(letter) < 65536 THEN printf('\u%04x', unicode(letter))
-            ELSE printf('\u%04x\u%04x', 55232 + (unicode(letter) >> 10), 56320 + unicode(letter) % 1024)
+            ELSE printf(
+                '\u%04x\u%04x', 55232 + (unicode(letter) >> 10), 56320 + unicode(letter) % 1024
+            )
         END),
         sorted
     )

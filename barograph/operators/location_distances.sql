@@ -10,6 +10,7 @@ SELECT
     b.id AS other_id,
     b.location_name AS other_name,
     2 * 6371000 * asin(least(1, sqrt(
-        pow(sin((b.phi - a.phi) / 2), 2) + cos(a.phi) * cos(b.phi) * pow(sin((b.theta - a.theta) / 2), 2)
+        pow(sin((b.phi - a.phi) / 2), 2)
+            + cos(a.phi) * cos(b.phi) * pow(sin((b.theta - a.theta) / 2), 2)
     ))) AS metres
 FROM places AS a, places AS b

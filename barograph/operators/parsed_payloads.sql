@@ -1,4 +1,4 @@
--- The rows of a relation `objects`, with the arrays in their payload and whether those are readable.
+-- The rows of a relation `objects`, with the arrays of their payload and whether it is readable.
 SELECT
     * EXCLUDE (json_text),
     document IS NOT NULL AS is_object,
@@ -8,8 +8,9 @@ SELECT
         AND list_has_all(['NULL', 'VARCHAR'], json_type(document, '$.hourly.time[*]'))
         AND list_bool_and(list_transform(
             json_extract(document, [
-                '$.hourly.temperature_2m', '$.hourly.relative_humidity_2m', '$.hourly.precipitation',
-                '$.hourly.wind_speed_10m', '$.hourly.wind_direction_10m', '$.hourly.pressure_msl'
+                '$.hourly.temperature_2m', '$.hourly.relative_humidity_2m',
+                '$.hourly.precipitation', '$.hourly.wind_speed_10m',
+                '$.hourly.wind_direction_10m', '$.hourly.pressure_msl'
             ]),
             lambda field: field IS NULL OR json_type(field) = 'NULL' OR (
                 json_type(field) = 'ARRAY'

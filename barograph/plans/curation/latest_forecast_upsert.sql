@@ -3,7 +3,11 @@ SELECT
     valid_datetime_utc,
     capture_datetime_utc,
     temperature_2m_celsius,
-    CASE WHEN is_stored THEN 'kept' WHEN bool_or(is_stored) OVER hour THEN 'updated' ELSE 'inserted' END AS action
+    CASE
+        WHEN is_stored THEN 'kept'
+        WHEN bool_or(is_stored) OVER hour THEN 'updated'
+        ELSE 'inserted'
+    END AS action
 FROM (
     SELECT *, true AS is_stored FROM curated_forecasts
     UNION ALL

@@ -1,6 +1,8 @@
 WITH readings AS MATERIALIZED ({{readings}}),
 captures AS (
-    SELECT *, lag(capture_datetime_utc) OVER (PARTITION BY location_name ORDER BY capture_datetime_utc)
+    SELECT
+        *,
+        lag(capture_datetime_utc) OVER (PARTITION BY location_name ORDER BY capture_datetime_utc)
         AS previous_capture
     FROM (SELECT DISTINCT location_name, capture_datetime_utc FROM readings)
 )
@@ -16,7 +18,11 @@ SELECT
 FROM captures
 JOIN readings USING (location_name, capture_datetime_utc)
 LEFT JOIN (
-    SELECT location_name, capture_datetime_utc AS previous_capture, valid_datetime_utc, celsius AS previous
+    SELECT
+        location_name,
+        capture_datetime_utc AS previous_capture,
+        valid_datetime_utc,
+        celsius AS previous
     FROM readings
 ) USING (location_name, previous_capture, valid_datetime_utc)
 WHERE previous_capture IS NOT NULL

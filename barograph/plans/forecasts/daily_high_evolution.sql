@@ -9,6 +9,8 @@ SELECT
 FROM (
     SELECT *, valid_date - (capture_datetime_utc AT TIME ZONE 'UTC')::DATE AS days_ahead
     FROM ({{readings}})
-    QUALIFY rank() OVER (PARTITION BY location_name, valid_date, days_ahead ORDER BY capture_datetime_utc DESC) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY location_name, valid_date, days_ahead ORDER BY capture_datetime_utc DESC
+    ) = 1
 )
 GROUP BY ALL

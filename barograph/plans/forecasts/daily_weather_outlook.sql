@@ -1,7 +1,11 @@
 WITH newest AS (
     SELECT * FROM ({{document_hours}})
-    WHERE valid_datetime_utc IS NOT NULL AND location_name IS NOT NULL AND capture_datetime_utc IS NOT NULL
-    QUALIFY rank() OVER (PARTITION BY location_name ORDER BY capture_datetime_utc DESC, object_key DESC) = 1
+    WHERE valid_datetime_utc IS NOT NULL
+        AND location_name IS NOT NULL
+        AND capture_datetime_utc IS NOT NULL
+    QUALIFY rank() OVER (
+        PARTITION BY location_name ORDER BY capture_datetime_utc DESC, object_key DESC
+    ) = 1
         AND row_number() OVER (PARTITION BY object_key, valid_datetime_utc ORDER BY position) = 1
 )
 SELECT

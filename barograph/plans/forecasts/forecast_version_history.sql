@@ -19,7 +19,9 @@ SELECT
     version,
     min(celsius) AS temperature_2m_celsius,
     min(capture_datetime_utc) AS known_from,
-    lead(known_from) OVER (PARTITION BY location_name, valid_datetime_utc ORDER BY version) AS known_until,
+    lead(known_from) OVER (
+        PARTITION BY location_name, valid_datetime_utc ORDER BY version
+    ) AS known_until,
     count(*) AS captures
 FROM numbered
 GROUP BY location_name, valid_datetime_utc, version

@@ -9,7 +9,9 @@ WITH breaks AS (
     FROM ({{latest_readings}})
     WINDOW series AS (PARTITION BY location_name ORDER BY valid_datetime_utc)
 ), spells AS (
-    SELECT *, sum(is_break::INT) OVER (PARTITION BY location_name ORDER BY valid_datetime_utc) AS spell
+    SELECT
+        *,
+        sum(is_break::INT) OVER (PARTITION BY location_name ORDER BY valid_datetime_utc) AS spell
     FROM breaks
     WHERE celsius < 0
 )

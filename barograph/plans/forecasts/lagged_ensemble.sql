@@ -9,6 +9,8 @@ SELECT
     round(count(*) FILTER (celsius < 0) / count(*), 9) AS frost_share
 FROM (
     SELECT * FROM ({{readings}})
-    QUALIFY row_number() OVER (PARTITION BY location_name, valid_datetime_utc ORDER BY lead_seconds) <= 5
+    QUALIFY row_number() OVER (
+        PARTITION BY location_name, valid_datetime_utc ORDER BY lead_seconds
+    ) <= 5
 )
 GROUP BY ALL

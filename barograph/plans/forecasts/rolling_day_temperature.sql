@@ -8,7 +8,10 @@ SELECT
     round(celsius - celsius_before, 9) AS day_change
 FROM ({{latest_readings}})
 LEFT JOIN (
-    SELECT location_name, valid_datetime_utc + INTERVAL 24 HOURS AS valid_datetime_utc, celsius AS celsius_before
+    SELECT
+        location_name,
+        valid_datetime_utc + INTERVAL 24 HOURS AS valid_datetime_utc,
+        celsius AS celsius_before
     FROM ({{latest_readings}})
 ) USING (location_name, valid_datetime_utc)
 WINDOW past_day AS (

@@ -1,7 +1,12 @@
 WITH winds AS (
-    SELECT location_name, wind_speed_10m_kmh AS speed, (wind_direction_10m_degrees % 360 + 360) % 360 AS degrees
+    SELECT
+        location_name,
+        wind_speed_10m_kmh AS speed,
+        (wind_direction_10m_degrees % 360 + 360) % 360 AS degrees
     FROM ({{document_hours}})
-    WHERE location_name IS NOT NULL AND capture_datetime_utc IS NOT NULL AND valid_datetime_utc IS NOT NULL
+    WHERE location_name IS NOT NULL
+        AND capture_datetime_utc IS NOT NULL
+        AND valid_datetime_utc IS NOT NULL
         AND speed IS NOT NULL AND degrees IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY location_name, valid_datetime_utc

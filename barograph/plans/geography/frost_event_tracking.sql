@@ -1,5 +1,9 @@
 WITH RECURSIVE frost AS MATERIALIZED (
-    SELECT location_name, valid_date, min(celsius) AS low, row_number() OVER (ORDER BY valid_date, location_name) AS node
+    SELECT
+        location_name,
+        valid_date,
+        min(celsius) AS low,
+        row_number() OVER (ORDER BY valid_date, location_name) AS node
     FROM ({{latest_readings}})
     WHERE celsius < 0
     GROUP BY location_name, valid_date

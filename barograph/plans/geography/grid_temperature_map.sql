@@ -7,7 +7,12 @@ SELECT
     max(high) AS max_celsius,
     round(avg(mean), 9) AS mean_celsius
 FROM (
-    SELECT location_name, valid_date, min(celsius) AS low, max(celsius) AS high, avg(celsius) AS mean
+    SELECT
+        location_name,
+        valid_date,
+        min(celsius) AS low,
+        max(celsius) AS high,
+        avg(celsius) AS mean
     FROM ({{latest_readings}})
     GROUP BY ALL
 )

@@ -1,10 +1,14 @@
 WITH latest AS MATERIALIZED ({{latest_readings}}),
 differences AS (
-    SELECT own.location_name, own.valid_datetime_utc, any_value(own.celsius) - avg(other.celsius) AS difference
+    SELECT
+        own.location_name,
+        own.valid_datetime_utc,
+        any_value(own.celsius) - avg(other.celsius) AS difference
     FROM ({{location_distances}}) AS pair
     JOIN latest AS own ON own.location_name = pair.location_name
     JOIN latest AS other
-        ON other.location_name = pair.other_name AND other.valid_datetime_utc = own.valid_datetime_utc
+        ON other.location_name = pair.other_name
+            AND other.valid_datetime_utc = own.valid_datetime_utc
     WHERE id <> other_id AND metres <= 50000
     GROUP BY ALL
 )

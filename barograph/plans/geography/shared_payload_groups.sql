@@ -16,7 +16,8 @@ SELECT
     count(*) AS group_size,
     (
         SELECT count(DISTINCT file_digest) FROM links
-        WHERE links.location_name = reached.location_name AND links.other_name <> links.location_name
+        WHERE links.location_name = reached.location_name
+            AND links.other_name <> links.location_name
     ) AS shared_digests
 FROM reached
 GROUP BY location_name

@@ -1,6 +1,12 @@
 -- The rows of a relation `objects` that are accepted when their runs are taken one at a time.
 WITH RECURSIVE numbered AS MATERIALIZED (
-    SELECT response_id, run_at, captured_at, file_name, file_digest, dense_rank() OVER (ORDER BY run_at) AS run
+    SELECT
+        response_id,
+        run_at,
+        captured_at,
+        file_name,
+        file_digest,
+        dense_rank() OVER (ORDER BY run_at) AS run
     FROM objects
 ), log_after(run, response_id, file_name, file_digest, logged_at) AS (
     SELECT 0::BIGINT, NULL::BIGINT, file_name, file_digest, meta_created_at

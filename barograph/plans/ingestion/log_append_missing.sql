@@ -6,6 +6,7 @@ WITH missing AS (
 SELECT *, false AS is_new FROM ingestion_log
 UNION ALL
 SELECT
-    (SELECT coalesce(max(id), 0) FROM ingestion_log) + row_number() OVER (ORDER BY stored_at, file_name),
+    (SELECT coalesce(max(id), 0) FROM ingestion_log)
+        + row_number() OVER (ORDER BY stored_at, file_name),
     file_name, file_digest, stored_at, stored_at, true
 FROM missing

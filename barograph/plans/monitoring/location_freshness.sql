@@ -2,7 +2,8 @@ WITH newest AS (
     SELECT
         location_name,
         capture_datetime_utc AS last_capture,
-        floor((epoch(TIMESTAMPTZ '2025-01-05 06:00:00+00') - epoch(last_capture)) / 60)::BIGINT AS age_minutes,
+        floor((epoch(TIMESTAMPTZ '2025-01-05 06:00:00+00') - epoch(last_capture)) / 60)::BIGINT
+            AS age_minutes,
         max(valid_datetime_utc) FILTER (isfinite(temperature_2m_celsius)) AS forecast_until
     FROM curated_forecasts
     WHERE location_name IS NOT NULL AND capture_datetime_utc <= TIMESTAMPTZ '2025-01-05 06:00:00+00'

@@ -12,7 +12,9 @@ WITH steps AS (
 ), numbered AS (
     SELECT
         *,
-        count(*) FILTER (is_change) OVER (PARTITION BY location_name ORDER BY captured_at) AS changes
+        count(*) FILTER (is_change) OVER (
+            PARTITION BY location_name ORDER BY captured_at
+        ) AS changes
     FROM steps
 )
 SELECT

@@ -18,7 +18,9 @@ SELECT
     capture_datetime_utc,
     to_timestamp(second) AS valid_datetime_utc,
     round(
-        celsius + (next_celsius - celsius) * (second - epoch(before_time)) / (epoch(after_time) - epoch(before_time)),
+        celsius + (
+            next_celsius - celsius
+        ) * (second - epoch(before_time)) / (epoch(after_time) - epoch(before_time)),
         9
     ) AS filled_celsius,
     before_time,

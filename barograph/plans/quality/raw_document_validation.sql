@@ -15,4 +15,7 @@ SELECT
         ELSE 'ok'
     END AS status,
     CASE WHEN is_readable THEN coalesce(len(times), 0)::INT END AS hour_count
-FROM (SELECT *, list_transform(times, lambda time_text: ({{valid_time}})) AS instants FROM ({{parsed_objects}}))
+FROM (
+    SELECT *, list_transform(times, lambda time_text: ({{valid_time}})) AS instants
+    FROM ({{parsed_objects}})
+)

@@ -1,7 +1,11 @@
 WITH RECURSIVE fields(object_key, stored_at, field_path, content) AS (
     SELECT object_key, stored_at, NULL::VARCHAR, document FROM ({{parsed_objects}}) WHERE is_object
     UNION ALL
-    SELECT object_key, stored_at, if(name IS NULL, field_path || '[]', concat_ws('.', field_path, name)), child
+    SELECT
+        object_key,
+        stored_at,
+        if(name IS NULL, field_path || '[]', concat_ws('.', field_path, name)),
+        child
     FROM (
         SELECT
             * EXCLUDE (content),

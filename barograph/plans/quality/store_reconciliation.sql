@@ -11,7 +11,8 @@ SELECT
     END AS status
 FROM ingestion_log
 FULL JOIN (
-    SELECT split_part(object_key, '/', -1) AS file_name, count(*) AS copies FROM raw_objects GROUP BY ALL
+    SELECT split_part(object_key, '/', -1) AS file_name, count(*) AS copies
+    FROM raw_objects GROUP BY ALL
 ) USING (file_name)
 FULL JOIN (
     SELECT raw_object_key AS file_name, count(*) AS loaded FROM curated_forecasts GROUP BY ALL

@@ -12,7 +12,9 @@ breaks AS (
 ), runs AS (
     SELECT
         *,
-        sum(is_break::INT) OVER (PARTITION BY location_name, capture_datetime_utc ORDER BY valid_datetime_utc) AS run
+        sum(is_break::INT) OVER (
+            PARTITION BY location_name, capture_datetime_utc ORDER BY valid_datetime_utc
+        ) AS run
     FROM breaks
 ), flagged AS (
     SELECT *, 'range' AS flag FROM readings WHERE celsius < -90 OR celsius > 60
@@ -31,5 +33,10 @@ breaks AS (
     SELECT *, 'stuck' AS flag FROM runs
     QUALIFY count(*) OVER (PARTITION BY location_name, capture_datetime_utc, run) >= 12
 )
-SELECT location_name, capture_datetime_utc, valid_datetime_utc, flag, celsius AS temperature_2m_celsius
+SELECT
+    location_name,
+    capture_datetime_utc,
+    valid_datetime_utc,
+    flag,
+    celsius AS temperature_2m_celsius
 FROM flagged

@@ -8,7 +8,8 @@ SELECT
     requested AND delivered_count < document_count AS has_shortfall
 FROM (
     UNPIVOT ingestion_config
-    ON temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m, wind_direction_10m, pressure_msl
+    ON temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m, wind_direction_10m,
+        pressure_msl
     INTO NAME variable VALUE requested
 )
 LEFT JOIN ({{document_variables}}) USING (location_name, variable)

@@ -1 +1,2 @@
-SELECT file_name, location_name, captured_at FROM ingestion_log JOIN ({{log_archive_keys}}) USING (id)
+SELECT file_name, location_name, captured_at
+FROM ingestion_log JOIN ({{log_archive_keys}}) USING (id)

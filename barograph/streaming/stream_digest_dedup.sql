@@ -6,6 +6,8 @@ WITH RECURSIVE arrivals AS MATERIALIZED (
     UNION ALL
     SELECT later.* FROM accepted JOIN arrivals AS later USING (file_digest)
     WHERE later.captured_at > accepted.captured_at + INTERVAL 24 HOURS
-    QUALIFY row_number() OVER (PARTITION BY file_digest ORDER BY later.captured_at, later.response_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY file_digest ORDER BY later.captured_at, later.response_id
+    ) = 1
 )
 SELECT * FROM accepted

@@ -7,7 +7,10 @@ SELECT
     count(*) FILTER (http_status IS NULL) AS unanswered,
     5 * failures > calls AS is_alert
 FROM (
-    SELECT is_good, http_status, to_timestamp((floor(epoch(requested_at) / 900) - unnest(range(4))) * 900)
+    SELECT
+        is_good,
+        http_status,
+        to_timestamp((floor(epoch(requested_at) / 900) - unnest(range(4))) * 900)
         AS window_start
     FROM ({{judged_responses}})
 )
