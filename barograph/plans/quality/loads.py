@@ -22,7 +22,7 @@ def audit_loads(objects: DataFrame, curated: DataFrame) -> DataFrame:
     documents = stage(readable_documents(objects).select(*needed), "documents")
     names = documents.select(SOURCE_FILE)
     delivered = temperature_rows(documents).withColumn("is_stored", F.lit(False))
-    stored = curated.join(names, SOURCE_FILE, "semi").withColumn("is_stored", F.lit(True))
+    stored = curated.withColumn("is_stored", F.lit(True))
 
     surplus = F.col("stored") - F.col("delivered")
     files = (
@@ -38,6 +38,8 @@ def audit_loads(objects: DataFrame, curated: DataFrame) -> DataFrame:
             F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
             F.sum(F.greatest(surplus, F.lit(0))).alias("extra_rows"),
         )
+        # Spark moves this filter down to the scan if the names are few enough to broadcast.
+        .join(names, SOURCE_FILE, "semi")
     )
     status = {"outdated": F.col("extra_rows") > 0, "incomplete": F.col("missing_rows") > 0}
     audited = names.distinct().join(files, SOURCE_FILE, "left").fillna(0)
