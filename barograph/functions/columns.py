@@ -1,7 +1,7 @@
 """Small general-purpose column helpers."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,3 +33,8 @@ def first_label(cases: dict[str, Column], otherwise: str) -> Column:
 def evaluate_once(expensive: Column) -> Column:
     """Yield `expensive` through a generator, so that later filters don't each get a copy of it."""
     return F.explode(F.array(expensive))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, which is evaluated once per row even if `body` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

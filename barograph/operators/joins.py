@@ -1,5 +1,6 @@
 """Joins for keys that may be hot or null, and for a small batch against a large table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,9 @@ def salted_join(
 
     `how` is inner, left, semi or anti, and both sides must give the keys the same types. Adaptive
     execution can't split a join whose other side was just grouped by the same keys, which is the
-    usual case here. Only the hot keys' rows of `other` are copied. Finding those keys takes one
-    pass over the key columns, so `rows` should be a scan or a checkpoint.
+    usual case here. Only the hot keys' rows of `other` are copied, each as often as its own key is
+    split. Finding those keys takes one pass over the key columns, so `rows` should be a scan or a
+    checkpoint.
     """
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("size"))
@@ -35,8 +37,15 @@ def salted_join(
     if not hot:
         return rows.join(other, list(keys), how)
 
-    splits = min(hot[0].size // rows_per_salt + 1, MAX_SALTS)
-    salts = F.when(key_hash.isin([key.key_hash for key in hot]), splits).otherwise(1)
+    # Rounding up to a power of two leaves a dozen set lookups, however many keys are hot.
+    keys_by_splits = defaultdict(list)
+    for key in hot:
+        splits = 1 << ((key.size - 1) // rows_per_salt).bit_length()
+        keys_by_splits[min(splits, MAX_SALTS)].append(key.key_hash)
+    salts = F.coalesce(
+        *[F.when(key_hash.isin(hashes), splits) for splits, hashes in keys_by_splits.items()],
+        F.lit(1),
+    )
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

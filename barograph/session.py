@@ -4,11 +4,14 @@ import os
 import re
 import secrets
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SQL_DEFAULTS = {
     # Forecasts compress about thirtyfold, so few bytes already hold enough work for a task.
@@ -34,7 +37,7 @@ def build_session(
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -103,7 +106,44 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later steps can skip the wide columns."""
+    return _through_parquet(rows, new_folder(rows.sparkSession, label))
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.options(**writer_options()).parquet(path)
+    # Nothing reads the shuffle files of this write again, so they needn't wait for a collection.
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.options(**writer_options()).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+class Scratch:
+    """Intermediate tables in a new folder of their own, which goes when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, as Parquet. The result is readable only inside the block."""
+        return _through_parquet(rows, f"{self._folder}/{uuid4().hex}")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
