@@ -1,7 +1,9 @@
 """Keep wide rows out of a shuffle when only a few of them have a partner in the other table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ class BloomFilter:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key_hash: Column) -> "BloomFilter":
+    def of(cls, rows: DataFrame, key_hash: Column, min_words: int = 1) -> "BloomFilter":
         """The filter of `key_hash` over `rows`, which should be a scan: it is read repeatedly."""
-        size = min(rows.count() // KEYS_PER_WORD + 1, MAX_WORDS)
+        size = min(rows.count() // KEYS_PER_WORD + min_words, MAX_WORDS)
         blank = rows.sparkSession.range(size, numPartitions=1).select("id", F.lit(0).alias("bits"))
         marks = blank.union(rows.select(_word(key_hash, size), _bits(key_hash)))
         words = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
@@ -35,6 +37,18 @@ class BloomFilter:
         word = F.get(self.table.scalar(), _word(key_hash, self.size).cast("int"))
         return word.bitwiseAND(_bits(key_hash)) == _bits(key_hash)
 
+    def for_tasks(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Broadcast the words, and give `may_contain` for arrays of unsigned hashes in a task."""
+        collected = self.table.toArrow()["words"][0].values.to_numpy().view(np.uint64)
+        words = self.table.sparkSession.sparkContext.broadcast(collected)
+
+        def may_contain(hashes: np.ndarray) -> np.ndarray:
+            word = words.value[(hashes >> WORD_SHIFT) % len(words.value)]
+            one, two, three = [word >> (hashes >> shift & 63) for shift in BIT_SHIFTS]
+            return (one & two & three & 1).astype(bool)
+
+        return may_contain
+
 
 def _word(key_hash: Column, size: int) -> Column:
     return F.shiftrightunsigned(key_hash, WORD_SHIFT) % size

@@ -1,8 +1,8 @@
 """Connected components of a graph of any size and diameter.
 
 This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014), which need few passes even for long chains. Before each pass, every
-task collapses the share of the edges that it holds.
+MapReduce and Beyond" (2014), which need few passes even for long chains. In the small-star step a
+task collapses all the edges that it holds, not only those of one node.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.operators.joins import salted_join
-from barograph.session import checkpoint
+from barograph.session import Scratch, stage
 
 EDGES_PER_TASK = 250_000
+MIN_TASKS = 4
 
 
 def with_component(
@@ -38,20 +39,17 @@ def with_component(
 
 def _stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Rewire the graph until every node but a component's lowest has one edge, to that lowest."""
-    edges = _tidy(edges)
-    while True:
-        tasks = edges.count() // edges_per_task + 1
-        collapsed = edges.repartition(tasks, "high", "low").mapInPandas(_collapse, edges.schema)
-        if tasks == 1:
-            return checkpoint(collapsed)
-        edges = _small_star(_large_star(_tidy(collapsed)))
-        if _is_forest_of_stars(edges):
-            return edges
-
-
-def _tidy(edges: DataFrame) -> DataFrame:
     oriented = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    return checkpoint(oriented.where("high <> low").distinct())
+    with Scratch(edges.sparkSession, "components") as scratch:
+        edges = scratch.stage(oriented.where("high <> low"))
+        tasks = edges.count() // edges_per_task + MIN_TASKS
+        # After this a node has at most one lower neighbour per task, so no `high` is hot.
+        edges = edges.repartition(tasks, "high", "low").mapInPandas(_collapse, edges.schema)
+        edges = scratch.stage(_small_star(edges, tasks))
+        while True:
+            edges = scratch.stage(_small_star(_large_star(edges), tasks))
+            if _is_forest_of_stars(edges):
+                return stage(edges, "components")
 
 
 def _collapse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,19 +69,16 @@ def _collapse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"high": nodes[moved], "low": nodes[root[moved]]})
 
 
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add the `lowest` of the lower neighbours of one end of each edge, if that end has any."""
-    lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
-    return salted_join(edges, lowest, [end], "left", spread_by=["high", "low"])
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    return _tidy(_with_lowest_neighbour(edges, "low").select("high", F.coalesce("lowest", "low")))
+    """Move the low end of each edge on to its own lowest neighbour."""
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    moved = salted_join(edges, lowest, ["low"], "left", spread_by=["high"])
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _tidy(_with_lowest_neighbour(edges, "high").select(moved, "lowest"))
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
+    """Tie each node and its lower neighbours to the lowest of them."""
+    return edges.repartition(tasks, "high").mapInPandas(_collapse, edges.schema)
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
