@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barograph.llm.batches import annotate, lists_of
-from barograph.llm.vocabulary import BoundedCache, Vocabulary, on_workers
+from barograph.llm.vocabulary import Vocabulary
+from barograph.llm.workers import BoundedCache, on_workers
 
 _IDS_PER_SLICE = 1 << 19
 

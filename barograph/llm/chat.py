@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from barograph.llm.batches import slices
-from barograph.llm.vocabulary import on_workers
+from barograph.llm.workers import on_workers
 
 TURNS_PER_BLOCK = 4096
 CHARS_PER_PART = 1 << 20

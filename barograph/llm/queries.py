@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barograph.llm.boilerplate import remove_boilerplate
 from barograph.llm.bpe import decode_ids, encode_texts
 from barograph.llm.corpus import read_corpus, tokenizer_file, whole_text
+from barograph.llm.decontamination import find_leaks, flag_contaminated
+from barograph.llm.jaccard import group_near_duplicates
 from barograph.llm.language import identify_languages, train_language_model
 from barograph.llm.quality import judge_quality
 from barograph.llm.secret_scan import GENERIC_RULES, scan_secrets
@@ -60,6 +63,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it holds most of."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    flagged = flag_contaminated(docs, find_leaks(docs, read_corpus(spark, data_dir, "benchmark")))
+    return flagged.select(
+        "doc_id", "contaminated", "n_items", "item_id", "coverage", "is_reparameterised"
+    )
+
+
 def is_held_out() -> Column:
     """Marks the third of the documents from which no language is learnt; never a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
@@ -73,9 +85,19 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(texts, model, keep_text=False)
 
 
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that many sources share."""
+    return remove_boilerplate(read_corpus(spark, data_dir).select("doc_id", "source", "text"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds the context limit."""
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
     docs = read_corpus(spark, data_dir).select("doc_id", n_bytes, "text")
     counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the lowest id in its group of near duplicates."""
+    return group_near_duplicates(read_corpus(spark, data_dir))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.llm.batches import annotate, slices, texts_of
-from barograph.llm.vocabulary import LONGEST_CACHED, BoundedCache, Vocabulary, on_workers
+from barograph.llm.vocabulary import Vocabulary
+from barograph.llm.workers import LONGEST_CACHED, BoundedCache, on_workers
 
 TABLE_ENTRIES = 100_000
 SUMMARY_ENTRIES = 40_000
