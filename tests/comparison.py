@@ -1,6 +1,7 @@
 """Compare a query's result with its plain SQL statement."""
 
 import math
+from collections.abc import Iterable
 from decimal import Decimal
 
 import duckdb
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from barograph.sources.dataset import TABLES
 
 
-def run_plain(text: str, data_dir: str) -> pa.Table:
+def run_plain(text: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of DuckDB SQL over a data set's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(text).to_arrow_table()
 
