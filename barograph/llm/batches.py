@@ -28,6 +28,16 @@ def texts_of(batch: pa.RecordBatch) -> pa.StringArray:
     return batch["text"].cast(pa.string()).fill_null("")
 
 
+def map_batches(
+    rows: DataFrame,
+    run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType,
+) -> DataFrame:
+    """`mapInArrow` for rows with columns of any name, which `run` passes on by position."""
+    names = [name if name.isidentifier() else f"#{n}" for n, name in enumerate(rows.columns)]
+    return rows.toDF(*names).mapInArrow(run, schema)
+
+
 def annotate(
     docs: DataFrame,
     compute: Callable[[pa.StringArray], Sequence],
@@ -36,16 +46,17 @@ def annotate(
 ) -> DataFrame:
     """Add the `columns`, given as DDL, that `compute` returns for each slice of the texts."""
     added = StructType.fromDDL(columns)
-    kept = docs.drop(*added.names, *([] if keep_text else ["text"])).schema
-    kept_names, names = kept.names, kept.names + added.names
-    types = [to_arrow_type(field.dataType) for field in added]
+    fields = [pa.field(field.name, to_arrow_type(field.dataType)) for field in added]
+    dropped = [] if keep_text else ["text"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            results = [pa.array(v, type_) for v, type_ in zip(compute(texts_of(part)), types)]
-            yield pa.record_batch([*part.select(kept_names).columns, *results], names=names)
+            for field, values in zip(fields, compute(texts_of(part))):
+                part = part.append_column(field, pa.array(values, field.type))
+            yield part.drop_columns(dropped)
 
-    return docs.mapInArrow(run, StructType(kept.fields + added.fields))
+    docs = docs.drop(*added.names)
+    return map_batches(docs, run, StructType([*docs.drop(*dropped).schema, *added]))
 
 
 def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barograph.llm.batches import annotate, lists_of
+from barograph.llm.batches import annotate, lists_of, map_batches
 from barograph.llm.vocabulary import Vocabulary
 from barograph.llm.workers import BoundedCache, on_workers
 
@@ -68,7 +68,8 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
                 yield part.append_column("decoded", _join_tokens(part["token_ids"], *worker()))
 
     rows = rows.drop("decoded")
-    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
+    schema = StructType([*rows.schema, StructField("decoded", StringType())])
+    return map_batches(rows, decode, schema)
 
 
 def _join_tokens(id_lists: pa.ListArray, table: pa.Array, separator: bytes) -> pa.Array:

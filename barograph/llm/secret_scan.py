@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from barograph.llm.batches import slices, texts_of
+from barograph.llm.batches import map_batches, slices, texts_of
 from barograph.llm.spans import SPANS
 from barograph.llm.trigram_index import build_index, find_candidates, posting_key
 from barograph.llm.trigram_queries import EVERYTHING, trigram_query
@@ -95,4 +95,4 @@ def scan_secrets(
             spans = list(map(matches, texts_of(part).to_pylist(), part["spans"].to_pylist()))
             yield part.drop_columns(["spans"]).append_column("spans", pa.array(spans, span_lists))
 
-    return marked.mapInArrow(verify, StructType([*docs.drop("spans").schema, result]))
+    return map_batches(marked, verify, StructType([*docs.drop("spans").schema, result]))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barograph.llm.batches import slices
+from barograph.llm.batches import map_batches, slices
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -24,7 +24,7 @@ def redact(found: DataFrame) -> DataFrame:
             place = part.schema.get_field_index("text")
             yield part.set_column(place, "text", texts).drop_columns(["spans"])
 
-    return found.mapInArrow(rewrite, found.drop("spans").schema)
+    return map_batches(found, rewrite, found.drop("spans").schema)
 
 
 def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
