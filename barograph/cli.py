@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph import schemas
-from barograph.plans.curation import catalog, dashboards, load, maintenance
-from barograph.plans.ingestion import cycle, log
-from barograph.plans.locations import config
+from barograph.operators.captures import DUPLICATE_WINDOW
+from barograph.plans.curation import catalog, dashboards, lineage, load, maintenance
+from barograph.plans.ingestion import cycle, fetching, log
+from barograph.plans.locations import commits, config
 from barograph.plans.models import calibration
 from barograph.plans.quality import raw
 from barograph.reports import REPORTS, run_report
-from barograph.session import build_session, checkpoint
+from barograph.session import build_session, stage
 from barograph.sources.dataset import read_table
+from barograph.sources.logs import JdbcLog
 from barograph.sources.providers import HttpProvider, RecordedProvider
 from barograph.sources.store import CURATED_TABLE, ForecastStore
 from barograph.sources.tables import JdbcTable, ParquetTable
-from barograph.streaming.loading import start_incremental_load
+from barograph.streaming.loading import announce_unloaded, start_incremental_load
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -48,8 +50,8 @@ def _store(spark: SparkSession, arguments: Arguments) -> ForecastStore:
     if arguments.jdbc_options:
         options = json.loads(Path(arguments.jdbc_options).read_text(encoding="utf-8"))
         tables = {
-            "config": JdbcTable(spark, "ingestion_config", schemas.CONFIG, options),
-            "log": JdbcTable(spark, "ingestion_log", schemas.LOG, options),
+            "config": JdbcTable(spark, "ingestion_config", schemas.CONFIG, options, connections=1),
+            "log": JdbcLog(spark, "ingestion_log", schemas.LOG, options),
         }
     return ForecastStore(spark, arguments.root, arguments.table, **tables)
 
@@ -72,6 +74,12 @@ def add_locations(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return config.insert_batches(store.config, submissions, store.table("config_refusals"))
 
 
+def commit_locations(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Apply batches of submitted locations in turn, each wholly or not at all."""
+    submissions = _submissions(spark, arguments.submissions)
+    return commits.commit_batches(_store(spark, arguments), submissions)
+
+
 def merge_locations(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Insert new and update changed locations."""
     store = _store(spark, arguments)
@@ -88,7 +96,8 @@ def ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     else:
         provider = RecordedProvider(_parquet(spark, arguments.recorded, schemas.RESPONSES))
     run_at = arguments.run_at or cycle.current_run()
-    report = checkpoint(cycle.run_cycle(_store(spark, arguments), provider, run_at))
+    window = None if arguments.once_only else DUPLICATE_WINDOW
+    report = cycle.run_cycle(_store(spark, arguments), provider, run_at, window)
     if report.agg(F.bool_and(F.col("outcome") == "failed")).first()[0]:
         raise CommandFailed(f"No location got a good response in the run of {run_at}.")
     return report
@@ -97,7 +106,14 @@ def ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def backlog(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Ingest recorded runs in order."""
     responses = _parquet(spark, arguments.recorded, schemas.RESPONSES)
-    return cycle.replay_backlog(_store(spark, arguments), responses)
+    replay = cycle.replay_once_only if arguments.once_only else cycle.replay_backlog
+    return replay(_store(spark, arguments), responses)
+
+
+def failures(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show why locations failed, newest run first."""
+    stored = fetching.failures_table(_store(spark, arguments)).read().drop("run_date")
+    return stored.orderBy(F.desc("run_at"), schemas.LOCATION, "attempt")
 
 
 def load_keys(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -106,10 +122,19 @@ def load_keys(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return catalog.preview(loaded)
 
 
+def trace(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Record the address, launches, log entry and rows of each object in some key lists."""
+    store = _store(spark, arguments)
+    manifests = _parquet(spark, arguments.manifests, schemas.MANIFESTS)
+    return lineage.record_lineage(store, manifests, store.log.read())
+
+
 def watch(spark: SparkSession, arguments: Arguments) -> None:
-    """Load raw files that something else archives, each once, as they arrive."""
+    """Load raw files that something else archives, each once, as they are announced."""
     store = _store(spark, arguments)
-    start_incremental_load(store, store.raw.stream(), arguments.every).awaitTermination()
+    if not arguments.announced_only:
+        announce_unloaded(store)
+    start_incremental_load(store, arguments.every).awaitTermination()
 
 
 def register(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -120,7 +145,7 @@ def register(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def repair(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load and log whatever is archived but missing from the curated table or the log."""
     store = _store(spark, arguments)
-    objects = checkpoint(store.raw.scan())
+    objects = stage(store.raw.scan(), "objects")
     load.resume_load(store.curated, objects)
     return log.repair_log(store.log, objects)
 
@@ -154,16 +179,17 @@ def thin(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return maintenance.apply_retention(_store(spark, arguments).curated, arguments.cutoff)
 
 
-def superseded(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """List the curated folders that rewrites have replaced and that may be expired."""
-    return _store(spark, arguments).curated.superseded_folders()
+def add_measures(spark: SparkSession, arguments: Arguments) -> None:
+    """Give the curated table the five other measures, filled in from the raw files."""
+    store = _store(spark, arguments)
+    maintenance.add_measures(store.curated, store.raw.scan())
 
 
 def refresh_dashboards(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Recompute the tables behind the saved dashboards."""
+    """Save dashboards, which later loads keep current, and compute them for every day."""
     store = _store(spark, arguments)
     panels = dashboards.read_panels(arguments.panels) if arguments.panels else None
-    return dashboards.refresh_dashboards(store, store.curated.read(), panels)
+    return dashboards.save_dashboards(store, store.curated.read(), panels)
 
 
 def train_models(spark: SparkSession, arguments: Arguments) -> None:
@@ -225,7 +251,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     moment = datetime.fromisoformat
-    for command in (add_locations, merge_locations):
+    for command in (add_locations, commit_locations, merge_locations):
         add(command).add_argument("submissions", help="a CSV file or a Parquet table")
 
     options = add(ingest)
@@ -234,11 +260,20 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--recorded", help="a Parquet table of responses to answer from")
     options.add_argument("--run-at", type=moment, help="the run's time; default: this hour")
     options.add_argument("--concurrency", type=int, default=HttpProvider.concurrency)
+    once_only = {"action": "store_true", "help": "never log a digest a second time"}
+    options.add_argument("--once-only", **once_only)
+
+    options = add(backlog)
+    options.add_argument("recorded", help="a Parquet table of responses")
+    options.add_argument("--once-only", **once_only)
+
+    options = add(watch)
+    options.add_argument("--every", help='an interval such as "5 minutes"; default: run once')
+    options.add_argument("--announced-only", action="store_true", help="don't list the raw zone")
 
-    add(backlog).add_argument("recorded", help="a Parquet table of responses")
     add(load_keys).add_argument("keys", help="object keys joined with commas")
-    add(watch).add_argument("--every", help='an interval such as "5 minutes"; default: run once')
-    for command in (register, repair, reload, rebuild_wide, validate, superseded):
+    add(trace).add_argument("manifests", help="a Parquet table of the load job's launches")
+    for command in (register, repair, reload, rebuild_wide, validate, add_measures, failures):
         add(command)
     add(compact).add_argument("--where", help="a SQL condition on partition columns")
     add(thin).add_argument("cutoff", type=moment)

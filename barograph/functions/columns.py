@@ -38,3 +38,8 @@ def evaluate_once(expensive: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, which is evaluated once per row even if `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"

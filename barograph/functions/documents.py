@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barograph.functions.columns import ColumnOrName, as_column
+from barograph.functions.columns import ColumnOrName, as_column, let
 from barograph.schemas import VARIABLES
 
 FIRST_ERROR_STATUS = 400
@@ -15,6 +15,7 @@ _STRICT = {
 }
 _HOURLY_FIELDS = ["time array<string>", *[f"{name} array<double>" for name in VARIABLES]]
 DOCUMENT_SCHEMA = f"hourly struct<{', '.join(_HOURLY_FIELDS)}>, mismatch string"
+_UNTYPED_HOURLY = ", ".join(f"{name} variant" for name in ("time", *VARIABLES))
 _UNITS_SCHEMA = f"hourly_units struct<{', '.join(f'{name} string' for name in VARIABLES)}>"
 
 
@@ -48,9 +49,39 @@ def is_good_response(
     return has_good_status(http_status) & is_json_object(body)
 
 
+def stated_reason(body: ColumnOrName) -> Column:
+    """The text in the top-level `reason` of a body that is one JSON object, if it has one."""
+    reason = F.from_json(body, "reason variant", _STRICT).reason
+    is_stated = is_json_object(body) & (F.schema_of_variant(reason) == "STRING")
+    return F.when(is_stated, reason.cast("string"))
+
+
 def parse_document(text: ColumnOrName) -> Column:
-    """The text under `DOCUMENT_SCHEMA`; null unless it is exactly one JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, DOCUMENT_SCHEMA, _STRICT))
+    """The text under `DOCUMENT_SCHEMA`; null unless it is exactly one JSON object.
+
+    Of a repeated key the last value counts, as in the digest. Spark's parser also takes the last,
+    but holds an earlier one of the wrong type against the document. So the rare document with a
+    mismatch is parsed again, from its last values alone.
+    """
+
+    def parse(source: ColumnOrName) -> Column:
+        return F.from_json(source, DOCUMENT_SCHEMA, _STRICT)
+
+    def settled(document: Column) -> Column:
+        again = F.when(document.mismatch.isNotNull(), parse(_last_values(text)))
+        return F.coalesce(again, document)
+
+    return F.when(is_json_object(text), let(parse(text), settled))
+
+
+def _last_values(text: ColumnOrName) -> Column:
+    """A document with the last value of each known field; null if its `hourly` is no object."""
+    hourly = F.from_json(text, "hourly string", _STRICT).hourly
+    typed = F.from_json(text, "hourly variant", _STRICT).hourly
+    is_text = F.when(F.schema_of_variant(typed) == "STRING", typed.cast("string")).eqNullSafe(hourly)
+    fields = F.from_json(hourly, f"{_UNTYPED_HOURLY}, mismatch string", _STRICT)
+    is_object = hourly.startswith("{") & ~is_text & fields.mismatch.isNull()
+    return F.when(hourly.isNull() | is_object, F.to_json(F.struct(fields.alias("hourly"))))
 
 
 def is_readable(document: Column, text: ColumnOrName) -> Column:

@@ -26,6 +26,8 @@ TIME_FOLDERS = {
 }
 FILE_PREFIX = "provider-16day-hourly-forecast"
 
+OBJECT_STORE_SCHEME = "s3a"
+
 _FILE_NAME = r"(?s)^[^_]+_(.+)_(\d{12})\.json\z"
 
 
@@ -61,9 +63,10 @@ def build_file_name(location: ColumnOrName, captured_at: ColumnOrName) -> Column
     )
 
 
-def file_name_ending(file_name: ColumnOrName = "file_name") -> Column:
-    """The end of a file name. It sorts by capture time, so one run's names span a narrow range."""
-    return F.right(file_name, F.lit(len("yyyyMMddHHmm.json")))
+def day_of_file_name(file_name: ColumnOrName = "file_name") -> Column:
+    """The yyyyMMdd near the end of a file name, as a number; 0 for a name of another form."""
+    digits = F.regexp_extract(file_name, r"(\d{8})\d{4}\.json\z", 1)
+    return F.coalesce(digits.try_cast("int"), F.lit(0))
 
 
 def stamp_of_file_name(file_name: ColumnOrName) -> Column:
@@ -104,6 +107,16 @@ def key_of_file_name(file_name: ColumnOrName) -> Column:
     return F.when(time_of_file_name(file_name).isNotNull(), _object_key(name, stamp, file_name))
 
 
+def object_uri(root: Column, key: ColumnOrName = "object_key") -> Column:
+    """The full address of the object at a key under a storage root, with the key as written."""
+    return F.concat(root, F.lit("/"), key)
+
+
+def bucket_root(bucket: ColumnOrName = "bucket_name") -> Column:
+    """The storage root that an object store's bucket is."""
+    return F.concat(F.lit(f"{OBJECT_STORE_SCHEME}://"), bucket)
+
+
 def _folder_value(key: ColumnOrName, folder: str, value_pattern: str) -> Column:
     return F.regexp_extract(key, f"(?:^|/){folder}=({value_pattern})/", 1)
 

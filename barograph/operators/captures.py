@@ -5,6 +5,7 @@ names alone; the payloads are never shuffled for them.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from barograph.functions.columns import ColumnOrName, evaluate_once
 from barograph.functions.digest import canonical_text, digest_of_canonical
 from barograph.functions.documents import has_good_status
-from barograph.functions.keys import build_file_name, build_object_key, file_name_ending
+from barograph.functions.keys import build_file_name, build_object_key
 from barograph.functions.utc import (
     EPOCH,
     HOUR,
@@ -24,9 +25,9 @@ from barograph.functions.utc import (
     shifted,
 )
 from barograph.operators.grouping import earliest, first_per
-from barograph.operators.joins import in_range_of, salted_join
+from barograph.operators.joins import salted_join
 from barograph.schemas import LOCATION
-from barograph.session import checkpoint
+from barograph.session import stage
 
 # How long after it was accepted a payload still counts as a duplicate, the limit included.
 DUPLICATE_WINDOW = 24 * HOUR
@@ -36,14 +37,13 @@ RUNS_PER_PASS = 1000
 CAPTURE_COLUMNS = ["response_id", "run_at", LOCATION, "captured_at", "file_name", "file_digest"]
 
 
-def good_documents(responses: DataFrame) -> DataFrame:
-    """Keep the good responses, adding `captured_at`, `file_name`, `file_digest` and `payload`.
+def with_document(responses: DataFrame) -> DataFrame:
+    """Add `captured_at` and `file_name`, and for good responses `payload` and `file_digest`.
 
     The payload is the canonical text, so an archived file's plain SHA-256 is its logged digest.
     """
-    answered = responses.where(has_good_status())
-    parsed = answered.withColumn("payload", evaluate_once(canonical_text("body")))
-    return parsed.where(F.isnotnull("payload")).withColumns(
+    payload = canonical_text(F.when(has_good_status(), F.col("body")))
+    return responses.withColumn("payload", evaluate_once(payload)).withColumns(
         {
             "captured_at": floor_to(MINUTE, "requested_at"),
             "file_name": build_file_name(LOCATION, "requested_at"),
@@ -52,6 +52,11 @@ def good_documents(responses: DataFrame) -> DataFrame:
     )
 
 
+def good_documents(responses: DataFrame) -> DataFrame:
+    """`with_document`, without the responses that failed."""
+    return with_document(responses.where(has_good_status())).where(F.isnotnull("payload"))
+
+
 def captures_of(documents: DataFrame, per_run: bool = False) -> DataFrame:
     """Of the good documents of one location and minute, the one with the lowest `response_id`."""
     keys = ["file_name", "run_at"] if per_run else ["file_name"]
@@ -61,7 +66,7 @@ def captures_of(documents: DataFrame, per_run: bool = False) -> DataFrame:
 def objects_of(documents: DataFrame, captures: DataFrame) -> DataFrame:
     """The `object_key` and `payload` of each capture, once however often its response is there."""
     key = ["file_name", "response_id"]
-    chosen = documents.dropDuplicates(key).join(captures, key, "semi")
+    chosen = documents.join(captures.select(*key), key, "semi").dropDuplicates(key)
     return chosen.select(build_object_key(LOCATION, "captured_at").alias("object_key"), "payload")
 
 
@@ -75,13 +80,15 @@ def logged_since(log: DataFrame, now: datetime, window: int = DUPLICATE_WINDOW)
     return log.where(F.col("meta_created_at") >= shifted(instant(now), -window))
 
 
-def _last_logged(log: DataFrame, first_run: datetime, window: int) -> DataFrame:
+def _last_logged(log: DataFrame, first_run: datetime, window: int | None) -> DataFrame:
     """When each digest was last logged, reading only as far back as `first_run` can see."""
-    recent = logged_since(log, first_run, window)
+    recent = log if window is None else logged_since(log, first_run, window)
     return recent.groupBy("file_digest").agg(F.max("meta_created_at").alias("last_logged"))
 
 
-def _is_suppressed(last_logged: ColumnOrName, run_at: ColumnOrName, window: int) -> Column:
+def _is_suppressed(last_logged: ColumnOrName, run_at: ColumnOrName, window: int | None) -> Column:
+    if window is None:
+        return F.isnotnull(last_logged)
     return F.coalesce(elapsed(last_logged, run_at) <= window, F.lit(False))
 
 
@@ -90,14 +97,14 @@ def _first_of_each_run(captures: DataFrame) -> DataFrame:
 
 
 def flag_duplicates(
-    captures: DataFrame, log: DataFrame, window: int = DUPLICATE_WINDOW
+    captures: DataFrame, log: DataFrame, window: int | None = DUPLICATE_WINDOW
 ) -> DataFrame:
     """Add `is_duplicate` and `is_new`, judging every run on its own against the log as stored.
 
     A capture is a duplicate if its digest, from any location, was logged within the window. It is
     new if it is no duplicate and the first of its run with that digest.
     """
-    captures = checkpoint(captures)
+    captures = stage(captures, "captures")
     last_logged = _last_logged(log, earliest_run(captures), window)
     verdicts = (
         _first_of_each_run(captures)
@@ -114,32 +121,42 @@ def flag_duplicates(
     return judged.select(*captures.columns, "is_duplicate", is_new.alias("is_new"))
 
 
+def accept_run(
+    captures: DataFrame, log: DataFrame, run_at: datetime, window: int | None = DUPLICATE_WINDOW
+) -> DataFrame:
+    """The captures of one run that are new: the first with each digest that the log doesn't bar.
+
+    The log bars a file name that it holds, and a digest that it got within the `window` before the
+    run or later. Without a window, it bars every digest that it holds.
+    """
+    recent = log if window is None else logged_since(log, run_at, window)
+    unnamed = captures.join(log.select("file_name"), "file_name", "anti")
+    firsts = _first_of_each_run(unnamed)
+    return firsts.join(recent.select("file_digest"), "file_digest", "anti")
+
+
 def accept_captures(
     captures: DataFrame,
     log: DataFrame,
-    window: int = DUPLICATE_WINDOW,
+    window: int | None = DUPLICATE_WINDOW,
     runs_per_pass: int = RUNS_PER_PASS,
 ) -> DataFrame:
-    """The captures that taking their runs in order, and logging each acceptance, would accept.
+    """The captures that `accept_run` would accept, run by run, if each acceptance were logged.
 
-    A capture is refused if its file name is logged, or its digest was logged within the window
-    before its run. A refusal doesn't extend the window. Many runs are decided in each pass over
-    `captures`, which should therefore be a scan or a checkpoint.
+    A refusal doesn't extend the window. Many runs are decided in each pass over `captures` and
+    `log`, which should therefore be stored.
     """
     run = F.unix_micros("run_at")
-    accepted = captures.limit(0)
-    for number, (first, last) in enumerate(_passes(captures, runs_per_pass)):
-        if number > 0:
-            accepted = checkpoint(accepted)
-        log_so_far = log.select("file_name", "file_digest", "meta_created_at").union(
-            accepted.select("file_name", "file_digest", "run_at")
-        )
-        in_pass = captures.where(run.between(first, last))
-        similar_names = log_so_far.where(in_range_of(in_pass, file_name_ending()))
-        candidates = in_pass.join(similar_names, "file_name", "anti")
-        last_logged = _last_logged(log_so_far, from_micros(first), window)
-        accepted = accepted.unionByName(_walk_digests(candidates, last_logged, window))
-    return accepted
+    log = log.select("file_name", "file_digest", "meta_created_at")
+    decided = [captures.limit(0)]
+    for first, last in _passes(captures, runs_per_pass):
+        if len(decided) > 1:
+            decided[-1] = stage(decided[-1], "accepted")
+            log = log.union(decided[-1].select("file_name", "file_digest", "run_at"))
+        candidates = captures.where(run.between(first, last)).join(log, "file_name", "anti")
+        last_logged = _last_logged(log, from_micros(first), window)
+        decided.append(_walk_digests(candidates, last_logged, window))
+    return reduce(DataFrame.unionByName, decided)
 
 
 def _passes(captures: DataFrame, runs_per_pass: int) -> list[tuple[int, int]]:
@@ -159,7 +176,7 @@ def _passes(captures: DataFrame, runs_per_pass: int) -> list[tuple[int, int]]:
     return [(members[0], members[-1]) for members in passes]
 
 
-def _walk_digests(captures: DataFrame, last_logged: DataFrame, window: int) -> DataFrame:
+def _walk_digests(captures: DataFrame, last_logged: DataFrame, window: int | None) -> DataFrame:
     """Go through each digest's runs in order.
 
     The list that is walked holds one capture per run of the pass, however many locations share

@@ -1,6 +1,6 @@
 """From raw objects to hourly rows. Everything here is narrow: no shuffle and no Python."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +58,20 @@ def _curated_rows(documents: DataFrame, variables: Sequence[str]) -> DataFrame:
     return hours.withColumns(calendar_columns(VALID)).withColumnsRenamed(MEASURES)
 
 
-def temperature_rows(documents: DataFrame) -> DataFrame:
-    """Curated rows of readable documents. One that lacks times or temperatures gives none."""
-    return _curated_rows(with_temperatures(documents), ["temperature_2m"]).select(*CURATED)
+def temperature_rows(documents: DataFrame, columns: Collection[str] = tuple(CURATED)) -> DataFrame:
+    """Curated rows of readable documents. One that lacks times or temperatures gives none.
+
+    `columns` may name further measures. They are filled in, but add no rows.
+    """
+    hours = F.greatest(F.size("time"), F.size("temperature_2m"))
+    temperature, *others = variables_in(columns)
+    cut = with_temperatures(documents).withColumns({v: F.slice(v, 1, hours) for v in others})
+    return _curated_rows(cut, [temperature, *others]).select(*columns)
+
+
+def variables_in(columns: Collection[str]) -> list[str]:
+    """The variables whose measures are among some curated columns."""
+    return [variable for variable, measure in MEASURES.items() if measure in columns]
 
 
 def all_variable_rows(documents: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Picking the first of a group or of a table."""
+"""Picking the first of a group or of a table, and naming a table by its content."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -18,5 +18,11 @@ def first_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 
 def earliest(rows: DataFrame, time: str) -> datetime | None:
     """The least value of a timestamp column, in UTC whatever the machine's zone."""
-    micros = rows.agg(F.unix_micros(F.min(time))).first()[0]
-    return None if micros is None else from_micros(micros)
+    least = rows.select(F.unix_micros(time).alias("micros")).dropna().orderBy("micros").first()
+    return least and from_micros(least.micros)
+
+
+def fingerprint(rows: DataFrame, *columns: str) -> str:
+    """A short name for the content of some columns, whatever the order of the rows."""
+    size, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return f"{size}-{checksum}"

@@ -1,12 +1,12 @@
-"""Joins for keys that may be hot or null, and for a small batch against a large table."""
+"""Joins for keys that may be hot or null."""
 
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barograph.functions.columns import all_of, any_of
+from barograph.functions.columns import all_of
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
@@ -65,12 +65,3 @@ def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose `keys`, nulls included, no stored row has."""
     return null_safe_join(rows, stored.select(*keys).distinct(), keys, "anti")
-
-
-def in_range_of(rows: DataFrame, *values: Column) -> Column:
-    """Whether any of `values`, numbers or text, lies within the range that it has in `rows`.
-
-    Filtering a large table by this before joining it with a small batch spares it the shuffle.
-    """
-    ranges = rows.select(*[F.array(F.min(value), F.max(value)) for value in values]).first()
-    return any_of(value.between(low, high) for value, (low, high) in zip(values, ranges))

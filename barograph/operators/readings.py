@@ -16,9 +16,9 @@ CAPTURE_KEY = [LOCATION, CAPTURE]
 READING_KEY = [LOCATION, CAPTURE, VALID]
 
 
-def usable_rows(curated: DataFrame) -> DataFrame:
+def usable_rows(curated: DataFrame, *passed_on: str) -> DataFrame:
     """Rows with a location, both times and a finite temperature. Repeats are still there."""
-    return curated.select(*READING_KEY, CELSIUS).where(
+    return curated.select(*READING_KEY, CELSIUS, *passed_on).where(
         F.isnotnull(LOCATION) & F.isnotnull(CAPTURE) & F.isnotnull(VALID) & is_finite(CELSIUS)
     )
 
@@ -37,10 +37,14 @@ def precedence() -> Column:
     return F.struct(CAPTURE, CELSIUS)
 
 
-def latest_readings(curated: DataFrame) -> DataFrame:
-    """The newest reading of each location and valid time, reduced before its only shuffle."""
-    newest = usable_rows(curated).groupBy(*HOUR_KEY).agg(F.max(precedence()).alias("newest"))
-    return newest.select(*HOUR_KEY, "newest.*")
+def latest_readings(curated: DataFrame, *within: str) -> DataFrame:
+    """The newest reading of each location and valid time, reduced before its only shuffle.
+
+    Rows that differ in a column of `within` don't compete.
+    """
+    key = [*HOUR_KEY, *within]
+    newest = usable_rows(curated, *within).groupBy(*key).agg(F.max(precedence()).alias("newest"))
+    return newest.select(*key, "newest.*")
 
 
 def lead_day() -> Column:
@@ -48,13 +52,11 @@ def lead_day() -> Column:
     return whole(DAY, CAPTURE, VALID).cast("int")
 
 
-def outcomes(curated: DataFrame) -> DataFrame:
-    """What stands in for an observation: a latest reading made less than a day ahead."""
-    return latest_readings(curated).where(lead_day() <= 0).drop(CAPTURE)
+def with_outcomes(curated: DataFrame) -> DataFrame:
+    """The readings of each hour that has an outcome, next to that outcome.
 
-
-def verified_forecasts(curated: DataFrame) -> DataFrame:
-    """Each reading made a day or more ahead whose hour has an outcome, next to that outcome."""
+    An outcome stands in for an observation: it is a latest reading made less than a day ahead.
+    """
     newest_first = Window.partitionBy(*HOUR_KEY).orderBy(F.desc(CAPTURE))
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     paired = readings(curated).select(
@@ -64,5 +66,9 @@ def verified_forecasts(curated: DataFrame) -> DataFrame:
         F.first(CELSIUS).over(so_far).alias("outcome_celsius"),
         F.first(CAPTURE).over(so_far).alias("outcome_capture"),
     )
-    has_outcome = whole(DAY, "outcome_capture", VALID) <= 0
-    return paired.where(has_outcome & (F.col("lead_day") >= 1)).drop("outcome_capture")
+    return paired.where(whole(DAY, "outcome_capture", VALID) <= 0)
+
+
+def verified_forecasts(curated: DataFrame) -> DataFrame:
+    """Those of `with_outcomes` that were made a day or more ahead."""
+    return with_outcomes(curated).where(F.col("lead_day") >= 1).drop("outcome_capture")

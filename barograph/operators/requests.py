@@ -1,15 +1,20 @@
 """Plan the provider's requests from the location config, and fetch them with one retry."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barograph.functions.documents import is_good_response
+from barograph.functions.columns import first_label
+from barograph.functions.documents import has_good_status, is_good_response, stated_reason
+from barograph.operators.bloom import sparse_join
 from barograph.operators.grouping import first_per
 from barograph.schemas import COORDINATES, LOCATION, VARIABLES
-from barograph.session import stage
+from barograph.session import new_folder, stage
+from barograph.sources.journal import Journal
 
 # The zone and horizon that every request asks for.
 REQUEST_TIMEZONE = "GMT"
@@ -18,6 +23,8 @@ FORECAST_DAYS = 16
 ATTEMPTS = 2
 REQUEST_KEY = ["run_at", LOCATION]
 
+_CALL_RESULT = ("response_id", "http_status", "error_text")
+
 
 class Provider(Protocol):
     """Anything that answers forecast requests."""
@@ -49,57 +56,98 @@ def plan_requests(config: DataFrame, forecast_days: int = FORECAST_DAYS) -> Data
 
 @dataclass(frozen=True)
 class Fetched:
-    """The requests of a fetch, and every response that they got, marked `is_good`."""
+    """Every response of a fetch, and per request a summary of them that holds no body.
+
+    A summary has the request's `answer`, its first good response, and in `last` the last response
+    of each attempt. Any of them may be null.
+    """
 
-    requests: DataFrame
     responses: DataFrame
+    summaries: DataFrame
 
     def outcomes(self) -> DataFrame:
         """One row per request, describing its first good response or else its last one."""
-        is_ok = F.coalesce("is_good", F.lit(False))
-        return (
-            self.requests.select(*REQUEST_KEY)
-            .join(self._decisive(), REQUEST_KEY, "left")
-            .select(
-                *REQUEST_KEY,
-                F.when(is_ok, "ok").otherwise("failed").alias("outcome"),
-                F.when(is_ok, F.col("attempt")).otherwise(ATTEMPTS).alias("attempts"),
-                "response_id",
-                "http_status",
-                "body_bytes",
-                "error_text",
-            )
+        answer = F.col("answer")
+        decisive = F.coalesce(answer, *[F.col("last")[n] for n in reversed(range(ATTEMPTS))])
+        return self.summaries.select(
+            *REQUEST_KEY,
+            F.when(answer.isNotNull(), "ok").otherwise("failed").alias("outcome"),
+            F.coalesce(answer.attempt, F.lit(ATTEMPTS)).alias("attempts"),
+            *[decisive[name].alias(name) for name in (*_CALL_RESULT, "body_bytes")],
         )
 
     def answers(self) -> DataFrame:
-        """The first good response of each request, with its body."""
-        key = [*REQUEST_KEY, "response_id"]
-        chosen = self._decisive().where("is_good").select(*key)
-        good = self.responses.where("is_good").drop("is_good")
-        return good.dropDuplicates(key).join(chosen, key, "semi")
-
-    def _decisive(self) -> DataFrame:
-        summary = F.struct(
-            "attempt", "response_id", "is_good", "http_status", "body_bytes", "error_text"
+        """The first good response of each request, with its body.
+
+        Nearly every good response is one, so only the few others are named and joined.
+        """
+        good = self.responses.where("is_good")
+        surplus = good.select("row_id").join(self.summaries.select("answer.row_id"), "row_id", "anti")
+        answers = sparse_join(good, F.col("row_id"), stage(surplus, "surplus"), "anti")
+        return answers.drop("row_id", "is_good", "provider_reason")
+
+    def failures(self) -> DataFrame:
+        """Why each attempt failed, for the requests that got no good response."""
+        failed = self.summaries.where(F.isnull("answer"))
+        attempts = failed.select(*REQUEST_KEY, F.posexplode("last").alias("place", "response"))
+        response = F.col("response")
+        causes = {
+            "no_record": response.isNull(),
+            "no_answer": response.http_status.isNull(),
+            "http_error": ~has_good_status(response.http_status),
+        }
+        return attempts.select(
+            *REQUEST_KEY,
+            (F.col("place") + 1).alias("attempt"),
+            *[response[name].alias(name) for name in _CALL_RESULT],
+            first_label(causes, "not_json").alias("cause"),
+            response.provider_reason.alias("provider_reason"),
         )
-        first_good = F.min(F.when(F.col("is_good"), summary))
-        decisive = F.coalesce(first_good, F.max(summary)).alias("decisive")
-        return self.responses.groupBy(*REQUEST_KEY).agg(decisive).select(*REQUEST_KEY, "decisive.*")
 
 
-def fetch(requests: DataFrame, provider: Provider) -> Fetched:
+def fetch(
+    requests: DataFrame,
+    provider: Provider,
+    journal: Journal | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> Fetched:
     """Send every request, then once more those without a good response.
 
-    `requests` are planned requests with a `run_at`. Each attempt is stored as soon as it is made,
-    so that no later step, and no lost executor, calls the provider again for it.
+    `requests` are stored planned requests with a `run_at`. Each attempt is pinned in the journal as
+    soon as it is made, so that no later step, lost executor or rerun calls the provider again for
+    it. `prepare` may first add columns, and may replace `body` by `payload`.
     """
-    pending, responses = requests, None
-    for attempt in range(1, ATTEMPTS + 1):
-        judged = provider.call(pending, attempt).withColumns(
-            {"is_good": is_good_response(), "body_bytes": F.octet_length("body").cast("bigint")}
+    spark = requests.sparkSession
+    journal = journal or Journal(spark, new_folder(spark, "fetch"))
+
+    def call(pending: DataFrame, attempt: int) -> DataFrame:
+        judged = provider.call(pending, attempt).withColumn("is_good", is_good_response())
+        described = judged.withColumns(
+            {
+                "body_bytes": F.octet_length("body").cast("bigint"),
+                "provider_reason": F.when(~F.col("is_good"), stated_reason("body")),
+                "row_id": F.monotonically_increasing_id() * ATTEMPTS + attempt,
+            }
         )
-        made = stage(judged, "responses")
-        responses = made if responses is None else responses.unionByName(made)
-        answered = made.where("is_good").select(*REQUEST_KEY).distinct()
+        return prepare(described) if prepare else described
+
+    pending, attempts = requests, []
+    for attempt in range(1, ATTEMPTS + 1):
+        attempts.append(journal.pin(f"attempt-{attempt}", partial(call, pending, attempt)))
+        answered = attempts[-1].where("is_good").select(*REQUEST_KEY)
         pending = pending.join(answered, REQUEST_KEY, "anti")
-    return Fetched(requests, responses)
+    responses = reduce(DataFrame.unionByName, attempts)
+    return Fetched(responses, journal.pin("summaries", partial(_summarise, requests, responses)))
+
+
+def _summarise(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    order = ["attempt", "response_id"]
+    details = responses.drop(*REQUEST_KEY, *order, "body", "payload").columns
+    calls = responses.select(*REQUEST_KEY, F.struct(*order, *details).alias("call"))
+    call = F.col("call")
+    last = [F.max(F.when(call.attempt == number, call)) for number in range(1, ATTEMPTS + 1)]
+    return (
+        calls.unionByName(requests.select(*REQUEST_KEY), allowMissingColumns=True)
+        .groupBy(*REQUEST_KEY)
+        .agg(F.min(F.when(call.is_good, call)).alias("answer"), F.array(*last).alias("last"))
+    )

@@ -3,48 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.functions.columns import first_label
 from barograph.functions.utc import utc_date
 from barograph.operators.flatten import readable_documents, temperature_rows
 from barograph.operators.readings import HOUR_KEY, latest_readings, precedence
 from barograph.schemas import CAPTURE, CELSIUS, LOCATION, VALID
-from barograph.session import checkpoint
+from barograph.session import Scratch, stage
 from barograph.sources.dataset import read_table
 from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.store import ForecastStore
 
-SERVING = {
-    LOCATION: "string",
-    VALID: "timestamp",
-    CAPTURE: "timestamp",
-    CELSIUS: "double",
-    "valid_date": "date",
-}
+READING = {LOCATION: "string", VALID: "timestamp", CAPTURE: "timestamp", CELSIUS: "double"}
+# Stored tables depend on this number, so it can't change without their being rebuilt.
+LOCATION_BUCKETS = 16
 
 
 def serving_table(store: ForecastStore, name: str = "latest") -> PartitionedTable:
-    """A store's serving table. It is partitioned by day, so past days are never rewritten."""
-    return store.daily_table(name, SERVING, ["valid_date"])
+    """A store's serving table, partitioned by day and by a hash bucket of the location."""
+    columns = {**READING, "valid_date": "date", "location_bucket": "int"}
+    return store.daily_table(name, columns, "valid_date", ["location_bucket"])
+
+
+def with_serving_partition(rows: DataFrame) -> DataFrame:
+    """Add the partition columns of a serving table."""
+    bucket = F.pmod(F.xxhash64(LOCATION), F.lit(LOCATION_BUCKETS)).cast("int")
+    return rows.withColumns({"valid_date": utc_date(VALID), "location_bucket": bucket})
 
 
 def upsert_latest(table: PartitionedTable, curated: DataFrame) -> DataFrame:
     """Merge curated rows in; return the location, valid time and `action` of what changed.
 
     The newest capture wins, then the highest temperature. So the order of merges doesn't matter,
-    and repeating one changes nothing.
+    and repeating one changes nothing. Only the partitions with a change are rewritten.
     """
-    incoming = checkpoint(latest_readings(curated).withColumn("valid_date", utc_date(VALID)))
-    key = [*HOUR_KEY, "valid_date"]
-    old = table.read_days_of(incoming).select(*key, precedence().alias("old"))
-    new = incoming.select(*key, precedence().alias("new"))
-    actions = {"inserted": F.isnull("old"), "updated": F.col("new") > F.col("old")}
-    merged = checkpoint(
-        old.join(new, key, "full")
-        .withColumns({"best": F.greatest("old", "new"), "action": first_label(actions, "kept")})
-        .select(*key, "best.*", "action")
-    )
-    changes = merged.where("action <> 'kept'")
-    table.replace_partitions(changes, merged.where(table.on_days_of(changes)))
+    with Scratch(table.spark, "upsert") as scratch:
+        incoming = scratch.stage(with_serving_partition(latest_readings(curated)))
+        old = table.read_near(incoming).select(*HOUR_KEY, precedence().alias("old"))
+        compared = incoming.join(old, HOUR_KEY, "left")
+        action = F.when(F.isnull("old"), "inserted").when(precedence() > F.col("old"), "updated")
+        changes = compared.withColumn("action", action).drop("old").dropna(subset="action")
+        changes = stage(changes, "changes")
+
+        touched = scratch.stage(table.partitions_of(changes))
+        unchanged = table.read_partitions(touched).join(changes, HOUR_KEY, "anti")
+        table.replace_partitions(touched, unchanged.unionByName(changes, allowMissingColumns=True))
     return changes.select(*HOUR_KEY, "action")
 
 
@@ -52,8 +53,7 @@ def latest_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A serving table made from a data set's curated rows, after its raw objects are merged in."""
     table = serving_table(ForecastStore.scratch(spark))
     current = latest_readings(read_table(spark, data_dir, "curated_forecasts"))
-    table.append(current.withColumn("valid_date", utc_date(VALID)))
+    table.append(stage(with_serving_partition(current), "current"))
     objects = read_table(spark, data_dir, "raw_objects")
     changes = upsert_latest(table, temperature_rows(readable_documents(objects)))
-    served = table.read().drop("valid_date")
-    return served.join(changes, HOUR_KEY, "left").fillna({"action": "kept"})
+    return table.read().select(*READING).join(changes, HOUR_KEY, "left").fillna({"action": "kept"})

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from barograph.functions.numbers import rounded
 from barograph.functions.utc import DAY, shifted
-from barograph.operators.readings import outcomes, verified_forecasts
-from barograph.schemas import CELSIUS, LOCATION, VALID
+from barograph.operators.readings import verified_forecasts, with_outcomes
+from barograph.schemas import CAPTURE, LOCATION, VALID
 from barograph.sources.dataset import read_table
 
 
@@ -38,7 +38,10 @@ def skill_against_persistence(curated: DataFrame) -> DataFrame:
 
     The baseline of a reading is the last outcome at the same time of day before it was captured.
     """
-    baselines = outcomes(curated).withColumnsRenamed({VALID: "baseline_time", CELSIUS: "baseline"})
+    # Both sides of the join come from the same shuffle, which Spark reuses, so there is one scan.
+    outcomes = with_outcomes(curated).where(F.col(CAPTURE) == F.col("outcome_capture"))
+    baselines = outcomes.select(LOCATION, VALID, "outcome_celsius")
+    baselines = baselines.toDF(LOCATION, "baseline_time", "baseline")
     baseline_time = shifted(VALID, -(F.col("lead_day") + 1) * DAY)
     outcome = F.col("outcome_celsius")
     forecast_mae = F.avg(F.abs(F.col("forecast_celsius") - outcome))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barograph.functions.columns import first_label
 from barograph.functions.digest import digest_of
 from barograph.functions.keys import build_object_key, file_name_of_key
+from barograph.operators.bloom import BloomFilter
 from barograph.operators.captures import (
     CAPTURE_COLUMNS,
     captures_of,
@@ -15,7 +16,7 @@ from barograph.operators.captures import (
 )
 from barograph.operators.grouping import first_per
 from barograph.schemas import LOCATION
-from barograph.session import checkpoint, new_folder, stage
+from barograph.session import Scratch, new_folder, stage
 from barograph.sources.dataset import read_table
 from barograph.sources.raw_zone import RawZone
 
@@ -40,11 +41,14 @@ def duplicate_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_distinct_payloads(zone: RawZone, responses: DataFrame) -> DataFrame:
     """Archive the earliest capture of each payload, whatever the log says; return the keys."""
-    documents = stage(good_documents(responses).select(*CAPTURE_COLUMNS, "payload"), "documents")
-    earliest = checkpoint(
-        first_per(captures_of(documents), ["file_digest"], ["captured_at", "file_name"])
-    )
-    zone.write(objects_of(documents, earliest))
+    with Scratch(zone.spark, "documents") as scratch:
+        documents = scratch.stage(good_documents(responses).select(*CAPTURE_COLUMNS, "payload"))
+        earliest = first_per(captures_of(documents), ["file_digest"], ["captured_at", "file_name"])
+        earliest = stage(earliest, "captures")
+        # Most payloads are repeats, and this keeps them out of the shuffle.
+        response = F.xxhash64("response_id")
+        likely = documents.where(BloomFilter.of(earliest, response).may_contain(response))
+        zone.write(objects_of(likely, earliest))
     return earliest.select(build_object_key(LOCATION, "captured_at").alias("object_key"))
 
 

@@ -1,22 +1,38 @@
 """Requests to the provider, and what came of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barograph.functions.utc import utc_date
 from barograph.operators.requests import (
     REQUEST_KEY,
+    Fetched,
     Provider,
     configured_locations,
     fetch,
     plan_requests,
 )
 from barograph.schemas import LOCATION
-from barograph.session import checkpoint
+from barograph.session import stage
 from barograph.sources.dataset import read_table
+from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.providers import RecordedProvider
 from barograph.sources.store import ForecastStore
 
-_LOCATIONS_PER_SHARD = 10_000
+FAILURES = {
+    "run_at": "timestamp",
+    LOCATION: "string",
+    "attempt": "int",
+    "response_id": "bigint",
+    "http_status": "int",
+    "error_text": "string",
+    "cause": "string",
+    "provider_reason": "string",
+    "run_date": "date",
+}
+
+# A block of requests has about this many locations and this many runs.
+_BLOCK_SIDE = 200
 
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +40,38 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_requests(read_table(spark, data_dir, "ingestion_config"))
 
 
-def requests_of_runs(planned: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each planned request, once for every `run_at`.
+def requests_of_runs(config: DataFrame, runs: DataFrame, side: int = _BLOCK_SIDE) -> DataFrame:
+    """Each location's request, once for every `run_at`, stored.
 
-    The locations are sharded and each shard gets the run times, so that neither side has to fit
-    in memory.
+    Locations and runs are both sharded, and each pair of shards is one join key. So a key's share
+    of the requests is bounded however many there are of either.
     """
-    shards = planned.count() // _LOCATIONS_PER_SHARD + 1
-    sharded = planned.withColumn("shard", F.pmod(F.hash(LOCATION), F.lit(shards)))
-    times = runs.select("run_at").distinct()
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    return sharded.join(times.withColumn("shard", every_shard), "shard").drop("shard")
+    planned = stage(plan_requests(configured_locations(config)), "planned")
+    times = stage(runs.select("run_at").distinct(), "runs")
+    shards = {LOCATION: planned.count() // side + 1, "run_at": times.count() // side + 1}
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        def shard(name: str) -> Column:
+            if name in rows.columns:
+                return F.pmod(F.hash(name), F.lit(shards[name]))
+            return F.explode(F.sequence(F.lit(0), F.lit(shards[name] - 1)))
+
+        return rows.withColumns({"row": shard(LOCATION), "column": shard("run_at")})
+
+    requests = in_blocks(planned).join(in_blocks(times), ["row", "column"])
+    return stage(requests.drop("row", "column"), "requests")
+
+
+def failures_table(store: ForecastStore) -> PartitionedTable:
+    """Why each call failed, for the locations that got no good response in a run."""
+    return store.daily_table("ingestion_failures", FAILURES, "run_date")
+
+
+def record_failures(store: ForecastStore, fetched: Fetched) -> None:
+    """Add a fetch's failures to the store's table. A run that is recorded again adds nothing."""
+    failures = fetched.failures().withColumn("run_date", utc_date("run_at"))
+    if not failures.isEmpty():
+        failures_table(store).append_missing(failures, [*REQUEST_KEY, "attempt"])
 
 
 def fetch_runs(store: ForecastStore, provider: Provider, runs: DataFrame) -> DataFrame:
@@ -43,8 +80,7 @@ def fetch_runs(store: ForecastStore, provider: Provider, runs: DataFrame) -> Dat
     Good bodies go to the store's table `fetched`, and failed requests to `fetch_failures`. The
     result has one row per request, read back from the two.
     """
-    planned = checkpoint(plan_requests(configured_locations(store.config.read())))
-    result = fetch(checkpoint(requests_of_runs(planned, runs)), provider)
+    result = fetch(requests_of_runs(store.config.read(), runs), provider)
     bodies = store.table("fetched").replace(result.answers())
     failures = store.table("fetch_failures").replace(result.outcomes().where("outcome = 'failed'"))
     columns = [*REQUEST_KEY, "outcome", "attempts", "response_id", "http_status", "body_bytes"]
@@ -58,3 +94,12 @@ def forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ForecastStore.scratch(spark)
     store.config.append(read_table(spark, data_dir, "ingestion_config"))
     return fetch_runs(store, RecordedProvider(responses), responses)
+
+
+def ingest_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure table after all of a data set's runs have been fetched."""
+    responses = read_table(spark, data_dir, "fetch_responses")
+    requests = requests_of_runs(read_table(spark, data_dir, "ingestion_config"), responses)
+    store = ForecastStore.scratch(spark)
+    record_failures(store, fetch(requests, RecordedProvider(responses)))
+    return failures_table(store).read().drop("run_date")

@@ -29,7 +29,8 @@ def own_faults() -> Column:
     return broken_rules(rules)
 
 
-def _typed(submissions: DataFrame) -> DataFrame:
+def with_typed_coordinates(submissions: DataFrame) -> DataFrame:
+    """The submissions with their coordinates as they would be stored."""
     return submissions.withColumns({name: parse_coordinate(name) for name in COORDINATES})
 
 
@@ -74,7 +75,8 @@ def insert_batches(config: Table, submissions: DataFrame, refusals: ParquetTable
     )
     refused = reasons.select("batch_id")
     accepted = salted_join(submissions, refused, ["batch_id"], "anti", spread_by=["submission_id"])
-    rows = with_identity(_typed(accepted), stored, ["submission_id"], "submitted_at")
+    accepted = with_typed_coordinates(accepted)
+    rows = with_identity(accepted, stored, ["submission_id"], "submitted_at")
     if not rows.isEmpty():
         config.append(rows.select(*CONFIG))
     return reasons
@@ -104,7 +106,7 @@ def merge_submissions(
     submitted_at = F.col("submitted_at")
     actions = {"inserted": F.isnull("id"), "updated": submitted_at > F.col("meta_updated_at")}
     changes = checkpoint(
-        _typed(judged.where(F.size("faults") == 0))
+        with_typed_coordinates(judged.where(F.size("faults") == 0))
         .groupBy(LOCATION)
         .agg(F.max(F.struct("submitted_at", "submission_id", *SETTINGS)).alias("last"))
         .select(LOCATION, "last.*")

@@ -1 +1,2 @@
-SELECT object_key, raw_object_key FROM ({{parsed_objects}})
+SELECT object_key, 's3a://forecasts/' || object_key AS raw_object_uri, raw_object_key
+FROM ({{parsed_objects}})

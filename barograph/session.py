@@ -33,14 +33,14 @@ def build_session(
     )
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    return _apply_defaults(builder.getOrCreate())
 
 
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
+def _apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the tuning that suits this data, keeping whatever the session already sets."""
     cores = spark.sparkContext.defaultParallelism
     defaults = {
@@ -106,10 +106,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later steps can skip the wide columns."""
-    return _through_parquet(rows, new_folder(rows.sparkSession, label))
+    return through_parquet(rows, new_folder(rows.sparkSession, label))
 
 
-def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+def through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to a folder that doesn't exist yet, and read them back."""
     spark = rows.sparkSession
     # Nothing reads the shuffle files of this write again, so they needn't wait for a collection.
     with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
@@ -131,19 +132,30 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 class Scratch:
-    """Intermediate tables in a new folder of their own, which goes when the `with` block ends."""
+    """A new folder for intermediate tables, by default in the shared folder.
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    It is the only thing that Barograph ever deletes: on `release`, or when its `with` block ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, label)
+        self._folder = f"{parent or shared_folder(spark)}/{label}-{uuid4().hex}"
+
+    def new_path(self) -> str:
+        """A path inside the folder that nothing has used yet."""
+        return f"{self._folder}/{uuid4().hex}"
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once, as Parquet. The result is readable only inside the block."""
-        return _through_parquet(rows, f"{self._folder}/{uuid4().hex}")
+        """Compute `rows` once, as Parquet. The result is readable until the folder is released."""
+        return through_parquet(rows, self.new_path())
+
+    def release(self) -> None:
+        """Remove the folder."""
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.release()

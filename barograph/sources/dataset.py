@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph import schemas
-from barograph.session import apply_defaults
 
 TABLES = {
     "ingestion_config": schemas.CONFIG,
@@ -18,5 +17,4 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data set, under its declared schema."""
-    reader = apply_defaults(spark).read.schema(schemas.ddl(TABLES[name]))
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")

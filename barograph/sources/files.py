@@ -28,6 +28,7 @@ class Folder:
 
     def __init__(self, location: str):
         self._filesystem, self._path = open_filesystem(location)
+        self.is_object_store = self._filesystem.type_name in _OBJECT_STORES
 
     def has_file(self, name: str) -> bool:
         """Whether a file of that name exists."""
@@ -46,7 +47,7 @@ class Folder:
     def write(self, name: str, content: bytes) -> None:
         """Create or replace a file in one step, so that no reader sees a part of it."""
         target = f"{self._path}/{name}"
-        if self._filesystem.type_name in _OBJECT_STORES:
+        if self.is_object_store:
             self._put(target, content)
             return
         parent = posixpath.dirname(target)
@@ -55,6 +56,14 @@ class Folder:
         self._put(draft, content)
         self._filesystem.move(draft, target)
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file to the same name in another folder. One that has gone already is no error."""
+        if not self.has_file(name):
+            return
+        if not self.is_object_store:
+            self._filesystem.create_dir(posixpath.dirname(f"{target._path}/{name}"))
+        self._filesystem.move(f"{self._path}/{name}", f"{target._path}/{name}")
+
     def entries(self, name: str = "", recursive: bool = False) -> dict[str, fs.FileInfo]:
         """What a sub-folder holds, by path relative to this folder, without unfinished files."""
         selector = fs.FileSelector(

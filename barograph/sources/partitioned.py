@@ -1,57 +1,46 @@
 """External partitioned Parquet tables that SQL users query by name."""
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
-from itertools import islice
+from datetime import datetime, timezone
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.functions.columns import all_of
-from barograph.functions.utc import instant
-from barograph.operators.joins import absent_from
-from barograph.schemas import Columns, ddl
-from barograph.session import qualify, stage, writer_options
+from barograph.functions.columns import all_of, quoted
+from barograph.functions.keys import unescape_name
+from barograph.operators.joins import absent_from, salted_join
+from barograph.schemas import Columns
+from barograph.session import Scratch, qualify, through_parquet, writer_options
+from barograph.sources.file_jobs import move_files
 from barograph.sources.files import Folder, open_filesystem
-from barograph.sources.revisions import Revisions
-from barograph.sources.tables import no_rows
+from barograph.sources.layout import Layout, sql_literal
 
-# How Hive-style folder names spell a null, and the characters that they percent-escape.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+# Partition columns other than the date are filtered by a hash with this many values, which bounds
+# the filter however many locations a batch has.
+_FILTER_BUCKETS = 1 << 16
 
-_PARTITIONS_PER_STATEMENT = 500
+_ADDED_COLUMNS_FILE = "_added_columns"
+# Holds one of these two words or, while files are being exchanged, the name of the rewrite.
 _STATE_FILE = "_state"
-_WRITING, _SETTLED = b"writing", b"settled"
+_APPENDING, _SETTLED = "appending", "settled"
 
 
-def _literal(value: object) -> str:
-    """A value as a SQL literal, safe from quoting mistakes and from variable substitution."""
-    if value is None:
-        return "NULL"
-    return "'" + re.sub(r"[\\'${}]", lambda match: f"\\u{ord(match[0]):04x}", str(value)) + "'"
-
-
-def _folder_name(column: str) -> Column:
-    """A partition value's folder, spelled as Spark's writer spells it."""
-
-    def escaped(letter: Column) -> Column:
-        code = F.format_string("%%%02X", F.ascii(letter))
-        return F.when(letter.rlike(_ESCAPED_IN_FOLDERS), code).otherwise(letter)
-
-    text = F.col(column).cast("string")
-    value = F.when(text != "", F.array_join(F.transform(F.split(text, ""), escaped), ""))
-    return F.concat(F.lit(f"{column}="), value.otherwise(_NULL_FOLDER))
+def row_place() -> Column:
+    """Tells stored rows apart even if they are identical, so it can spread any hot key."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
 class PartitionedTable:
     """A catalog table over `key=value` folders, written by one job at a time.
 
-    Appends go to each partition's folder. A partition is replaced by writing it to a new revision
-    and pointing the catalog there, so its cost follows the touched partitions and no stored file
-    is ever deleted. `day_columns` are the partition columns that name a date.
+    The folders always hold what the table holds, so it can be read by name or by path. A write
+    lists, opens and registers only the partitions that it touches. No file is ever deleted: those
+    that a rewrite replaces are kept under `history_path`. `day_columns` are the partition columns
+    that name a date.
     """
 
     def __init__(
@@ -68,11 +57,12 @@ class PartitionedTable:
         self.spark = spark
         self.name = name
         self.path = qualify(spark, path)
-        self.columns = columns
+        self.history_path = f"{self.path}_history"
         self.partition_by = list(partition_by)
         self.day_columns = list(day_columns or partition_by)
         self._folder = Folder(self.path)
-        self._revisions = Revisions(self.path)
+        self.columns = columns | json.loads(self._folder.read(_ADDED_COLUMNS_FILE) or "{}")
+        self._layout = Layout(spark, self.path, {name: columns[name] for name in partition_by})
         self._is_declared = False
 
     def declare(self) -> bool:
@@ -80,53 +70,72 @@ class PartitionedTable:
         is_new = not self.spark.catalog.tableExists(self.name)
         if is_new:
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.columns)}) USING parquet "
-                f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_literal(self.path)}"
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(self.columns)}) USING parquet "
+                f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {sql_literal(self.path)}"
             )
         else:
-            self._check_declaration()
+            self._update_declaration()
         self._is_declared = True
         return is_new
 
+    def add_columns(self, columns: Columns) -> None:
+        """Give the table further columns, null in the stored rows. Later writers keep them."""
+        self._finish_stopped_write()
+        if not columns.keys() <= self.columns.keys():
+            self.columns = self.columns | columns
+            self._folder.write(_ADDED_COLUMNS_FILE, json.dumps(self.columns).encode())
+            self._update_declaration()
+
     def recover_partitions(self) -> None:
         """Register every partition on storage. This lists the whole table, which writes don't."""
-        if not self._folder.entries():
-            return
-        self.spark.catalog.recoverPartitions(self.name)
-        replaced = self._replaced_partitions()
-        if replaced is not None:
-            newest = F.max("revision").alias("revision")
-            self._point_at(replaced.groupBy(*self.partition_by).agg(newest))
+        if self._folder.entries().keys() - {_STATE_FILE}:
+            self._layout.register(self.name, self._layout.find_folders())
+            self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         """The table. Results computed from it see any write that comes before their action."""
         if not self._is_declared and self.declare():
             self.recover_partitions()
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*self.columns)
+        return self.spark.table(self.name).select(*map(quoted, self.columns))
 
     def read_for_update(self) -> DataFrame:
-        """`read` for a job that is about to write, which must see what a stopped one left."""
+        """`read` for a job that is about to write, which must first finish what a stop left."""
         self._finish_stopped_write()
         return self.read()
 
-    def read_days_of(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """`read_for_update`, pruned to the stored rows that meet `on_days_of`."""
-        return self.read_for_update().where(self.on_days_of(rows, within))
+    def read_near(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """`read_for_update`, pruned to the stored rows that are `near` the given ones."""
+        return self.read_for_update().where(self.near(rows, within))
 
-    def on_days_of(self, rows: DataFrame, within: Sequence[str] = ()) -> Column:
-        """A filter, made of literals, that keeps at least everything on the days of `rows`.
+    def read_partitions(self, partitions: DataFrame) -> DataFrame:
+        """Exactly the rows of the listed partitions, each with its `place`, a `row_place`.
 
-        The timestamp columns in `within` are also held to the range that they have in `rows`.
+        `partitions` is a stored list without repeats. Its further columns are added to the rows.
         """
-        summaries = {name: F.collect_set(name) for name in self.day_columns} | {
-            name: F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))) for name in within
-        }
-        extent = rows.select(
-            *[
-                F.struct(summary.alias("values"), F.bool_or(F.isnull(name)).alias("has_null"))
-                for name, summary in summaries.items()
-            ]
+        partition = F.struct(*self.partition_by).alias("_partition")
+        stored = self.read_near(partitions).select("*", row_place().alias("place"), partition)
+        listed = partitions.select("*", partition).drop(*self.partition_by)
+        return salted_join(stored, listed, ["_partition"], spread_by=["place"]).drop("_partition")
+
+    def near(self, rows: DataFrame, within: Sequence[str] = ()) -> Column:
+        """A filter, made of literals, that keeps the partitions of `rows` and hardly any other.
+
+        Spark applies it before it lists any folder. It is exact for a single partition column.
+        Partition columns that `rows` lacks aren't filtered. The timestamp columns in `within` are
+        also held to the range that they have in `rows`.
+        """
+        others = [c for c in self.partition_by if c in rows.columns and c not in self.day_columns]
+        buckets = [
+            f"pmod(hash({', '.join(names)}), {_FILTER_BUCKETS})"
+            for names in (self.day_columns, others)
+            if names
+        ]
+        days = {name: F.collect_set(name) for name in self.day_columns}
+        spans = {n: F.array(F.unix_micros(F.min(n)), F.unix_micros(F.max(n))) for n in within}
+        extents, used_buckets = rows.select(
+            F.struct(*[F.struct(v, F.bool_or(F.isnull(n))) for n, v in (days | spans).items()]),
+            F.array(*[F.collect_set(F.expr(bucket)) for bucket in buckets]),
         ).first()
 
         def is_covered(name: str, values: list, has_null: bool) -> Column:
@@ -136,123 +145,154 @@ class PartitionedTable:
                 covered = F.col(name).isin(values)
             return covered | F.isnull(name) if has_null else covered
 
-        return all_of(is_covered(name, *found) for name, found in zip(summaries, extent))
+        conditions = [is_covered(name, *extent) for name, extent in zip(days | spans, extents)]
+        for bucket, used in zip(buckets, used_buckets):
+            conditions.append(F.expr(f"{bucket} IN ({', '.join(map(str, used or [-1]))})"))
+        return all_of(conditions)
+
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The distinct partitions in which the rows belong."""
+        return self._typed(rows).select(*self.partition_by).distinct()
 
     def write_folders(self, rows: DataFrame) -> None:
         """Add rows to the table's folders past the catalog, as another writer would."""
-        self._write(rows, self.path)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, and register the partitions that they create."""
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in writer_options().items())
-        with self._writing():
-            rows.sparkSession.sql(
-                f"INSERT INTO {self.name} WITH ({options}) BY NAME SELECT * FROM {{rows}}",
-                rows=self._clustered(rows),
-            )
+        self._layout.record_long_names(self.partitions_of(rows))
+        self._write(self._clustered(rows), self.path)
 
-    def append_missing(
-        self, rows: DataFrame, identity: Sequence[str], not_before: datetime | None = None
-    ) -> DataFrame:
-        """Add the rows whose `identity`, which must fix their day, isn't stored yet.
+    def append(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
+        """Add rows, and register the partitions that they create.
 
-        Repeating the call adds nothing, or finishes an append that stopped. `not_before` is the
-        earliest time at which the rows can have been written; older files aren't opened. Returns a
-        pruned scan of the table that includes all of `rows`.
+        `rows` is computed twice, unless `partitions` is a stored list that has all of theirs.
+        """
+        self._finish_stopped_write()
+        with Scratch(self.spark, "append") as scratch:
+            if partitions is None:
+                partitions = scratch.stage(self.partitions_of(rows))
+            self._layout.record_long_names(partitions)
+            with self._unsettled(_APPENDING):
+                self._write(self._clustered(rows), self.path)
+                self._layout.register(self.name, self._layout.with_folder(partitions))
+
+    def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Add the rows whose `identity`, which must fix their partition, isn't stored yet.
+
+        Repeating the call adds nothing, or finishes an append that stopped. `rows` is computed
+        twice, so it should be a narrow step from stored data. Returns a pruned scan of the table
+        that includes all of `rows`.
         """
-        rows = stage(rows.select(*self.columns), "rows")
         times = [name for name in identity if self.columns[name] == "timestamp"]
-        stored = self.read_days_of(rows, within=times)
-        if not_before is not None:
-            stored = stored.where(F.col("_metadata.file_modification_time") >= instant(not_before))
-        self.append(absent_from(rows, stored, identity))
+        # A partition's earliest, latest and null times give the same filter as all of its rows.
+        bounds = [
+            F.array(F.min(name), F.max(name), F.when(F.every(F.isnotnull(name)), F.min(name)))
+            for name in times
+        ]
+        with Scratch(self.spark, "append") as scratch:
+            grouped = self._typed(rows).groupBy(*self.partition_by)
+            partitions = scratch.stage(grouped.agg(F.count("*"), *map(Column.alias, bounds, times)))
+            extremes = [F.inline(F.arrays_zip(*times))] if times else []
+            stored = self.read_near(partitions.select(*self.partition_by, *extremes), times)
+            self.append(absent_from(rows, stored, identity), partitions.select(*self.partition_by))
         return stored
 
-    def replace_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
+    def replace_partitions(
+        self, partitions: DataFrame, rows: DataFrame, file_number: Column | None = None
+    ) -> None:
         """Make `rows` the whole content of the listed partitions, which may leave some empty.
 
-        `rows` may be computed from this table, and must lie within the listed partitions.
+        `rows` may be computed from this table, and must lie within the listed partitions. With
+        `file_number`, a partition gets at most one file for each value that it has in its rows.
+
+        The new files are written aside and moved in beside the old ones, and only then are those
+        moved to the history. So a reader can meet rows twice but never misses one, even after a
+        stop, which the next writer finishes.
         """
-        if partitions.isEmpty():
-            return
-        with self._writing():
-            with self._revisions.begin() as revision:
-                folder = f"{self._revisions.path}/{revision}"
-                self._write(rows, f"{folder}/rows")
-                listed = partitions.select(*self.partition_by, F.lit(revision).alias("revision"))
-                listed.distinct().write.parquet(f"{folder}/partitions")
-            self._point_at(self.spark.read.schema(listed.schema).parquet(f"{folder}/partitions"))
-
-    def superseded_folders(self) -> DataFrame:
-        """Each `folder` that no partition points at any more, for the storage's own expiry."""
-        replaced = self._replaced_partitions()
-        if replaced is None:
-            return no_rows(self.spark, {"folder": "string"})
-        history = Window.partitionBy(*self.partition_by).orderBy("revision")
-        earlier = replaced.withColumn("revision", F.lag("revision").over(history))
-        return earlier.select(self._partition_folder().alias("folder"))
+        rewrite = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S}-{uuid4().hex[:8]}"
+        folder = f"{self.history_path}/{rewrite}"
+        with Scratch(self.spark, "rewrite") as scratch:
+            partitions = scratch.stage(self.partitions_of(partitions))
+            if partitions.isEmpty():
+                return
+            folders = self._layout.with_folder(partitions)
+            files = self.read_near(partitions).select(*self.partition_by, "_metadata.file_name")
+            files = self._layout.with_folder(files.distinct()).join(folders, "folder", "semi")
+            name = F.concat_ws("/", "folder", unescape_name("file_name")).alias("name")
+            outdated = through_parquet(files.select("folder", name), f"{folder}/outdated")
+            self._layout.record_long_names(partitions)
+            self._write(self._clustered(rows, file_number), f"{folder}/incoming")
+            with self._unsettled(rewrite):
+                self._move_in(rewrite)
+                self._layout.register(self.name, folders.join(outdated, "folder", "anti"))
+                self._move_out(rewrite)
+
+    def _move_in(self, rewrite: str) -> None:
+        incoming = f"{self.history_path}/{rewrite}/incoming"
+        move_files(self._layout.find_files(incoming), incoming, self.path)
+
+    def _move_out(self, rewrite: str) -> None:
+        folder = f"{self.history_path}/{rewrite}"
+        outdated = self.spark.read.schema("name string").parquet(f"{folder}/outdated")
+        move_files(outdated, self.path, f"{folder}/replaced")
 
     def _finish_stopped_write(self) -> None:
-        """Catch the catalog up if it is new to the table or a write stopped before registering."""
+        """Catch the catalog up if it is new to the table, and complete a write that stopped."""
         is_new = not self._is_declared and self.declare()
-        was_stopped = self._folder.read(_STATE_FILE) == _WRITING
-        if is_new or was_stopped:
+        state = (self._folder.read(_STATE_FILE) or _SETTLED.encode()).decode()
+        if state == _SETTLED:
+            if is_new:
+                self.recover_partitions()
+            return
+        with self._unsettled(state):
+            if state != _APPENDING:
+                self._move_in(state)
             self.recover_partitions()
-        if was_stopped:
-            self._folder.write(_STATE_FILE, _SETTLED)
+            if state != _APPENDING:
+                self._move_out(state)
 
     @contextmanager
-    def _writing(self) -> Iterator[None]:
-        self._finish_stopped_write()
-        self._folder.write(_STATE_FILE, _WRITING)
-        yield
-        self._folder.write(_STATE_FILE, _SETTLED)
-        self.spark.catalog.refreshTable(self.name)
-
-    def _check_declaration(self) -> None:
+    def _unsettled(self, state: str) -> Iterator[None]:
+        self._folder.write(_STATE_FILE, state.encode())
+        try:
+            yield
+        finally:
+            self.spark.catalog.refreshTable(self.name)
+        self._folder.write(_STATE_FILE, _SETTLED.encode())
+
+    def _update_declaration(self) -> None:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         details = {row.col_name: row.data_type for row in described}
         location = details.get("Location", "")
         is_here = open_filesystem(location)[1] == open_filesystem(self.path)[1]
         if details.get("Type") != "EXTERNAL" or not is_here:
             raise ValueError(f"{self.name} exists, but not as an external table at {self.path}.")
+        if missing := {name: kind for name, kind in self.columns.items() if name not in details}:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(missing)})")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = self._clustered(rows).write.options(**writer_options())
+        writer = self._layout.as_stored(rows).write.options(**writer_options())
         writer.parquet(folder, mode="append", partitionBy=self.partition_by)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """One file per partition, except that Spark splits a partition too large for one task."""
-        typed = [
-            f"nullif({name}, '') AS {name}"
-            if name in self.partition_by and data_type == "string"
-            else f"CAST({name} AS {data_type})"
-            for name, data_type in self.columns.items()
-        ]
-        return rows.selectExpr(*typed).hint("rebalance", *self.partition_by)
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns. Those that the rows lack are null, as is an empty partition value."""
 
-    def _replaced_partitions(self) -> DataFrame | None:
-        folder = self._revisions.path
-        lists = [f"{folder}/{name}/partitions" for name in self._revisions.committed()]
-        return self.spark.read.parquet(*lists) if lists else None
+        def typed(name: str, data_type: str) -> str:
+            value = f"CAST({quoted(name) if name in given else 'NULL'} AS {data_type})"
+            is_folder_text = name in self.partition_by and data_type == "string"
+            return (f"nullif({value}, '')" if is_folder_text else value) + f" AS {quoted(name)}"
 
-    def _partition_folder(self) -> Column:
-        """A partition's folder in its `revision`, or its original folder if that is null."""
-        revised = F.concat(F.lit(f"{self._revisions.path}/"), "revision", F.lit("/rows"))
-        base = F.coalesce(revised, F.lit(self.path))
-        return F.concat_ws("/", base, *map(_folder_name, self.partition_by))
+        given = set(rows.columns)
+        return rows.selectExpr(*[typed(*column) for column in self.columns.items()])
 
-    def _point_at(self, partitions: DataFrame) -> None:
-        """Point each listed partition at its folder in the revision listed with it.
+    def _clustered(self, rows: DataFrame, file_number: Column | None = None) -> DataFrame:
+        """One file per partition, except that Spark splits what is too large for one task.
 
-        The catalog only takes statements, so the names pass through here, a chunk at a time.
+        The innermost folders of a deep layout go to the task that makes their parent, so that not
+        every task has to make every parent.
         """
-        listed = partitions.withColumn("folder", self._partition_folder()).toLocalIterator()
-        while chunk := list(islice(listed, _PARTITIONS_PER_STATEMENT)):
-            specs = [
-                f"PARTITION ({', '.join(f'{c} = {_literal(row[c])}' for c in self.partition_by)})"
-                for row in chunk
-            ]
-            located = [f"{spec} LOCATION {_literal(row.folder)}" for spec, row in zip(specs, chunk)]
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(located)}")
+        keys = self.partition_by[:-1] if len(self.partition_by) > 2 else self.partition_by
+        if file_number is None:
+            return self._typed(rows).hint("rebalance", *keys)
+        return self._typed(rows.repartition(*self.partition_by, file_number))
+
+
+def _ddl(columns: Columns) -> str:
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

@@ -3,80 +3,51 @@
 Keys are data here, so they stay in DataFrames, and executors do all listing, reading and writing.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.functions.keys import RAW_FOLDER, unescape_name
+from barograph.functions.keys import RAW_FOLDER, object_uri
 from barograph.session import qualify, stage
-from barograph.sources.files import Folder, open_filesystem
-
-# The longest file or folder name that common file systems take.
-MAX_NAME_BYTES = 255
+from barograph.sources.file_jobs import Batches, overlapped, run_tasks, spread, walk
+from barograph.sources.long_names import KeyedFolder
 
 _FILES_PER_BATCH = 256
-_ENTRY_SCHEMA = "object_key string, stored_at timestamp, is_file boolean"
-_ENTRY_TYPES = pa.schema(
-    [("object_key", pa.string()), ("stored_at", pa.timestamp("us", "UTC")), ("is_file", pa.bool_())]
-)
-
-Batches = Iterable[pa.RecordBatch]
+# Location, then year and month and day, and then all of one day with a single call.
+_LISTING_STRIDES = (1, 3, None)
 
 
-def _is_plain(key: str) -> bool:
+def _is_plain(key: str | None) -> bool:
     """Whether the key names one file below the root, and no other key names the same."""
-    return "\0" not in key and all(
-        part not in ("", ".", "..") and len(part.encode()) <= MAX_NAME_BYTES
-        for part in key.split("/")
-    )
+    return bool(key) and "\0" not in key and not {"", ".", ".."} & set(key.split("/"))
 
 
-def _as_text(content: str) -> Column:
-    """Content that isn't UTF-8 reads as empty text, which no step takes for a document."""
-    return F.coalesce(F.try_validate_utf8(F.col(content).cast("string")), F.lit(""))
+def _write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    folder = KeyedFolder(root)
 
+    def write(key: str, payload: bytes) -> None:
+        if not _is_plain(key):
+            raise ValueError(f"Object key {key!r} can't be stored as a file under {root}.")
+        folder.write(key, payload)
 
-def _write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    folder = Folder(root)
     for batch in batches:
-        for key, payload in zip(batch["object_key"].to_pylist(), batch["payload"].to_pylist()):
-            if not _is_plain(key):
-                raise ValueError(f"Object key {key!r} can't be stored as a file under {root}.")
-            folder.write(key, payload)
+        overlapped(write, batch["object_key"].to_pylist(), batch["payload"].to_pylist())
         yield batch.select(["object_key"])
 
 
 def _read_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    folder = Folder(root)
+    folder = KeyedFolder(root)
     for batch in batches:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             part = batch.slice(start, _FILES_PER_BATCH)
             keys = part["object_key"].to_pylist()
-            contents = [folder.read(key) if key and _is_plain(key) else None for key in keys]
+            contents = overlapped(lambda key: folder.read(key) if _is_plain(key) else None, keys)
             yield part.append_column("payload", pa.array(contents, pa.binary()))
 
 
-def _open_folders(root: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
-    folder = Folder(root)
-
-    def entries() -> Iterator[dict]:
-        for batch in batches:
-            for entry in batch.to_pylist():
-                if entry["is_file"]:
-                    yield entry
-                    continue
-                for key, found in folder.entries(entry["object_key"], recursive).items():
-                    yield {"object_key": key, "stored_at": found.mtime, "is_file": found.is_file}
-
-    listed = entries()
-    while part := list(islice(listed, 16 * _FILES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(part, _ENTRY_TYPES)
-
-
 class RawZone:
     """The objects under a storage root, such as a bucket."""
 
@@ -84,55 +55,36 @@ class RawZone:
         self.spark = spark
         self.root = qualify(spark, root)
 
-    def write(self, objects: DataFrame) -> int:
-        """Store each `payload` at its `object_key` and return how many were written.
+    def write(self, objects: DataFrame) -> None:
+        """Store each `payload` at its `object_key`.
 
         An existing object is replaced whole, so repeating a task or a job does no harm.
         """
-        files = self._spread(objects.select("object_key", F.col("payload").cast("binary")))
-        return files.mapInArrow(partial(_write_files, self.root), "object_key string").count()
+        files = spread(objects.select("object_key", F.col("payload").cast("binary")), "object_key")
+        run_tasks(files.mapInArrow(partial(_write_files, self.root), "object_key string"))
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """Add the `payload` stored at each `object_key`. Keys of no object give no row."""
+        """The `payload` and `raw_object_uri` of each distinct row's `object_key`.
+
+        Keys of no object give no row. Content that isn't UTF-8 reads as empty text, which no step
+        takes for a document.
+        """
         schema = keys.withColumn("payload", F.lit(None).cast("binary")).schema
-        files = self._spread(keys).mapInArrow(partial(_read_files, self.root), schema)
-        return files.where(F.isnotnull("payload")).withColumn("payload", _as_text("payload"))
+        dealt = spread(keys.distinct(), "object_key")
+        files = dealt.mapInArrow(partial(_read_files, self.root), schema)
+        text = F.coalesce(F.try_validate_utf8(F.col("payload").cast("string")), F.lit(""))
+        return files.where(F.isnotnull("payload")).withColumns(
+            {"payload": text, "raw_object_uri": object_uri(F.lit(self.root))}
+        )
 
     def keys(self, prefix: str = RAW_FOLDER) -> DataFrame:
         """The `object_key` and `stored_at` of every object in a folder, empty objects included."""
-        entries = self.spark.range(1, numPartitions=1).select(
-            F.lit(prefix).alias("object_key"),
-            F.lit(None).cast("timestamp").alias("stored_at"),
-            F.lit(False).alias("is_file"),
-        )
-        # Two single levels fan the work out, by location at least, before the deep listing.
-        for recursive in (False, False, True):
-            opener = partial(_open_folders, self.root, recursive)
-            entries = self._spread(entries).mapInArrow(opener, _ENTRY_SCHEMA)
+        strides = _LISTING_STRIDES if prefix else (1, *_LISTING_STRIDES)
+        entries = walk(self.spark, partial(KeyedFolder, self.root), prefix, strides)
+        files = entries.where("is_file").select(F.col("name").alias("object_key"), "stored_at")
         # Unless it is stored, Spark sizes the listing by its one-row start and may broadcast it.
-        return stage(entries.where("is_file").drop("is_file"), "listing")
+        return stage(files, "listing")
 
     def scan(self, prefix: str = RAW_FOLDER) -> DataFrame:
         """Every object in a folder, as `object_key`, `stored_at` and `payload`."""
-        return self.read(self.keys(prefix))
-
-    def stream(self, prefix: str = RAW_FOLDER, files_per_batch: int = 100_000) -> DataFrame:
-        """A stream with the `object_key` and `payload` of each object that arrives in a folder.
-
-        As everywhere in Spark, names that start with a dot or an underscore are taken as hidden.
-        """
-        # By default Spark overlooks a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.options(
-            maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
-        )
-        files = reader.text(f"{self.root}/{prefix}", wholetext=True, recursiveFileLookup=True)
-        path = unescape_name("_metadata.file_path")
-        root = open_filesystem(self.root)[1] + "/"
-        key = F.substr(path, F.locate(root, path) + len(root))
-        return files.select(key.alias("object_key"), _as_text("value").alias("payload"))
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """File access costs per key, not per byte, so Spark's own sizing gives too few tasks."""
-        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions)
-        return rows.repartition(tasks, F.xxhash64("object_key"))
+        return self.read(self.keys(prefix)).drop("raw_object_uri")

@@ -1,6 +1,6 @@
 """A forecast store: everything that the ingestion keeps under one storage root."""
 
-import hashlib
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from uuid import uuid4
@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 from barograph import schemas
 from barograph.schemas import Columns
-from barograph.session import apply_defaults, new_folder, qualify, shared_folder
+from barograph.session import new_folder, qualify
+from barograph.sources.journal import Journal
+from barograph.sources.logs import Log, ParquetLog
 from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.raw_zone import RawZone
 from barograph.sources.tables import ParquetTable, Table
@@ -22,7 +24,7 @@ CURATED_FOLDER = "forecast_curated"
 class ForecastStore:
     """The raw zone, the curated table, the location config and the ingestion log.
 
-    Config and log are Parquet tables under the root unless others, such as `JdbcTable`s, are
+    Config and log are Parquet tables under the root unless others, such as database tables, are
     given. Nothing is created before the first write.
     """
 
@@ -32,14 +34,14 @@ class ForecastStore:
         root: str,
         table_name: str = CURATED_TABLE,
         config: Table | None = None,
-        log: Table | None = None,
+        log: Log | None = None,
     ):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.root = qualify(spark, root)
         self.table_name = table_name
         self.raw = RawZone(spark, self.root)
         self.config = config or self.table("ingestion_config", schemas.CONFIG)
-        self.log = log or self.table("ingestion_log", schemas.LOG)
+        self.log = log or ParquetLog(spark, f"{self.root}/ingestion_log")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "ForecastStore":
@@ -60,16 +62,17 @@ class ForecastStore:
         """An unpartitioned table in the folder `name`."""
         return ParquetTable(self.spark, f"{self.root}/{name}", columns)
 
-    def daily_table(self, name: str, columns: Columns, day: Sequence[str]) -> PartitionedTable:
+    def daily_table(
+        self, name: str, columns: Columns, day: str, within_day: Sequence[str] = ()
+    ) -> PartitionedTable:
         """A table in the folder `name`, partitioned by date. SQL knows it as `<curated>_<name>`."""
-        return PartitionedTable(
-            self.spark, f"{self.table_name}_{name}", f"{self.root}/{name}", columns, day
-        )
+        sql_name = f"{self.table_name}_{re.sub('[^A-Za-z0-9_]', '_', name)}"
+        path = f"{self.root}/{name}"
+        return PartitionedTable(self.spark, sql_name, path, columns, [day, *within_day], [day])
 
-    def journal(self, job: str) -> str:
-        """Where a job on this store keeps what its rerun needs. It is outside the storage root."""
-        store_id = hashlib.sha256(self.root.encode()).hexdigest()[:16]
-        return f"{shared_folder(self.spark)}/journal-{store_id}/{job}"
+    def journal(self, job: str) -> Journal:
+        """What a job on this store keeps for its rerun, where any later process finds it."""
+        return Journal(self.spark, f"{self.root}/_journal/{job}")
 
     def _curated(self, suffix: str, columns: Columns) -> PartitionedTable:
         return PartitionedTable(

@@ -1,12 +1,12 @@
-"""Unpartitioned tables, in Parquet or in a database: the location config, the log, and reports."""
+"""Unpartitioned tables, in Parquet or in a database: the location config and reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.schemas import Columns, ddl
-from barograph.session import qualify, writer_options
+from barograph.session import qualify, through_parquet
 from barograph.sources.files import Folder
 from barograph.sources.revisions import Revisions
 
@@ -49,31 +49,18 @@ class ParquetTable:
         return self.spark.read.schema(ddl(self.columns)).parquet(folder)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        writer = self._typed(rows).write.options(**writer_options())
-        writer.parquet(self._current_folder(), mode="append")
+        """Add rows in one step, so that no reader sees only some of them, even after a stop.
+
+        Spark's own append publishes file by file, so this writes the table anew. That suits the
+        config; a table that keeps growing belongs in a `PartitionedTable`.
+        """
+        self.replace(self.read().unionByName(self._typed(rows)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from this table, its content, and read them back."""
         rows = self._typed(rows)
         with self._revisions.begin() as revision:
-            folder = f"{self._revisions.path}/{revision}"
-            rows.write.options(**writer_options()).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def write_once(self, compute: Callable[[], DataFrame], unless_empty: bool = False) -> DataFrame:
-        """Store what `compute` gives unless an earlier call finished, and return the stored rows.
-
-        This pins a result that a rerun must see again, such as a provider's answers. With
-        `unless_empty`, a result without rows isn't held against the next call.
-        """
-        if self.is_written() and not (unless_empty and self.read().isEmpty()):
-            return self.read()
-        return self.replace(compute())
-
-    def is_written(self) -> bool:
-        """Whether some `replace` has finished."""
-        return self._current_folder() != self.path
+            return through_parquet(rows, f"{self._revisions.path}/{revision}")
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         if self.columns is None:
@@ -108,12 +95,15 @@ class JdbcTable:
         self.generated = generated
         self.connections = connections
 
-    def read(self) -> DataFrame:
-        """The table, read over several connections by ranges of `id`. Filters are pushed down."""
-        bounds = f"SELECT MIN(id) AS low, MAX(id) AS high FROM {self.name}"
-        low, high = self._load(query=bounds).first()
+    def read(self, where: str | None = None) -> DataFrame:
+        """The table, read over several connections by ranges of `id`. Filters are pushed down.
+
+        `where` is a condition in the database's own SQL.
+        """
+        source = f"(SELECT * FROM {self.name} WHERE {where}) selected" if where else self.name
+        low, high = self._load(query=f"SELECT MIN(id) AS low, MAX(id) AS high FROM {source}").first()
         return self._load(
-            dbtable=self.name,
+            dbtable=source,
             partitionColumn="id",
             lowerBound=low or 0,
             upperBound=(high or 0) + 1,
@@ -122,7 +112,7 @@ class JdbcTable:
         ).select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert rows, in one transaction per connection."""
+        """Insert rows, in one transaction per connection: with one connection, all or none."""
         writer = rows.select(*self.columns).drop(*self.generated).write.format("jdbc")
         writer.options(**self.options).save(
             mode="append", dbtable=self.name, numPartitions=self.connections

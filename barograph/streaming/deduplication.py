@@ -1,25 +1,28 @@
-"""Suppress repeated payloads on a stream, with one small piece of state per digest.
+"""Suppress repeated payloads on a stream.
 
 `dropDuplicatesWithinWatermark` can't do this: when it forgets a key depends on the batches, whereas
-a payload must pass again as soon as the window after its last *acceptance* is over.
+a payload must pass again as soon as the window after its last *acceptance* is over. So the table of
+acceptances is the state. A batch reads only the days within a window of its own, which is how older
+digests are forgotten, and no response is too late to be judged.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from barograph.functions.numbers import floor_div
+from barograph.functions.utc import DAY, elapsed, shifted, utc_date
 from barograph.operators.captures import DUPLICATE_WINDOW, good_documents
-from barograph.schemas import LOCATION, ddl
+from barograph.operators.grouping import first_per
+from barograph.schemas import LOCATION
+from barograph.session import Scratch
 from barograph.sources.dataset import read_table
+from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.store import ForecastStore
 from barograph.streaming.runner import feed, replay, start, stream_folder
 
-ACCEPTED_FOLDER = "accepted_responses"
 ACCEPTED = {
     "response_id": "bigint",
     LOCATION: "string",
@@ -27,87 +30,67 @@ ACCEPTED = {
     "file_digest": "string",
 }
 
-# Times pass through pandas as epoch microseconds, out of reach of the session's zone.
-_ARRIVAL = {
-    "micros": "bigint",
-    "response_id": "bigint",
-    LOCATION: "string",
-    "file_digest": "string",
-}
-
+# A batch is decided in spans of this length, so a digest has at most so many minutes to walk.
+_SPAN = 128 * DAY
 
-def _first_of_each_minute(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin arrivals before the shuffle, so that a payload sent to everyone can't flood one task."""
-    for arrivals in batches:
-        yield arrivals.sort_values("response_id").drop_duplicates(["file_digest", "micros"])
 
+def unrepeated(arrivals: DataFrame, accepted: DataFrame, window: int) -> DataFrame:
+    """Go through each digest's arrivals in time, and keep those with no acceptance within `window`.
 
-def _accept(
-    batches: Iterable[pd.DataFrame], state: GroupState, window: int
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
+    `arrivals` has one row per digest and minute at most. `accepted` are the acceptances so far. A
+    late arrival is held against those after it too, so no two acceptances are ever that close.
+    """
+    arrival = F.struct("captured_at", "response_id", LOCATION).alias("arrival")
+    both = arrivals.select("file_digest", arrival).unionByName(
+        accepted.select("file_digest", "captured_at"), allowMissingColumns=True
+    )
+    digests = both.groupBy("file_digest").agg(
+        F.sort_array(F.collect_list("arrival")).alias("arrivals"),
+        F.collect_set("captured_at").alias("earlier"),
+    )
 
-    first_of_minute = {}
-    for arrivals in batches:
-        for arrival in zip(*[arrivals[name].tolist() for name in _ARRIVAL]):
-            minute = arrival[0]
-            first_of_minute[minute] = min(arrival, first_of_minute.get(minute, arrival))
+    def visit(kept: Column, arrival: Column) -> Column:
+        times = F.array_append("earlier", F.try_element_at(kept, F.lit(-1)).captured_at)
+        is_repeat = F.exists(times, lambda at: F.abs(elapsed(at, arrival.captured_at)) <= window)
+        return F.when(is_repeat, kept).otherwise(F.array_append(kept, arrival))
 
-    (last_accepted,) = state.getOption or (None,)
-    accepted = []
-    for minute in sorted(first_of_minute):
-        if last_accepted is None or minute - last_accepted > window:
-            accepted.append(first_of_minute[minute])
-            last_accepted = minute
+    kept = F.aggregate("arrivals", F.slice("arrivals", 1, 0), visit)
+    return digests.select("file_digest", F.inline(kept))
 
-    state.update((last_accepted,))
-    window_end_ms = (last_accepted + window) // 1000
-    state.setTimeoutTimestamp(max(window_end_ms, state.getCurrentWatermarkMs()) + 1)
-    if accepted:
-        yield pd.DataFrame(accepted, columns=list(_ARRIVAL))
 
+def _accepted_table(store: ForecastStore) -> PartitionedTable:
+    return store.daily_table("accepted_responses", {**ACCEPTED, "day": "date"}, "day")
 
-def drop_repeated_payloads(
-    responses: DataFrame, window: int = DUPLICATE_WINDOW, lateness: str = "1 hour"
-) -> DataFrame:
-    """The stream of good responses whose payload wasn't accepted within `window` before them.
 
-    Batches should follow the minute of the request. A digest is forgotten once the stream is
-    `lateness` past the end of its window, and a response later than `lateness` is dropped.
-    """
-    documents = good_documents(responses).withColumn("micros", F.unix_micros("captured_at"))
-    return (
-        documents.select(*_ARRIVAL)
-        .mapInPandas(_first_of_each_minute, ddl(_ARRIVAL))
-        .withColumn("captured_at", F.timestamp_micros("micros"))
-        .withWatermark("captured_at", lateness)
-        .groupBy("file_digest")
-        .applyInPandasWithState(
-            lambda _, batches, state: _accept(batches, state, window),
-            outputStructType=ddl(_ARRIVAL),
-            stateStructType="last_accepted bigint",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-        .withColumn("captured_at", F.timestamp_micros("micros"))
-        .select(*ACCEPTED)
-    )
+def _accept_batch(table: PartitionedTable, window: int, documents: DataFrame, _: int) -> None:
+    """Repeating a batch adds only what is missing, since a stored acceptance suppresses itself."""
+    span = floor_div(F.unix_micros("captured_at"), _SPAN)
+    days = F.sequence(*[utc_date(shifted("captured_at", offset)) for offset in (-window, window)])
+    with Scratch(table.spark, "deduplication") as scratch:
+        arrivals = first_per(documents, ["file_digest", "captured_at"], ["response_id"])
+        arrivals = scratch.stage(arrivals)
+        for (number,) in sorted(arrivals.select(span).distinct().collect()):
+            in_span = arrivals.where(span == number)
+            known = table.read_near(in_span.select(F.explode(days).alias("day")))
+            fresh = unrepeated(in_span, known, window).withColumn("day", utc_date("captured_at"))
+            table.append(scratch.stage(fresh))
 
 
 def start_deduplication(
-    store: ForecastStore, responses: DataFrame, every: str | None = None
+    store: ForecastStore,
+    responses: DataFrame,
+    every: str | None = None,
+    window: int = DUPLICATE_WINDOW,
 ) -> StreamingQuery:
-    """Write each accepted response once, to Parquet in the store's `accepted_responses`."""
-    writer = drop_repeated_payloads(responses).writeStream.format("parquet")
-    writer = writer.option("path", f"{store.root}/{ACCEPTED_FOLDER}")
+    """Store, once each, the good responses whose payload wasn't accepted within `window` of them."""
+    documents = good_documents(responses).select(*ACCEPTED)
+    writer = documents.writeStream.foreachBatch(partial(_accept_batch, _accepted_table(store), window))
     return start(writer, stream_folder(store, "deduplication"), every)
 
 
 def accepted_responses(store: ForecastStore) -> DataFrame:
     """What the stream has accepted so far."""
-    return store.spark.read.schema(ddl(ACCEPTED)).parquet(f"{store.root}/{ACCEPTED_FOLDER}")
+    return _accepted_table(store).read().drop("day")
 
 
 def stream_digest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

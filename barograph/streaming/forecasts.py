@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barograph.functions.utc import DAY, elapsed, utc_date
-from barograph.operators.readings import READING_KEY, usable_rows
-from barograph.plans.curation.serving import SERVING, serving_table, upsert_latest
+from barograph.operators.readings import HOUR_KEY, READING_KEY, usable_rows
+from barograph.plans.curation.serving import (
+    READING,
+    serving_table,
+    upsert_latest,
+    with_serving_partition,
+)
 from barograph.plans.forecasts.revisions import with_previous_reading
 from barograph.schemas import CAPTURE, CELSIUS, SOURCE_FILE, VALID
+from barograph.session import Scratch
 from barograph.sources.dataset import read_table
 from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.store import ForecastStore
@@ -24,10 +30,11 @@ ALERT_DEGREES = 3
 ALERT_HORIZON = 7 * DAY
 
 ALERTS = {
-    **SERVING,
+    **READING,
     "previous_capture": "timestamp",
     "previous_celsius": "double",
     "change_celsius": "double",
+    "valid_date": "date",
 }
 
 
@@ -45,7 +52,7 @@ def stream_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ForecastStore.scratch(spark)
     curated = read_table(spark, data_dir, "curated_forecasts")
     replay(partial(start_serving, store), feed(curated, F.hash(SOURCE_FILE)))
-    return serving_table(store).read().drop("valid_date")
+    return serving_table(store).read().select(*READING)
 
 
 def large_revisions(
@@ -60,7 +67,7 @@ def large_revisions(
 
 def alerts_table(store: ForecastStore) -> PartitionedTable:
     """The revision alerts raised so far."""
-    return store.daily_table("revision_alerts", ALERTS, ["valid_date"])
+    return store.daily_table("revision_alerts", ALERTS, "valid_date")
 
 
 def start_revision_alerts(
@@ -74,11 +81,13 @@ def start_revision_alerts(
     alerts, remembered = alerts_table(store), serving_table(store, "alert_baseline")
 
     def check(rows: DataFrame, _: int) -> None:
-        found = large_revisions(rows.unionByName(remembered.read_days_of(rows)))
-        alerts.append_missing(found.withColumn("valid_date", utc_date(VALID)), READING_KEY)
+        baseline = remembered.read_near(rows).join(rows, HOUR_KEY, "semi")
+        found = large_revisions(rows.unionByName(baseline)).withColumn("valid_date", utc_date(VALID))
+        with Scratch(store.spark, "alerts") as scratch:
+            alerts.append_missing(scratch.stage(found), READING_KEY)
         upsert_latest(remembered, rows)
 
-    rows = usable_rows(curated).withColumn("valid_date", utc_date(VALID))
+    rows = with_serving_partition(usable_rows(curated))
     writer = rows.writeStream.foreachBatch(check)
     return start(writer, stream_folder(store, "revision_alerts"), every)
 

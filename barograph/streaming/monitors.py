@@ -1,4 +1,4 @@
-"""Streams that watch the ingestion: the provider's failure rate, and files that go unlogged."""
+"""A stream that watches the provider's failure rate."""
 
 from functools import partial
 
@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barograph.functions.documents import is_good_response
-from barograph.functions.keys import file_name_of_key
 from barograph.functions.utc import DAY, HOUR, shifted, utc_date
-from barograph.operators.grouping import first_per
-from barograph.session import checkpoint
+from barograph.session import Scratch
 from barograph.sources.dataset import read_table
 from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.store import ForecastStore
@@ -18,7 +16,6 @@ from barograph.streaming.runner import feed, replay, start, stream_folder
 
 THROTTLED_STATUS = 429
 ALERT_ABOVE_PERCENT = 20
-LOGGING_DEADLINE = "10 MINUTES"
 
 CALLS = {
     "response_id": "bigint",
@@ -37,17 +34,6 @@ ERROR_WINDOWS = {
     "is_alert": "boolean",
     "day": "date",
 }
-MATCHES = {
-    "object_key": "string",
-    "stored_at": "timestamp",
-    "is_matched": "boolean",
-    "log_id": "bigint",
-    "logged_at": "timestamp",
-    "day": "date",
-}
-
-# A stream join can't adapt to skew, so objects that share a file name are split this many ways.
-_MATCH_SALTS = 8
 
 
 def count_error_windows(calls: DataFrame) -> DataFrame:
@@ -68,7 +54,7 @@ def count_error_windows(calls: DataFrame) -> DataFrame:
 
 def error_windows_table(store: ForecastStore) -> PartitionedTable:
     """The failure counts of every window so far, open ones included."""
-    return store.daily_table("error_windows", ERROR_WINDOWS, ["day"])
+    return store.daily_table("error_windows", ERROR_WINDOWS, "day")
 
 
 def start_error_watch(
@@ -79,10 +65,13 @@ def start_error_watch(
     A windowed aggregation would have to either drop late rows or keep its state for ever. So each
     call is stored once, and the windows of the days that a batch touches are counted again.
     """
-    stored_calls, windows = store.daily_table("calls", CALLS, ["day"]), error_windows_table(store)
+    stored_calls, windows = store.daily_table("calls", CALLS, "day"), error_windows_table(store)
+
+    def take(batch: DataFrame, _: int) -> None:
+        with Scratch(store.spark, "calls") as scratch:
+            count(scratch.stage(batch.distinct()))
 
-    def count(batch: DataFrame, _: int) -> None:
-        calls = checkpoint(batch.distinct())
+    def count(calls: DataFrame) -> None:
         stored_calls.append_missing(calls, ["response_id"])
 
         def days_around(*offsets: int) -> DataFrame:
@@ -92,11 +81,11 @@ def start_error_watch(
         # A call counts in windows that began up to an hour earlier, and a day's last windows
         # reach into the next day.
         touched = days_around(-HOUR, 0)
-        counted = count_error_windows(stored_calls.read_days_of(days_around(-HOUR, 0, DAY)))
-        windows.replace_partitions(touched, counted.where(windows.on_days_of(touched)))
+        counted = count_error_windows(stored_calls.read_near(days_around(-HOUR, 0, DAY)))
+        windows.replace_partitions(touched, counted.where(windows.near(touched)))
 
     calls = responses.withColumns({"is_good": is_good_response(), "day": utc_date("requested_at")})
-    writer = calls.select(*CALLS).writeStream.foreachBatch(count)
+    writer = calls.select(*CALLS).writeStream.foreachBatch(take)
     return start(writer, stream_folder(store, "error_watch"), every)
 
 
@@ -106,84 +95,3 @@ def stream_fetch_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "fetch_responses")
     replay(partial(start_error_watch, store), feed(responses, F.hash("response_id")))
     return error_windows_table(store).read().drop("day")
-
-
-def match_with_log(objects: DataFrame, log: DataFrame) -> DataFrame:
-    """Each object with the log entry of its file name made by the deadline, if there is one.
-
-    This works on two tables, and on two streams with watermarks.
-    """
-    archived = objects.select(
-        "object_key",
-        "stored_at",
-        file_name_of_key("object_key").alias("stored_name"),
-        F.pmod(F.hash("object_key"), F.lit(_MATCH_SALTS)).alias("stored_salt"),
-    )
-    logged = log.select(
-        "file_name",
-        F.col("id").alias("log_id"),
-        F.col("meta_created_at").alias("logged_at"),
-        F.explode(F.lit(list(range(_MATCH_SALTS)))).alias("salt"),
-    )
-    matches = F.expr(
-        "stored_name = file_name AND stored_salt = salt "
-        f"AND logged_at >= stored_at AND logged_at <= stored_at + INTERVAL {LOGGING_DEADLINE}"
-    )
-    return (
-        archived.join(logged, matches, "left")
-        .withColumns({"is_matched": F.isnotnull("log_id"), "day": utc_date("stored_at")})
-        .select(*MATCHES)
-    )
-
-
-def matches_table(store: ForecastStore) -> PartitionedTable:
-    """The verdict on each archived object whose wait is over."""
-    return store.daily_table("log_matches", MATCHES, ["day"])
-
-
-def _record(table: PartitionedTable, verdicts: DataFrame) -> None:
-    earliest = first_per(verdicts, ["object_key"], ["logged_at", "log_id"])
-    table.append_missing(earliest, ["object_key"])
-
-
-def start_log_match(
-    store: ForecastStore,
-    objects: DataFrame,
-    log: DataFrame,
-    every: str | None = None,
-    lateness: str = "1 hour",
-) -> StreamingQuery:
-    """Match a stream of archive writes with one of log entries. Either may run ahead of the other.
-
-    An object waits in the join's state until it is matched, or until both streams are `lateness`
-    past its deadline; after a restart Spark learns that only from new rows on both. Each stream
-    must be in time order to within `lateness`.
-    """
-    verdicts = match_with_log(
-        objects.select("object_key", "stored_at").withWatermark("stored_at", lateness),
-        log.withWatermark("meta_created_at", lateness),
-    )
-    table = matches_table(store)
-    writer = verdicts.writeStream.foreachBatch(lambda batch, _: _record(table, batch))
-    return start(writer, stream_folder(store, "log_match"), every)
-
-
-def close_log_match(store: ForecastStore, objects: DataFrame, log: DataFrame) -> None:
-    """Once the streams have ended, settle the objects for which no watermark will come any more."""
-    table = matches_table(store)
-    waiting = objects.join(table.read().select("object_key"), "object_key", "anti")
-    _record(table, match_with_log(waiting, log))
-
-
-def stream_archive_log_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each of a data set's raw objects after they and its log have been streamed."""
-    store = ForecastStore.scratch(spark)
-    objects = read_table(spark, data_dir, "raw_objects").select("object_key", "stored_at")
-    log = read_table(spark, data_dir, "ingestion_log")
-    replay(
-        partial(start_log_match, store),
-        feed(objects, F.unix_seconds("stored_at")),
-        feed(log, F.unix_seconds("meta_created_at")),
-    )
-    close_log_match(store, objects, log)
-    return matches_table(store).read().drop("day")

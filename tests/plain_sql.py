@@ -8,10 +8,12 @@ import re
 from functools import cache
 from pathlib import Path
 
+import barograph
+
 
 @cache
 def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+    return {path.stem: path for path in Path(barograph.__file__).parent.rglob("*.sql")}
 
 
 def plain_sql(name: str) -> str:

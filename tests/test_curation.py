@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from barograph import schemas
-from barograph.plain_sql import plain_sql
 from barograph.plans.curation import catalog, dashboards, load, maintenance, serving
 from barograph.plans.quality.raw import quarantine_objects
 from barograph.schemas import CAPTURE, CELSIUS
@@ -66,7 +65,7 @@ def test_a_rebuild_drops_what_the_raw_zone_no_longer_has(spark, store):
 def test_a_reload_that_stops_ends_with_the_same_table(spark, store):
     store.curated.append(curated(spark, ("a", 0, 0, 9.0), ("a", 0, 50, 9.0), ("a", -5, 1, 8.0)))
     objects = objects_of(spark, ("a", 0, document([1.0, 2.0])), ("a", -5, "not JSON"))
-    with stopping(PartitionedTable, "_point_at"), pytest.raises(Stop):
+    with stopping(PartitionedTable, "_move_in"), pytest.raises(Stop):
         maintenance.reload_objects(store.curated, objects)
     assert values(store.curated.read(), CELSIUS) == [8.0, 9.0, 9.0]
     assert values(store.curated.read_for_update(), CELSIUS) == [1.0, 2.0, 8.0]
@@ -90,23 +89,58 @@ def test_compaction_leaves_one_file_per_partition_and_loses_nothing_on_a_stop(sp
     assert maintenance.compact(table, F.col("valid_day") == 1).where("is_rewritten").isEmpty()
 
 
+def test_compaction_follows_the_target_size_of_a_file(spark, store):
+    table = store.curated
+    row = curated(spark, ("a", 0, 0, 0.0)).drop(CELSIUS)
+    for seed in range(3):
+        table.append(spark.range(750_000).select(F.rand(100 * seed).alias(CELSIUS)).join(row))
+    size = sum(map(len, stored_files(table.path, "*.parquet").values()))
+    assert size > 3 * 5_000_000 and files_per_partition(table) == [3]
+
+    assert maintenance.compact(table, target_bytes=size // 3).where("is_rewritten").isEmpty()
+    maintenance.compact(table)
+    assert files_per_partition(table) == [1] and table.read().count() == 3 * 750_000
+
+
+def test_added_measures_outlast_their_files_and_later_rewrites(spark, store):
+    store.curated.append(curated(spark, ("a", 0, 0, 9.0), ("a", -5, 0, 8.0)))
+    objects = objects_of(spark, ("a", 0, document([1.0], precipitation=[0.5])))
+    maintenance.add_measures(store.curated, objects)
+    migrated = stored_files(store.curated.path)
+    for remaining in (objects, objects.limit(0)):
+        maintenance.add_measures(store.curated, remaining)
+    assert stored_files(store.curated.path) == migrated
+
+    later = reopened(store)
+    later.raw.write(objects_of(spark, ("a", 1, document([2.0], precipitation=[0.7, 0.1]))))
+    load.load_objects(later, later.raw.keys())
+    maintenance.compact(later.curated)
+    expected = [(2.0, 0.7), (8.0, None), (9.0, 0.5)]
+    assert values(spark.table(later.table_name), CELSIUS, "precipitation_mm") == expected
+
+
 def test_retention_keeps_the_last_capture_of_each_old_day(spark, store):
     hours = [-30, -26, -3, 1, 2, 3]
-    store.curated.append(curated(spark, *[("a", hour, hour + 24, 0.0) for hour in hours]))
+    rows = [("a", hour, 24 + ahead, hour + ahead / 100) for hour in hours for ahead in range(48)]
+    store.curated.append(curated(spark, *rows))
+    size = sum(map(len, stored_files(store.curated.path).values()))
     removed = [values(maintenance.apply_retention(store.curated, at(2)), CAPTURE) for _ in range(2)]
     assert removed == [[at(-30), at(1)], []]
-    assert values(store.curated.read(), CAPTURE) == [at(-26), at(-3), at(2), at(3)]
+    assert values(store.curated.read(), CAPTURE) == sorted([at(-26), at(-3), at(2), at(3)] * 48)
+    assert sum(map(len, stored_files(store.curated.path).values())) < size
 
 
-def test_an_upsert_rewrites_only_the_days_that_change(spark, store):
+def test_an_upsert_rewrites_only_the_day_and_bucket_that_change(spark, store):
     table = serving.serving_table(store)
-    serving.upsert_latest(table, curated(spark, ("a", 0, 1, 1.0), ("a", 0, 30, 2.0)))
+    others = [(name, 0, 30, 0.0) for name in "bcdefgh"]
+    serving.upsert_latest(table, curated(spark, ("a", 0, 1, 1.0), ("a", 0, 30, 2.0), *others))
+    before = set(stored_files(table.path, "*.parquet"))
     arriving = curated(spark, ("a", -1, 1, 7.0), ("a", 1, 30, 3.0), ("a", -1, 31, 4.0))
 
     assert values(serving.upsert_latest(table, arriving), "action") == ["inserted", "updated"]
     assert serving.upsert_latest(table, arriving).isEmpty()
-    assert values(table.read(), CELSIUS) == [1.0, 3.0, 4.0]
-    assert len(stored_files(table.path, "valid_date=*/*.parquet")) == 3
+    assert values(table.read(), CELSIUS) == [0.0] * len(others) + [1.0, 3.0, 4.0]
+    assert len(before) > 4 and len(before - set(stored_files(table.path, "*.parquet"))) == 1
 
 
 def test_sql_parameters_are_values_not_text(spark):
@@ -126,14 +160,35 @@ def test_faulty_objects_are_quarantined_with_their_payload(spark, store):
 
 def test_each_dashboard_table_holds_the_answer_to_its_statement(spark, store, awkward_data):
     table = read_table(spark, awkward_data, "curated_forecasts")
-    served = dashboards.refresh_dashboards(store, table).collect()
-
-    views = (
-        "WITH weather_forecast AS (FROM curated_forecasts), current_forecast AS "
-        f"(SELECT *, celsius AS {CELSIUS} FROM ({plain_sql('latest_readings')}))"
-    )
+    served = dashboards.save_dashboards(store, table).collect()
+
+    views = f"""
+        WITH weather_forecast AS (
+            SELECT *, try(make_date(valid_year, valid_month, valid_day)) AS valid_date
+            FROM curated_forecasts
+        ), current_forecast AS (
+            SELECT DISTINCT ON (location_name, valid_datetime_utc, valid_date) *
+            FROM weather_forecast
+            WHERE COLUMNS('location_name|_utc') IS NOT NULL AND isfinite({CELSIUS})
+            ORDER BY {CAPTURE} DESC, {CELSIUS} DESC
+        )
+    """
     for name, text in dashboards.STANDARD_PANELS.items():
         expected = run_plain(views + text, awkward_data)
-        assert_same_rows(store.table(f"dashboards/{name}").read(), expected)
+        assert_same_rows(dashboards.panel_tables(store)[name].read(), expected)
         rows = [json.loads(row) for *panel, row in served if "/".join(panel) == name]
         assert [list(row) for row in rows] == [expected.column_names] * expected.num_rows
+
+
+def test_a_load_refreshes_saved_panels_for_its_own_days(spark, store):
+    store.curated.append(curated(spark, ("a", 0, 0, 1.0), ("b", 0, 0, 2.0), ("a", 0, 30, 3.0)))
+    panel = f"SELECT valid_date, sum({CELSIUS}) AS total FROM current_forecast GROUP BY valid_date"
+    dashboards.save_dashboards(store, store.curated.read(), {"made up/sums": panel})
+    (table,) = dashboards.panel_tables(store).values()
+    second_day = stored_files(table.path, "*-02/*.parquet")
+
+    store.raw.write(objects_of(spark, ("a", 1, document([7.0]))))
+    load.load_key_list(spark, store.root, object_key("a", at(1)), store.table_name)
+
+    assert values(table.read(), "total") == [3.0, 9.0]
+    assert stored_files(table.path, "*-02/*.parquet") == second_day != {}

@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 
 from barograph import schemas
-from barograph.plain_sql import plain_sql
 from barograph.plans.forecasts import sketches
 from barograph.plans.models import anomalies, calibration, climate
 from barograph.sources.dataset import read_table
 from tests.awkward_data import write_data_set
 from tests.builders import at, curated_row, frame, records, values
 from tests.comparison import assert_same_rows, run_plain
+from tests.plain_sql import plain_sql
 
 
 @pytest.fixture(scope="module")

@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 
 from barograph.functions import documents, keys, numbers, utc
 from barograph.functions.digest import canonicalise, digest_of, load_object
+from barograph.operators.flatten import parse_objects
+from barograph.schemas import RAW_OBJECTS
 from tests.awkward_data import BROKEN_TEXTS, NAMES, ODD_DOCUMENTS
 from tests.builders import at, frame, object_key, records
 
@@ -126,3 +128,16 @@ def test_coordinates(spark):
     }
     expected |= dict.fromkeys(["-999.9999995", "1e999999999", "", "1f", "Infinity", "١", None])
     assert apply(spark, numbers.parse_coordinate, expected) == expected
+
+
+def test_the_last_of_a_repeated_key_counts_as_it_does_in_the_digest(spark):
+    good = '{"time":["2025-01-01T00:00"],"temperature_2m":[1.5]}'
+    hourlies = [good, "5", "null", "{}", '"{}"', '{"temperature_2m":["x"]}']
+    hourlies += ['{"temperature_2m":7,' + good[1:], good[:-1] + ',"temperature_2m":7}']
+    texts = [f'{{"hourly":{first},"hourly":{last}}}' for first in hourlies for last in hourlies]
+
+    def read(payloads: list[str]) -> list[dict]:
+        parsed = parse_objects(frame(spark, [{"payload": p} for p in payloads], RAW_OBJECTS))
+        return records(parsed.selectExpr("is_readable", "if(is_readable, temperature_2m, NULL)"))
+
+    assert list(zip(texts, read(texts))) == list(zip(texts, read(list(map(canonicalise, texts)))))

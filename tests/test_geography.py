@@ -5,7 +5,6 @@ import random
 import pytest
 
 from barograph.operators.spatial import SiteGrid, with_site
-from barograph.plain_sql import plain_sql
 from barograph.plans.geography.groups import (
     frost_event_tracking,
     location_proximity_groups,
@@ -20,6 +19,7 @@ from barograph.schemas import CONFIG, CURATED
 from tests.awkward_data import write_data_set
 from tests.builders import at, curated_row, frame, location, values
 from tests.comparison import assert_same_rows, run_plain
+from tests.plain_sql import plain_sql
 
 # Centre, half-width in degrees, and number of locations.
 CROWDS = [

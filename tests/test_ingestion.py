@@ -13,12 +13,17 @@ from barograph.functions.utc import instant
 from barograph.operators.constraints import ConstraintViolation
 from barograph.operators.requests import fetch, plan_requests
 from barograph.plans.ingestion import cycle
+from barograph.plans.ingestion.archive import archive_distinct_payloads
+from barograph.plans.ingestion.fetching import failures_table, record_failures, requests_of_runs
 from barograph.plans.ingestion.log import append_to_log, repair_log
+from barograph.plans.locations.commits import commit_batches
 from barograph.plans.locations.config import insert_batches, merge_submissions
+from barograph.sources import tables
+from barograph.sources.logs import ParquetLog
 from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.providers import HttpProvider, RecordedProvider
 from barograph.sources.raw_zone import RawZone
-from barograph.sources.tables import ParquetTable
+from barograph.sources.store import ForecastStore
 from tests.builders import (
     at,
     document,
@@ -46,17 +51,18 @@ def recorded(spark, *responses: dict) -> RecordedProvider:
 
 
 def test_each_location_ends_loaded_skipped_or_failed(spark, store):
-    too_long = "z" * 300
-    configure(store, "a/b", "copy", "down", "retried", "silent", too_long)
+    long_names = ["z" * 300, "東" * 23]
+    configure(store, "a/b", "copy", "down", "retried", "silent", *long_names)
     body = json.dumps(json.loads(document([1.0, None])) | {"generationtime_ms": 0.3}, indent=1)
     provider = recorded(
         spark,
         response(1, "a/b", at(), body),
         response(2, "copy", at(), document([1.0, None])),
-        response(3, "down", at(), body, http_status=503),
+        response(3, "down", at(), '{"reason": "Overloaded"}', http_status=503),
+        response(8, "down", at(), None, attempt=2, http_status=None, error_text="timed out"),
         response(4, "retried", at(), "<html>"),
         response(5, "retried", at(), document([7.0]), attempt=2, requested_at=at(minutes=1)),
-        response(6, too_long, at(), document([8.0])),
+        *[response(len(name), name, at(), document([len(name)])) for name in long_names],
     )
 
     report = cycle.run_cycle(store, provider, at())
@@ -67,14 +73,22 @@ def test_each_location_ends_loaded_skipped_or_failed(spark, store):
         ("down", "failed", 0),
         ("retried", "loaded", 1),
         ("silent", "failed", 0),
-        (too_long, "failed", 0),
+        *[(name, "loaded", 1) for name in long_names],
     ]
+    reasons = ["location_name", "attempt", "cause", "http_status", "error_text", "provider_reason"]
+    assert values(failures_table(store).read(), *reasons) == [
+        ("down", 1, "http_error", 503, None, "Overloaded"),
+        ("down", 2, "no_answer", None, "timed out", None),
+        *[("silent", attempt, "no_record", None, None, None) for attempt in (1, 2)],
+    ]
+    keys = [object_key(name, at()) for name in ("a/b", *long_names)]
+    keys.append(object_key("retried", at(minutes=1)))
+    assert values(store.raw.keys(), "object_key") == sorted(keys)
     files = stored_files(store.root, "*.json")
-    assert sorted(files) == [object_key("a/b", at()), object_key("retried", at(minutes=1))]
     assert not any(b"\n" in text or b"generationtime_ms" in text for text in files.values())
     digests = sorted(hashlib.sha256(text).hexdigest() for text in files.values())
     assert values(store.log.read(), "file_digest") == digests
-    assert values(store.log.read(), "id", "meta_created_at") == [(1, at()), (2, at())]
+    assert values(store.log.read(), "id", "meta_created_at") == [(n, at()) for n in range(1, 5)]
     assert spark.sql(f"SELECT * FROM {store.table_name} WHERE location_name = 'a/b'").count() == 2
 
 
@@ -82,25 +96,29 @@ def test_nothing_is_written_when_nothing_is_new(spark, store):
     configure(store, "a")
     entry = log_entry(1, "earlier.json", hashlib.sha256(b"{}").hexdigest(), at(-24))
     store.log.append(frame(spark, [entry], schemas.LOG))
-    before = stored_files(store.root)
     assert values(cycle.run_cycle(store, recorded(spark), at()), "outcome") == ["failed"]
+    before = stored_files(store.root)
     after_outage = cycle.run_cycle(store, recorded(spark, response(1, "a", at(), "{ }")), at())
     assert values(after_outage, "outcome") == ["skipped"]
     assert stored_files(store.root) == before
 
 
-def test_a_cycle_that_stops_after_every_step_still_ends_the_same(spark, store):
+def test_a_cycle_that_stops_after_every_step_still_ends_the_same(spark, store, tmp_path):
     configure(store, "a")
-    steps = [(RawZone, "write"), (PartitionedTable, "append"), (ParquetTable, "append")]
+    steps = [(RawZone, "write"), (PartitionedTable, "append"), (ParquetLog, "append")]
     for number, step in enumerate(steps):
         # Each rerun would get another answer, in another minute, if it asked again.
         answer = response(1, "a", at(), document([number + 1.0]), requested_at=at(minutes=number))
         with stopping(*step, afterwards=True), pytest.raises(Stop):
             cycle.run_cycle(reopened(store), recorded(spark, answer), at())
 
-    report = cycle.run_cycle(store, recorded(spark), at())
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    elsewhere.conf.set("spark.checkpoint.dir", str(tmp_path / "another scratch folder"))
+    for _ in range(2):
+        report = cycle.run_cycle(ForecastStore(elsewhere, store.root, store.table_name), None, at())
+        assert values(report, "outcome", "curated_rows") == [("loaded", 1)]
 
-    assert values(report, "outcome", "curated_rows") == [("loaded", 1)]
     assert list(stored_files(store.root, "*.json")) == [object_key("a", at())]
     assert values(store.curated.read(), schemas.CELSIUS) == [1.0]
     assert values(store.log.read(), "id", "file_name") == [(1, file_name("a", at()))]
@@ -110,7 +128,7 @@ def test_a_half_written_log_does_not_make_a_replay_lose_captures(spark, store):
     configure(store, "a")
     rows = [response(hour, "a", at(hour), document([1.0])) for hour in (0, 20, 25)]
     responses = frame(spark, rows, schemas.RESPONSES)
-    with stopping(cycle, "log_files"), pytest.raises(Stop):
+    with stopping(ParquetLog, "append"), pytest.raises(Stop):
         cycle.replay_backlog(store, responses)
     digest = hashlib.sha256(stored_files(store.root)[object_key("a", at(25))]).hexdigest()
     last_entry = log_entry(1, file_name("a", at(25)), digest, at(25))
@@ -123,6 +141,48 @@ def test_a_half_written_log_does_not_make_a_replay_lose_captures(spark, store):
     assert values(store.curated.read(), schemas.CAPTURE) == [at(0), at(25)]
 
 
+def test_a_digest_that_is_logged_only_once_is_refused_when_it_returns(spark, store):
+    configure(store, "a")
+    rows = [response(hour, "a", at(hour), document([1.0])) for hour in (0, 24, 25, 50)]
+    report = cycle.replay_once_only(store, frame(spark, rows, schemas.RESPONSES))
+    outcomes = [outcome for _, outcome in values(report, "run_at", "outcome")]
+    assert outcomes == ["loaded", "skipped", "refused", "refused"] and store.log.read().count() == 1
+
+
+def test_archiving_again_leaves_the_same_files(spark, store):
+    rows = [response(n, name, at(), document([n])) for n, name in enumerate(["a", "東" * 23])]
+    responses, snapshots = frame(spark, rows * 2, schemas.RESPONSES), []
+    for _ in range(2):
+        archive_distinct_payloads(store.raw, responses)
+        snapshots.append(stored_files(store.root))
+    assert snapshots[0] == snapshots[1] and store.raw.scan().count() == 2
+
+
+def test_every_run_requests_every_location_and_its_failures_are_recorded_once(spark, store):
+    configure(store, *"abcde")
+    runs = frame(spark, [response(n, "x", at(n % 3), None) for n in range(6)], schemas.RESPONSES)
+    fetched = fetch(requests_of_runs(store.config.read(), runs, side=2), recorded(spark))
+    for _ in range(2):
+        record_failures(store, fetched)
+    assert values(failures_table(store).read(), "run_at", "location_name", "attempt") == [
+        (at(hour), name, attempt) for hour in range(3) for name in "abcde" for attempt in (1, 2)
+    ]
+
+
+def test_a_cycle_runs_over_the_live_provider(spark, store):
+    # The answers are made up, and no network is used.
+    answers = {"up": (200, document([1.0]).encode()), "down": (503, b"")}
+
+    def transport(url: str, timeout: float) -> tuple[int, bytes]:
+        return answers[dict(parse_qsl(urlsplit(url).query))["location_name"]]
+
+    configure(store, *answers)
+    provider = HttpProvider("https://provider.invalid", retry_delay_seconds=0, transport=transport)
+    report = cycle.run_cycle(store, provider, cycle.current_run())
+    assert values(report, "outcome", "curated_rows") == [("failed", 0), ("loaded", 1)]
+    assert values(failures_table(store).read(), "http_status") == [503, 503]
+
+
 def test_live_calls_are_limited_timed_and_retried_once(spark, tmp_path):
     def transport(url: str, timeout: float) -> tuple[int, bytes]:
         parameters = dict(parse_qsl(urlsplit(url).query))
@@ -197,6 +257,22 @@ def test_a_batch_with_one_bad_row_is_refused_with_its_reason(spark, store):
     assert values(store.config.read(), "id", "location_name") == [(1, "a")]
 
 
+def test_batches_commit_in_turn_and_whole_despite_stops(spark, store):
+    configure(store, "old")
+    batches = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("old", "f"), ("f", "f"), ("f", None)]
+    rows = [submission(2 * n + i, name, n) for n, b in enumerate(batches) for i, name in enumerate(b)]
+    submissions = frame(spark, rows, schemas.SUBMISSIONS)
+    for owner, step, names in ((tables, "through_parquet", ""), (type(store.config), "append", "abcd")):
+        with stopping(owner, step, afterwards=True), pytest.raises(Stop):
+            commit_batches(store, submissions)
+        assert values(store.config.read(), "location_name") == [*names, "old"]
+
+    report = values(commit_batches(store, submissions), "batch_id", "outcome", "table_rows")
+    outcomes = ["committed", "taken", "committed", "taken", "taken", "repeated", "invalid"]
+    assert report == list(zip(range(7), outcomes, [3, 3, 5, 5, 5, 5, 5]))
+    assert values(store.config.read(), "id") == [1, 2, 3, 4, 5]
+
+
 def test_merging_again_leaves_the_config_unchanged(spark, store):
     configure(store, "changed", "late")
     rows = [

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.functions.utc import HOUR
+from barograph.operators import bloom
 from barograph.operators.captures import accept_captures
 from barograph.operators.components import with_component
 from barograph.operators.joins import salted_join
-from barograph.operators.numbering import number_rows
+from barograph.operators.numbering import number_rows, running_total
 from barograph.operators.quantiles import exact_percentiles
 from barograph.operators.series import stretches, with_previous_time
 from tests.builders import at, frame, log_entry, values
@@ -46,6 +47,35 @@ def test_salted_join_spreads_a_hot_key(spark, many_small_tasks):
     assert max(values(per_task, "count")) < 400
 
 
+def test_salted_join_copies_a_key_only_as_often_as_its_own_size_needs(spark, many_small_tasks):
+    rows = spark.range(3150).selectExpr("id", "if(id < 150, 1L, 0L) AS key")
+    joined = salted_join(rows, spark.range(2).toDF("key"), ["key"], spread_by=["id"], rows_per_salt=100)
+    tasks = Counter(values(joined.select("key", F.spark_partition_id()).distinct(), "key"))
+    assert tasks[1] <= 2 < tasks[0]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("max_words", [1, bloom.MAX_WORDS])
+def test_sparse_join_equals_a_plain_join_even_if_its_filter_is_full(spark, monkeypatch, how, max_words):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    rows = skewed_rows(spark)
+    few = spark.range(600).selectExpr("id % 300 * 5 AS key", "id AS value")
+    joined = bloom.sparse_join(rows, F.col("key"), few, how)
+    expected = rows.join(few, "key", how).select(joined.columns)
+    assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_a_bloom_filter_lets_few_strangers_through(spark):
+    key = F.xxhash64("id")
+    known = bloom.BloomFilter.of(spark.range(5000), key)
+    assert 5000 <= spark.range(100_000).where(known.may_contain(key)).count() < 7000
+
+
+def test_a_running_total_carries_across_ranges(spark, many_small_tasks):
+    totals = running_total(spark.range(500).repartition(3), ["id"], "id", "total", start=7)
+    assert values(totals, "id", "total") == [(n, 7 + n * (n + 1) // 2) for n in range(500)]
+
+
 def test_row_numbers_are_consecutive_across_tasks(spark, many_small_tasks):
     rows = spark.range(500).selectExpr("(id * 7919) % 500 AS key")
     numbered = number_rows(rows, ["key"], "number", start=10)

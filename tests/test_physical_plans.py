@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from barograph.operators.flatten import readable_documents, temperature_rows
 from barograph.operators.readings import latest_readings
+from barograph.plans.curation.catalog import curated_sql_date_range
 from barograph.plans.forecasts.current import daily_extreme_locations
+from barograph.plans.forecasts.skill import persistence_skill
 from barograph.plans.ingestion.archive import payload_digest
 from barograph.plans.monitoring.provider import fetch_outage_streaks
 from barograph.plans.quality.stores import store_reconciliation
@@ -32,7 +34,8 @@ def test_flattening_is_narrow_and_repeats_no_parse(spark, awkward_data, plan_of)
     plan = plan_of(temperature_rows(readable_documents(objects)))
     assert count_nodes(plan, "Exchange") == count_nodes(plan, "Python") == 0
     parses = re.findall(r"from_json\(StructField\(hourly,StructType\(StructField\(time,(\w+)", plan)
-    assert sorted(parses) == ["ArrayType", "VariantType"]
+    # Only the first runs for every document; the others are for those that fail a cheap test.
+    assert sorted(parses) == ["ArrayType", "ArrayType", "VariantType"]
 
 
 def test_latest_readings_take_one_shuffle_of_pruned_and_filtered_rows(spark, awkward_data, plan_of):
@@ -58,3 +61,14 @@ def test_a_top_ten_is_cut_before_its_shuffle(spark, awkward_data, plan_of):
 def test_reconciliation_reads_no_payloads_and_shuffles_once(spark, awkward_data, plan_of):
     plan = plan_of(store_reconciliation(spark, awkward_data))
     assert "payload" not in plan and count_nodes(plan, "Exchange") == 1
+
+
+def test_a_date_range_reaches_the_scan_in_all_three_parts(spark, awkward_data, plan_of):
+    plan = plan_of(curated_sql_date_range(spark, awkward_data))
+    assert re.search(r"PushedFilters:.*valid_year.*valid_month.*valid_day", plan)
+
+
+def test_skill_against_persistence_scans_the_table_once(spark, awkward_data, plan_of):
+    result = persistence_skill(spark, awkward_data)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet") == 1

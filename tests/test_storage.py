@@ -1,6 +1,5 @@
 """Tables and the raw zone: pruning, repeated writes, and stops at the worst moment."""
 
-import os
 import shutil
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -10,17 +9,21 @@ from pyspark.errors import PythonException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from barograph import schemas
-from barograph.session import checkpoint, new_folder, qualify
+from barograph.session import Scratch, checkpoint, new_folder, qualify, stage
+from barograph.sources.dataset import read_table
 from barograph.sources.files import Folder
+from barograph.sources.layout import Layout
+from barograph.sources.logs import JdbcLog
 from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.raw_zone import RawZone
 from barograph.sources.store import ForecastStore
 from barograph.sources.tables import JdbcTable
 from tests.awkward_data import NAMES
-from tests.builders import at, curated_row, frame, log_entry, raw_object, values
+from tests.builders import at, curated_row, file_name, frame, log_entry, raw_object, values
 from tests.stops import Stop, local_path, reopened, stopping, stored_files
 
 CELSIUS = schemas.CELSIUS
+LONG_NAMES = ["z" * 300, "/" * 90, "東" * 1000, "~" + "0" * 64]
 
 
 def curated(spark, *rows: tuple):
@@ -36,6 +39,31 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert new_folder(spark, "x").startswith(shared)
 
 
+def test_scratch_tables_go_with_their_block_and_no_setting_changes(spark, awkward_data):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    with Scratch(session, "test") as scratch:
+        staged = scratch.stage(read_table(session, awkward_data, "ingestion_config"))
+        kept = stage(staged, "test")
+    ForecastStore.scratch(session)
+    assert not local_path(staged.inputFiles()[0]).exists() and not kept.isEmpty()
+    assert session.conf.getAll == settings
+
+
+def test_names_of_any_length_come_back_from_files_and_partitions(spark, store):
+    objects = [raw_object(name, at(), name) for name in LONG_NAMES]
+    store.raw.write(frame(spark, objects, schemas.RAW_OBJECTS))
+    expected = sorted((row["object_key"], row["payload"]) for row in objects)
+    assert values(store.raw.scan(prefix=""), "object_key", "payload") == expected
+
+    old, new = [curated(spark, *[(name, 1, value) for name in LONG_NAMES]) for value in (1.0, 2.0)]
+    store.curated.write_folders(old)
+    store.curated.replace_partitions(new, new)
+    for table in (store.curated, reopened(store).curated):
+        table.append_missing(new, [schemas.LOCATION, schemas.VALID])
+        assert values(table.read(), "location_name", CELSIUS) == values(new, "location_name", CELSIUS)
+
+
 def test_objects_are_stored_at_exactly_their_keys(spark, store):
     objects = [raw_object(name, at(), f"text of {name}") for name in NAMES]
     objects.append(raw_object("empty", at(), ""))
@@ -95,10 +123,8 @@ def test_an_append_does_not_publish_what_a_killed_job_left(spark, store):
 
 def test_rows_written_but_not_registered_are_not_appended_again(spark, store):
     rows = curated(spark, ("a", 1, 1.0), ("a", 30, 2.0), (None, None, 3.0))
-    store.curated.declare()
-    with stopping(PartitionedTable, "_clustered"), pytest.raises(Stop):
-        store.curated.append(rows)
-    store.curated.write_folders(rows.where(f"{CELSIUS} <> 2"))
+    with stopping(Layout, "register"), pytest.raises(Stop):
+        store.curated.append(rows.where(f"{CELSIUS} <> 2"))
 
     store.curated.append_missing(rows, [schemas.SOURCE_FILE, schemas.VALID])
     assert values(store.curated.read(), CELSIUS) == [1.0, 2.0, 3.0]
@@ -111,38 +137,60 @@ def test_replaced_partitions_survive_appends_and_a_new_catalog(spark, store):
     for value in (2.0, 3.0):
         touched = curated(spark, *[(name, 1, value) for name in [*names, "emptied"]])
         table.replace_partitions(touched, touched.where("location_name IS DISTINCT FROM 'emptied'"))
-    table.append(curated(spark, *[(name, 2, 4.0) for name in names]))
+    table.write_folders(curated(spark, *[(name, 2, 4.0) for name in names]))
 
     expected = {("kept", 1.0), *[(name, value) for name in names for value in (3.0, 4.0)]}
-    for view in (table, reopened(store).curated):
-        view.read()
-        view.recover_partitions()
-        rows = values(view.read(), "location_name", CELSIUS)
+    by_folder = spark.read.schema(schemas.ddl(schemas.CURATED)).parquet(table.path)
+    for view in (table.read(), reopened(store).curated.read(), by_folder):
+        rows = values(view, "location_name", CELSIUS)
         assert set(rows) == expected and len(rows) == len(expected)
-
-    assert original_files.items() <= stored_files(table.path, "*.parquet").items()
-    superseded = [local_path(folder) for folder in values(table.superseded_folders(), "folder")]
-    assert len(superseded) == 2 * (len(names) + 1) and all(path.is_dir() for path in superseded)
+    assert set(original_files.values()) <= set(stored_files(store.root, "*.parquet").values())
 
 
-def test_reading_some_days_opens_no_other_days(spark, store):
-    store.curated.append(curated(spark, ("a", 1, 1.0), ("b", 2, 2.0), ("a", 30, 3.0)))
-    # The damage is made up: reading this file would fail.
-    for path in local_path(store.curated.path).glob("*/*/*/valid_day=2/*.parquet"):
+def test_a_rewrite_that_stops_at_any_step_hides_no_row(spark, store):
+    table = store.curated
+    table.append(curated(spark, ("a", 1, 1.0), ("b", 1, 2.0)))
+    steps = ["_write", "_move_in", "register", "_move_out"]
+    for day, step in enumerate(steps, 1):
+        moved = curated(spark, ("a", 1, 1.0), ("b", 24 * day, 2.0))
+        owner = Layout if step == "register" else PartitionedTable
+        with stopping(owner, step, afterwards=True), pytest.raises(Stop):
+            table.replace_partitions(table.read().union(moved), moved)
+        assert set(values(spark.table(table.name), CELSIUS)) == {1.0, 2.0}
+        assert values(table.read_for_update(), CELSIUS) == [1.0, 2.0]
+
+
+def test_an_append_lists_and_opens_only_its_own_partitions(spark, store):
+    table = store.curated
+    others = [("b", 1, 9.0), ("a", 30, 9.0), ("a", 30 * 24 + 1, 9.0)]
+    table.append(curated(spark, ("a", -1, 1.0), ("a", 1, 2.0), *others))
+    # The damage is made up: reading these files would fail.
+    for pattern in ("*=b/*/*/*", "*/*/*/*=2", "*/*/*=1/*=31"):
+        (path,) = local_path(table.path).glob(f"{pattern}/*.parquet")
         path.write_bytes(b"damaged")
-    assert values(store.curated.read_days_of(curated(spark, ("a", 5, 0.0))), CELSIUS) == [1.0, 2.0]
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    metrics.reset()
 
+    batch = curated(spark, ("a", -1, 1.0), ("a", 2, 3.0))
+    stored = table.append_missing(batch, [schemas.LOCATION, schemas.VALID])
 
-def test_files_from_before_the_rows_existed_are_not_opened(spark, store):
-    table = store.curated
-    table.append(curated(spark, ("a", 1, 1.0)))
+    # One file in each of the two partitions, and the stored list of those partitions.
+    assert metrics.METRIC_FILES_DISCOVERED().getCount() == 3
+    assert values(stored, CELSIUS) == [1.0, 2.0, 3.0]
+
+
+def test_a_slice_of_the_log_opens_only_the_days_that_can_matter(spark, store):
+    hours = {1: (-500, -500), 2: (-400, -1), 3: (0, -300), 4: (-20, -20), 5: (-100, -100)}
+    for number, (captured, logged) in hours.items():
+        entry = log_entry(number, file_name("a", at(captured)), "0", at(logged))
+        store.log.append(frame(spark, [entry], schemas.LOG))
     # The damage is made up: reading this file would fail.
-    for path in local_path(table.path).rglob("*.parquet"):
-        path.write_bytes(b"damaged")
-        os.utime(path, (0, at(-1).timestamp()))
-    for _ in range(2):
-        stored = table.append_missing(curated(spark, ("a", 2, 2.0)), [schemas.VALID], at())
-    assert values(stored, CELSIUS) == [2.0]
+    (path,) = local_path(store.log.path).glob(f"*={at(-500):%Y-%m-%d}/*/*.parquet")
+    path.write_bytes(b"damaged")
+    imported = frame(spark, [log_entry(0, "by hand", "0", at(-900))], schemas.LOG)
+    imported.write.parquet(store.log.path, mode="append")
+
+    assert values(store.log.read_slice(at(-24), [20250101]), "id") == [0, 2, 3, 4, 5]
 
 
 def test_bare_paths_follow_the_default_file_system(spark):
@@ -180,3 +228,12 @@ def test_a_database_table_is_read_in_ranges_and_fills_in_its_own_ids(spark):
         table.append(rows)
     assert save.call_args.kwargs["mode"] == "append"
     assert save.call_args.args[0]._df.columns == list(schemas.LOG)[1:]
+
+
+def test_a_database_selects_the_slice_of_its_log(spark):
+    log = JdbcLog(spark, "ingestion_log", schemas.LOG, {"url": "jdbc:made-up"})
+    answers = [spark.sql("SELECT 7, 90"), frame(spark, [], schemas.LOG)]
+    with patch.object(DataFrameReader, "load", side_effect=answers) as load:
+        log.read_slice(at(), [20250101])
+    for part in ("MAX(id)", ">= TIMESTAMP '2024-12-31 00:00:00'", "LIKE '%20250101____.json'"):
+        assert part in load.call_args.kwargs["dbtable"]

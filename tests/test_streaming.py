@@ -7,8 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barograph import schemas
-from barograph.sources.partitioned import PartitionedTable
-from barograph.streaming import deduplication, forecasts, loading, monitors
+from barograph.streaming import deduplication, forecasts, loading, log_match, monitors
 from barograph.streaming.runner import deliveries_of
 from tests.builders import (
     at,
@@ -22,7 +21,7 @@ from tests.builders import (
     response,
     values,
 )
-from tests.stops import stopping
+from tests.stops import local_path, stopping
 
 
 @pytest.fixture
@@ -55,34 +54,46 @@ def test_files_with_identical_rows_each_load_once_despite_a_crash(spark, store):
     for folder in ("first", "second"):
         arriving = {"object_key": f"forecast_raw/{folder}/a.json", "payload": document([1.0, 2.0])}
         store.raw.write(frame(spark, [arriving], schemas.RAW_OBJECTS))
-        start = partial(loading.start_incremental_load, store, store.raw.stream())
-        crash_then_finish(start, PartitionedTable, "append")
+        loading.announce_unloaded(store)
+        start = partial(loading.start_incremental_load, store)
+        crash_then_finish(start, loading, "refresh_after_load")
     assert values(spark.table(store.table_name), schemas.CELSIUS) == [1.0, 1.0, 2.0, 2.0]
 
 
-def test_the_stream_leaves_out_files_that_another_job_loaded(spark, store):
+def test_the_stream_loads_any_name_once_and_leaves_out_what_another_job_loaded(spark, store):
     rows = [raw_object("a", at(hour), document([float(hour)])) for hour in (1, 2)]
+    for name in ("_x/a.json", "_x.json", ".x.json"):
+        rows.append({"object_key": f"forecast_raw/{name}", "payload": document([3.0])})
     objects = frame(spark, rows, schemas.RAW_OBJECTS)
     store.raw.write(objects)
     store.curated.append(frame(spark, [curated_row("a", at(1), at(), 1.0)], schemas.CURATED))
-    loading.start_incremental_load(store, store.raw.stream()).awaitTermination()
-    assert values(store.curated.read(), schemas.CELSIUS) == [1.0, 2.0]
+    for _ in range(2):
+        loading.announce(store, objects)
+        loading.start_incremental_load(store).awaitTermination()
+    assert values(store.curated.read(), schemas.CELSIUS) == [1.0, 2.0, 3.0, 3.0, 3.0]
 
 
 def test_digests_are_remembered_across_restarts_and_then_forgotten(store, arrive):
-    for hours, body in (([0, 20], "{}"), ([24, 25, 40, 50], "{ }"), ([200], '{"new":1}')):
-        stream = arrive(schemas.RESPONSES, *[response(hour, "a", at(hour), body) for hour in hours])
-        query = deduplication.start_deduplication(store, stream)
-        query.awaitTermination()
-    assert values(deduplication.accepted_responses(store), "response_id") == [0, 25, 50, 200]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    def start(*hours: int):
+        stream = arrive(schemas.RESPONSES, *[response(hour, "a", at(hour), "{}") for hour in hours])
+        return partial(deduplication.start_deduplication, store, stream)
+
+    start(0, 20)().awaitTermination()
+    crash_then_finish(start(24, 25, 40, 50), deduplication.PartitionedTable, "append")
+    start(-100, -5)().awaitTermination()
+    assert values(deduplication.accepted_responses(store), "response_id") == [-100, 0, 25, 50]
+
+    # The damage is made up: reading any of the earlier acceptances would fail.
+    for path in local_path(store.root).glob("accepted_responses/*/*.parquet"):
+        path.write_bytes(b"damaged")
+    start(200)().awaitTermination()
 
 
 def test_the_streaming_ingestion_repeats_nothing_after_a_crash(spark, store, arrive):
     store.config.append(frame(spark, [location(1, "a")], schemas.CONFIG))
     rows = [response(1, "a", at(), None), response(2, "a", at(), document([1.0]), attempt=2)]
     start = partial(loading.start_ingestion, store, arrive(schemas.RESPONSES, *rows, *rows))
-    crash_then_finish(start, loading, "ingest")
+    crash_then_finish(start, loading, "ingest_responses")
 
     assert values(loading.failed_responses_table(store).read(), "response_id") == [1]
     assert values(store.curated.read(), schemas.CELSIUS) == [1.0]
@@ -112,15 +123,17 @@ def test_late_and_repeated_responses_count_once_around_midnight(store, arrive):
     assert len(windows) == 10
 
 
-def test_objects_wait_across_a_restart_for_a_log_that_is_behind(store, arrive):
+def test_an_object_and_its_log_entry_match_however_late_either_comes(store, arrive):
     def run(objects: list[tuple], entries: list[tuple]) -> list[tuple]:
-        stored = [raw_object(name, at(hour), "") for name, hour in objects]
-        logged = [log_entry(1, file_name(n, at(hour)), "0", when) for n, hour, when in entries]
+        stored = [raw_object(name, at(), "", stored_at=when) for name, when in objects]
+        logged = [log_entry(ord(name), file_name(name, at()), "0", when) for name, when in entries]
         streams = arrive(schemas.RAW_OBJECTS, *stored), arrive(schemas.LOG, *logged)
-        monitors.start_log_match(store, *streams).awaitTermination()
-        return values(monitors.matches_table(store).read(), "stored_at", "is_matched")
-
-    assert run([("in time", 0), ("late", 1), ("last", 100)], []) == []
-    entries = [("in time", 0, at(minutes=10)), ("late", 1, at(1, seconds=601)), ("other", 9, at(9))]
-    assert run([], entries) == [(at(0), True)]
-    assert run([("newest", 101)], [("other", 10, at(10))]) == [(at(0), True), (at(1), False)]
+        log_match.start_log_match(store, *streams).awaitTermination()
+        return values(log_match.matches_table(store).read(), "stored_at", "is_matched")
+
+    a, b, c, d = at(minutes=-5), at(1), at(2), at(100)
+    assert run([("a", a), ("b", b), ("d", d)], [("c", c), ("x", at(500))]) == []
+    late_entries = [("a", at(minutes=5)), ("b", at(1, seconds=601))]
+    assert run([("c", c)], late_entries) == [(a, True), (c, True)]
+    log_match.close_log_match(store)
+    assert run([], [("d", d)]) == [(a, True), (b, False), (c, True), (d, True)]
