@@ -21,29 +21,20 @@ from barograph.llm.workers import BoundedCache, on_workers
 _IDS_PER_SLICE = 1 << 19
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Replace `text` by `token_ids`.
+def encode_texts(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
+    """Replace `text` by `token_ids` and, `with_decoded`, what `decode_ids` would add for them.
 
     Nothing is added, cut off or padded; a special string inside a text gets its own id. A null or
     empty text gives no ids. Repeated rows stay, and other columns are passed on.
     """
-
-    def packed_ids(definition: str) -> tuple[Vocabulary, BoundedCache]:
-        vocabulary = Vocabulary(definition)
-        return vocabulary, BoundedCache(lambda word: array("i", vocabulary.encode(word)).tobytes())
-
-    worker = on_workers(docs.sparkSession, tokenizer_path, packed_ids)
+    worker = on_workers(docs.sparkSession, tokenizer_path, _Codec)
 
     def encode(texts: pa.StringArray) -> list[pa.Array]:
-        vocabulary, cache = worker()
-        packed = [
-            b"".join(b"".join(map(cache.__getitem__, b)) for b in vocabulary.pre_tokens(text))
-            for text in texts.to_pylist()
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return [lists_of(ids, [len(row) // ids.itemsize for row in packed])]
+        id_lists = worker().encode(texts)
+        return [id_lists, worker().decode(id_lists)] if with_decoded else [id_lists]
 
-    return annotate(docs, encode, "token_ids array<int>", keep_text=False)
+    columns = "token_ids array<int>" + (", decoded string" if with_decoded else "")
+    return annotate(docs, encode, columns, keep_text=False)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -52,32 +43,44 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     A vocabulary without a decoder gives its tokens joined by spaces. Null, negative and unknown ids
     are skipped, a null list gives an empty text, and bytes that are no UTF-8 become U+FFFD.
     """
-
-    def token_table(definition: str) -> tuple[pa.Array, bytes]:
-        vocabulary = Vocabulary(definition)
-        separator = b"" if vocabulary.decodes_to_bytes else b" "
-        return pa.array([*vocabulary.decoded_tokens, None], pa.binary()), separator
-
-    worker = on_workers(rows.sparkSession, tokenizer_path, token_table)
+    worker = on_workers(rows.sparkSession, tokenizer_path, _Codec)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             step = max(len(batch) * _IDS_PER_SLICE // (len(batch["token_ids"].values) + 1), 1)
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)
-                yield part.append_column("decoded", _join_tokens(part["token_ids"], *worker()))
+                yield part.append_column("decoded", worker().decode(part["token_ids"]))
 
     rows = rows.drop("decoded")
     schema = StructType([*rows.schema, StructField("decoded", StringType())])
     return map_batches(rows, decode, schema)
 
 
-def _join_tokens(id_lists: pa.ListArray, table: pa.Array, separator: bytes) -> pa.Array:
-    ids = id_lists.flatten().fill_null(-1).to_numpy()
-    tokens = table.take(np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1))
-    sizes = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-    if tokens.null_count:
-        unknown = np.repeat(np.arange(len(sizes)), sizes)[np.asarray(tokens.is_null())]
-        tokens, sizes = tokens.drop_null(), sizes - np.bincount(unknown, minlength=len(sizes))
-    joined = pc.binary_join(lists_of(tokens, sizes), separator)
-    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+class _Codec:
+    """One worker's vocabulary, with a cache of each pre-token's packed ids."""
+
+    def __init__(self, definition: str) -> None:
+        vocabulary = self._vocabulary = Vocabulary(definition)
+        self._packed = BoundedCache(lambda word: array("i", vocabulary.encode(word)).tobytes())
+        self._tokens = pa.array([*vocabulary.decoded_tokens(), None], pa.binary())
+        self._separator = b"" if vocabulary.decodes_to_bytes else b" "
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        def packed(text: str) -> bytes:
+            blocks = self._vocabulary.pre_tokens(text)
+            return b"".join(b"".join(map(self._packed.__getitem__, block)) for block in blocks)
+
+        rows = list(map(packed, texts.to_pylist()))
+        ids = np.frombuffer(b"".join(rows), np.int32)
+        return lists_of(ids, [len(row) // ids.itemsize for row in rows])
+
+    def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
+        ids, no_token = id_lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((ids >= 0) & (ids < no_token), ids, no_token))
+        sizes = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        if tokens.null_count:
+            unknown = np.repeat(np.arange(len(sizes)), sizes)[np.asarray(tokens.is_null())]
+            tokens, sizes = tokens.drop_null(), sizes - np.bincount(unknown, minlength=len(sizes))
+        joined = pc.binary_join(lists_of(tokens, sizes), self._separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.llm.boilerplate import remove_boilerplate
-from barograph.llm.bpe import decode_ids, encode_texts
+from barograph.llm.bpe import encode_texts
 from barograph.llm.corpus import read_corpus, tokenizer_file, whole_text
 from barograph.llm.decontamination import find_leaks, flag_contaminated
 from barograph.llm.jaccard import group_near_duplicates
@@ -52,10 +52,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    encoded = encode_texts(read_corpus(spark, data_dir).select("doc_id", "text"), path)
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_ids(encoded, path).select(
+    return encode_texts(docs, tokenizer_file(WORD_TOKENIZER), with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),

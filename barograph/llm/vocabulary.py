@@ -4,7 +4,6 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import cached_property
 
 import regex
 from tokenizers import Tokenizer
@@ -114,7 +113,6 @@ class Vocabulary:
         tokens = [token for fragment in inner for token in self._inner.tokenize(fragment)]
         return [token.id for token in tokens + self._final.tokenize(last)]
 
-    @cached_property
     def decoded_tokens(self) -> list[bytes | None]:
         """By id, what a token adds to a decoded text: its bytes or, without a decoder, its name."""
         decoded = {id_: token.encode() for token, id_ in self._special_ids.items()}
