@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.llm.boilerplate import remove_boilerplate
-from barograph.llm.bpe import decode_ids, encode_texts
+from barograph.llm.bpe import encode_texts
 from barograph.llm.corpus import read_corpus, tokenizer_file
 from barograph.llm.decontamination import drop_contaminated, find_leaks
 from barograph.llm.jaccard import drop_near_duplicates
@@ -41,9 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and a digest of the text that they decode to."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text"), path), path)
-    return decoded.withColumns(
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return encode_texts(texts, tokenizer_file(WORD_TOKENIZER), with_decoded=True).withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     ).drop("decoded")
 
