@@ -21,6 +21,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         _, starts = np.unique(np.cumsum(lengths, dtype=np.int64) // size, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(lengths)]):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and Arrow's allocator would keep its high-water mark.
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch) -> pa.StringArray:

@@ -21,8 +21,8 @@ from barograph.llm.batches import (
 
 # A shingle is a hash of this many bits, which leaves room above it for a frequency class.
 SHINGLE_BITS = 55
-SHINGLES_PER_BUCKET = 2_000_000
-_MIN_BUCKETS = 64
+SHINGLES_PER_BUCKET = 1_000_000
+_MIN_BUCKETS = 128
 
 
 def shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
@@ -78,7 +78,7 @@ def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) ->
     buckets = max(total_shingles // SHINGLES_PER_BUCKET, _MIN_BUCKETS)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 4 * SLICE_BYTES):
+        for part in slices(batches, 2 * SLICE_BYTES):
             sets = shingle_sets(texts_of(part), width)
             owners = np.repeat(part["doc_id"].to_numpy(), list(map(len, sets)))
             shingles = np.concatenate(sets)
