@@ -90,8 +90,8 @@ def propose_candidates(docs: DataFrame) -> DataFrame:
     """Replace `text` by a row per candidate: `kind`, `start`, `end`, its `value` and context."""
 
     def propose(texts: pa.StringArray) -> list[list]:
-        searched = pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, None)
-        return [[_candidates(text) if text else [] for text in searched.to_pylist()]]
+        has_sign = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
+        return [[_candidates(text.as_py()) if sign else [] for text, sign in zip(texts, has_sign)]]
 
     proposed = annotate(docs, propose, _CANDIDATES, keep_text=False)
     return proposed.select("*", F.inline("candidates")).drop("candidates")

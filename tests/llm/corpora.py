@@ -6,6 +6,7 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barograph.llm.batches import SLICE_BYTES
 from tests.builders import frame
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
@@ -22,6 +23,8 @@ ODD_TEXTS = [
     "it's IT'S we'll ''ve 12345 ...!? a</w>b",
     "a  <|endoftext|>b <|startoftext|><|ENDOFTEXT|> <|endoftext|",
 ]
+# The texts after this one reach an operator as a later slice of their batch.
+SLICE_FILLER = "filler " * (SLICE_BYTES // 6)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], **columns: Iterable) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from barograph.llm.pii import SpanModel, find_personal_data, train_span_model
 from barograph.llm.spans import SPANS, redact
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, SLICE_FILLER, by_id, documents, prose
 
 LABELLED = f"text string, spans {SPANS}"
 # The words before a value, its shape, and its kind if it is personal.
@@ -62,7 +62,8 @@ def model(spark) -> SpanModel:
 def test_validated_formats_equal_a_plain_search(spark):
     random = Random(9)
     pieces = ["4111 1111-1111 1111", "a@b.c", "0.00255.1.", "256", "+1 (2", *"1234..@_é٣+- x"]
-    texts = [*ODD_TEXTS, *["".join(random.choices(pieces, k=40)) for _ in range(400)]]
+    jumbles = ["".join(random.choices(pieces, k=40)) for _ in range(400)]
+    texts = [*ODD_TEXTS, *jumbles[:200], SLICE_FILLER, *jumbles[200:]]
     untrained = train_span_model(spark.createDataFrame([], LABELLED))
     expected = list(map(validated, texts))
     assert by_id(find_personal_data(documents(spark, texts), untrained), "spans") == expected
