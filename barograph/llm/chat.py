@@ -50,7 +50,7 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         barred = {"\\", *[control[:1] for control in self.controls]}
         if any(len(c) < 2 or c[0] == "\\" or barred & set(c[1:]) for c in self.controls):
-            raise ValueError("Control strings must open with a character found nowhere else in them.")
+            raise ValueError("Control strings must open with a character that none has inside.")
 
     @property
     def markers(self) -> list[str]:
@@ -164,7 +164,7 @@ def mask_spans(token_spans: list[tuple[int, int]], spans: list[tuple[int, int]])
 
 
 def _runs(rows: Iterable[dict], column: str, chars: int) -> Iterator[list[dict]]:
-    """Consecutive rows, until they have `chars` characters in `column`; a row counts 32 at least."""
+    """Consecutive rows with about `chars` characters in `column`; a row counts 32 at least."""
     run, size = [], 0
     for row in rows:
         run.append(row)

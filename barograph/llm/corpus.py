@@ -22,5 +22,5 @@ def whole_text() -> Column:
 
 
 def row_key() -> Column:
-    """Identifies a row by id and text. It is never null, and the same on every attempt of a task."""
+    """Identifies a row by id and text. It is never null, and the same in every task attempt."""
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))

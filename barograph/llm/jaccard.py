@@ -187,9 +187,9 @@ class _PrefixJoin:
         The smaller set of a pair must have the first common token in a shorter prefix, which
         `is_indexed`. `labels` adds columns by `set_id`.
         """
-        sets = self.ordered
         length = F.size("tokens") - F.expr(f"({self.percent} * size + 99) div 100").cast("int") + 1
-        sets = sets.withColumns({"shared": F.size("tokens"), "tokens": F.slice("tokens", 1, length)})
+        prefix = F.slice("tokens", 1, length)
+        sets = self.ordered.withColumns({"shared": F.size("tokens"), "tokens": prefix})
         if labels is not None:
             sets = sets.join(labels, "set_id")
         rows = sets.select("*", F.posexplode("tokens").alias("place", "token"))

@@ -103,11 +103,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool =
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that are in a learnt language with at least `min_score`."""
-    others = F.struct(F.lit(0), *[docs[i] for i, name in enumerate(docs.columns) if name != "text"])
-    judged = identify_languages(docs.select("text", others.alias("others")), model)
+    """The rows of `docs`, unchanged, that are in a learnt language with at least `min_score`.
+
+    A model that learnt nothing has no ground to reject any.
+    """
+    if not model.trees:
+        return docs
+    places = [name if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)]
+    judged = identify_languages(docs.toDF(*places), model)
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return kept.select([c if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
+    return kept.select(places).toDF(*docs.columns)
 
 
 def _grams(texts: pa.StringArray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -171,7 +176,8 @@ def _gram_bits(levels: list[dict[str, np.ndarray]], grams: np.ndarray) -> np.nda
     for depth, level in reversed(list(enumerate(levels))):
         symbols = grams[uncoded] & (256 ** (depth + 1) - 1)
         context = _find(level["contexts"], symbols >> 8)
-        count, escapes = level["counts"][_find(level["symbols"], symbols)], level["distinct"][context]
+        count = level["counts"][_find(level["symbols"], symbols)]
+        escapes = level["distinct"][context]
         # A context that was never seen is passed at no cost.
         weight = np.maximum(np.where(count > 0, count, escapes), 1)
         chance[uncoded] *= weight / np.maximum(level["total"][context] - excluded + escapes, 1)

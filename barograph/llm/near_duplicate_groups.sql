@@ -23,7 +23,8 @@ shingles AS (
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other
-    FROM (shingles JOIN sizes USING (doc_id)) a JOIN (shingles JOIN sizes USING (doc_id)) b USING (shingle)
+    FROM (shingles JOIN sizes USING (doc_id)) a
+    JOIN (shingles JOIN sizes USING (doc_id)) b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ),

@@ -6,6 +6,7 @@ they reach a threshold that was calibrated for their kind on held-out examples.
 """
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -81,7 +82,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         is_certain = F.col("kind").isin(*CERTAIN_KINDS)
         taken = proposed.where(is_certain)
         if model.thresholds:
-            thresholds = F.create_map(*[F.lit(v) for pair in model.thresholds.items() for v in pair])
+            thresholds = F.create_map(*map(F.lit, chain(*model.thresholds.items())))
             scored = _scored(_described(proposed), model.trees)
             likely = scored.where(F.col("score") >= F.try_element_at(thresholds, F.col("kind")))
             taken = taken.union(likely.select(taken.columns))

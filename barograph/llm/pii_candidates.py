@@ -90,8 +90,8 @@ def propose_candidates(docs: DataFrame) -> DataFrame:
     """Replace `text` by a row per candidate: `kind`, `start`, `end`, its `value` and context."""
 
     def propose(texts: pa.StringArray) -> list[list]:
-        has_sign = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-        return [[_candidates(text.as_py()) if sign else [] for text, sign in zip(texts, has_sign)]]
+        signs = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
+        return [[_candidates(text.as_py()) if sign else [] for text, sign in zip(texts, signs)]]
 
     proposed = annotate(docs, propose, _CANDIDATES, keep_text=False)
     return proposed.select("*", F.inline("candidates")).drop("candidates")
@@ -120,8 +120,8 @@ def candidate_features() -> Column:
     context = [
         distance_to(_PERSONAL_CUES),
         distance_to(_NEUTRAL_CUES),
-        before.rlike(r"[\w)][.,:/-]$|[$€£#+(]$"),
-        before.rlike(r"[0-9)] $"),
+        before.rlike(r"(?:[\w)][.,:/-]|[$€£#+(])\z"),
+        before.rlike(r"[0-9)] \z"),
         after.rlike(r"^[.,:/-]\w"),
         after.rlike(r"^ [0-9]"),
         count(F.concat(before, after), "[0-9]"),

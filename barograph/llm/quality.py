@@ -108,7 +108,7 @@ def _propose_cutoffs(cases: DataFrame) -> list[float | None]:
     steps = steps.agg(F.sum(F.when(F.col("is_good"), -4).otherwise(1)).alias("gain"))
     downwards = Window.partitionBy("signal").orderBy(F.desc("step"))
     midway = (F.col("step") - 1 + F.lead("step", default=0).over(downwards)) / (2 * _STEPS)
-    options = steps.select("signal", midway.alias("cutoff"), F.sum("gain").over(downwards).alias("gain"))
+    options = steps.withColumns({"cutoff": midway, "gain": F.sum("gain").over(downwards)})
     useful = options.where("gain > 0 AND cutoff >= 0").groupBy("signal")
     best = dict(useful.agg(F.max_by("cutoff", F.struct("gain", "cutoff"))).collect())
     return [best.get(signal) for signal in range(max(best, default=0) + 1)]

@@ -34,8 +34,7 @@ def measure_quality(docs: DataFrame, *passed_on: Column | str) -> DataFrame:
         "repeated_lines": (F.col("n_dup_lines"), F.col("n_lines")),
         "repeated_words": (F.col("n_repeat_words"), n_words),
     }
-    signals = [F.least(part / F.greatest(whole, F.lit(1)), F.lit(1.0)) for part, whole in
-               map(ratios.get, SIGNALS)]
+    signals = [part / F.greatest(whole, part, F.lit(1)) for part, whole in map(ratios.get, SIGNALS)]
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
     return counted.withColumns(
         {"base_failed": (n_words < MIN_WORDS) | too_repetitive, "signals": F.array(*signals)}

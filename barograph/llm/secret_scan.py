@@ -88,7 +88,8 @@ def scan_secrets(
 
     def matches(text: str, numbers: list[str] | None) -> list[tuple]:
         applicable = [rules[number] for number in sorted(map(int, unindexed + (numbers or [])))]
-        return sorted((span for rule in applicable for span in rule.spans(text)), key=lambda s: s[1])
+        spans = [span for rule in applicable for span in rule.spans(text)]
+        return sorted(spans, key=lambda span: span[1])
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -53,7 +53,8 @@ def slot_type(word: str) -> int:
 
 def _word_code(word: str) -> bytes:
     """The hash of a word without its case, with its slot type in the two lowest bits."""
-    return struct.pack("Q", xxhash.xxh3_64_intdigest(word.casefold().encode()) & ~3 | slot_type(word))
+    word_hash = xxhash.xxh3_64_intdigest(word.casefold().encode())
+    return struct.pack("Q", word_hash & ~3 | slot_type(word))
 
 
 def word_windows(

@@ -1,5 +1,5 @@
 WITH lines AS (
-    SELECT doc_id, source, place, line, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core
     FROM (
         SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
         FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)

@@ -22,14 +22,15 @@ class Query:
 
     def trigrams(self) -> set[bytes]:
         """Every trigram that the query names."""
-        return {t for term in self.terms for t in ([term] if type(term) is bytes else term.trigrams())}
+        named = [{term} if isinstance(term, bytes) else term.trigrams() for term in self.terms]
+        return set().union(*named)
 
 
 EVERYTHING = Query(True, frozenset())
 
 
 def trigram_query(pattern: str) -> Query:
-    """What a text with a match, under `re.ASCII`, must satisfy; EVERYTHING if nothing is certain."""
+    """What a text with a match under `re.ASCII` must satisfy; EVERYTHING if nothing is certain."""
     return _as_query(_sequence(syntax.parse(pattern, re.ASCII)))
 
 

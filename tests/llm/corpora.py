@@ -11,6 +11,7 @@ from tests.builders import frame
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
 
+SYLLABLES = "th an er in on re ed nd ha ble"
 ODD_TEXTS = [
     None,
     "",
@@ -36,8 +37,9 @@ def documents(spark: SparkSession, texts: Iterable[str | None], **columns: Itera
     return frame(spark, rows, DOCUMENTS).coalesce(3)
 
 
-def words(random: Random, count: int, syllables: str = "th an er in on re ed nd ha ble") -> list[str]:
-    return ["".join(random.choices(syllables.split(), k=random.randint(1, 4))) for _ in range(count)]
+def words(random: Random, count: int, syllables: str = SYLLABLES) -> list[str]:
+    choices = syllables.split()
+    return ["".join(random.choices(choices, k=random.randint(1, 4))) for _ in range(count)]
 
 
 def prose(random: Random, count: int, **options: str) -> str:

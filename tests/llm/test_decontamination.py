@@ -22,7 +22,7 @@ def benchmark(spark, *texts: str | None):
 
 @pytest.mark.parametrize(
     ("kind", "examples"),
-    [(NUMBER, "7 1,200.5 Twelve"), (UNIT, "km Miles $"), (NAME, "Ada Åse"), (PLAIN, "The is SHOUT")],
+    [(NUMBER, "7 1,200.5 Twelve"), (UNIT, "km Miles $"), (NAME, "Ada Åse"), (PLAIN, "The is LOUD")],
 )
 def test_words_get_typed_placeholders(kind, examples):
     assert {slot_type(word) for word in examples.split()} == {kind}

@@ -29,7 +29,9 @@ def texts(spark, data_dir) -> list[str]:
     return by_id(read_corpus(spark, data_dir), "text")
 
 
-@pytest.mark.parametrize("query", [queries.texts_without_boilerplate, queries.near_duplicate_groups])
+@pytest.mark.parametrize(
+    "query", [queries.texts_without_boilerplate, queries.near_duplicate_groups]
+)
 def test_a_query_returns_what_its_plain_sql_returns(spark, data_dir, query):
     expected = run_plain(plain_sql(query.__name__), data_dir, ["documents"])
     assert_same_rows(query(spark, data_dir), expected)

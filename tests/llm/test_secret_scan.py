@@ -13,7 +13,7 @@ from barograph.llm.secret_scan import RULES, SecretRule, scan_secrets
 from barograph.llm.spans import redact
 from barograph.llm.trigram_index import build_index, find_candidates, posting_key
 from barograph.llm.trigram_queries import EVERYTHING, Query, trigram_query
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, SLICE_FILLER, by_id, documents, prose
 
 SECRETS = [
     'PassWord = "hunter2x"',
@@ -69,7 +69,7 @@ def test_only_rules_without_mandatory_trigrams_scan_fully():
 def test_the_scan_finds_what_a_search_of_every_text_finds(spark):
     random = Random(1)
     planted = [f"{prose(random, 9)} 🙂 {secret} {random.choice(SECRETS)}" for secret in SECRETS]
-    texts = [*ODD_TEXTS, *SECRETS, *planted, "x" * (2**21 - 2) + "token=abcdef"]
+    texts = [*ODD_TEXTS, *SECRETS, SLICE_FILLER, *planted, "x" * (2**21 - 2) + "token=abcdef"]
     assert by_id(scan_secrets(documents(spark, texts)), "spans") == list(map(searched, texts))
 
 
