@@ -2,8 +2,16 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
 result is stored as Parquet before the next one starts, so no stage is ever computed twice.
+
+Null and empty texts go in the first stage; a later stage that gets one passes it on. Repeated rows
+stay until the third, where ties go to the lowest id. Texts of any length are processed whole, other
+columns are carried up to the last stage, and an empty table gives an empty result.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +21,13 @@ from barograph.llm.corpus import read_corpus, tokenizer_file
 from barograph.llm.decontamination import drop_contaminated, find_leaks
 from barograph.llm.jaccard import drop_near_duplicates
 from barograph.llm.language import keep_identified, train_language_model
-from barograph.llm.queries import WORD_TOKENIZER, is_held_out
-from barograph.session import Scratch, stage
+from barograph.llm.queries import WORD_TOKENIZER
+from barograph.session import Scratch, build_session, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that can't be placed in one of the corpus's labelled languages."""
-    return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
+    return keep_identified(docs, train_language_model(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             docs = scratch.stage(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder and write its result."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
