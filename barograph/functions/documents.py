@@ -78,9 +78,9 @@ def _last_values(text: ColumnOrName) -> Column:
     """A document with the last value of each known field; null if its `hourly` is no object."""
     hourly = F.from_json(text, "hourly string", _STRICT).hourly
     typed = F.from_json(text, "hourly variant", _STRICT).hourly
-    is_text = F.when(F.schema_of_variant(typed) == "STRING", typed.cast("string")).eqNullSafe(hourly)
+    as_text = F.when(F.schema_of_variant(typed) == "STRING", typed.cast("string"))
     fields = F.from_json(hourly, f"{_UNTYPED_HOURLY}, mismatch string", _STRICT)
-    is_object = hourly.startswith("{") & ~is_text & fields.mismatch.isNull()
+    is_object = hourly.startswith("{") & ~as_text.eqNullSafe(hourly) & fields.mismatch.isNull()
     return F.when(hourly.isNull() | is_object, F.to_json(F.struct(fields.alias("hourly"))))
 
 

@@ -24,5 +24,6 @@ def earliest(rows: DataFrame, time: str) -> datetime | None:
 
 def fingerprint(rows: DataFrame, *columns: str) -> str:
     """A short name for the content of some columns, whatever the order of the rows."""
-    size, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
+    size, checksum = rows.agg(F.count("*"), F.sum(row_hash)).first()
     return f"{size}-{checksum}"

@@ -82,7 +82,8 @@ class Fetched:
         Nearly every good response is one, so only the few others are named and joined.
         """
         good = self.responses.where("is_good")
-        surplus = good.select("row_id").join(self.summaries.select("answer.row_id"), "row_id", "anti")
+        chosen = self.summaries.select("answer.row_id")
+        surplus = good.select("row_id").join(chosen, "row_id", "anti")
         answers = sparse_join(good, F.col("row_id"), stage(surplus, "surplus"), "anti")
         return answers.drop("row_id", "is_good", "provider_reason")
 

@@ -26,7 +26,8 @@ SELECT
     provider_reason
 FROM (
     SELECT DISTINCT run_at, location_name, attempt
-    FROM (SELECT DISTINCT run_at FROM fetch_responses), ingestion_config, (VALUES (1), (2)) t(attempt)
+    FROM (SELECT DISTINCT run_at FROM fetch_responses), ingestion_config,
+        (VALUES (1), (2)) t(attempt)
 )
 ANTI JOIN (FROM calls WHERE is_good) USING (run_at, location_name)
 LEFT JOIN last_calls USING (run_at, location_name, attempt)

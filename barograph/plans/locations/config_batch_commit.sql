@@ -6,7 +6,8 @@ WITH RECURSIVE batches AS MATERIALIZED (
         list(location_name) AS names,
         CASE
             WHEN batch_id IN (
-                SELECT batch_id FROM ({{config_violations}}) WHERE rule NOT IN ('repeated', 'exists')
+                SELECT batch_id FROM ({{config_violations}})
+                WHERE rule NOT IN ('repeated', 'exists')
             ) THEN 'invalid'
             WHEN count(DISTINCT location_name) < count(*) THEN 'repeated'
         END AS fault

@@ -74,7 +74,8 @@ def _descend(
             child = {"name": name, "stored_at": found.mtime, "is_file": found.is_file}
             yield from below(child, levels - 1 if levels else 0)
 
-    found = (child for batch in batches for row in batch.to_pylist() for child in below(row, levels))
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    found = (child for entry in entries for child in below(entry, levels))
     while part := list(islice(found, _ENTRIES_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(part, _ENTRY_TYPES)
 

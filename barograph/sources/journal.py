@@ -62,5 +62,5 @@ class Journal:
         return None
 
     def _notes(self) -> list[str]:
-        inside = [name for scratch in self._folder.entries() for name in self._folder.entries(scratch)]
-        return [name for name in inside if name.endswith(".pinned")]
+        inside = map(self._folder.entries, self._folder.entries())
+        return [name for names in inside for name in names if name.endswith(".pinned")]

@@ -71,7 +71,8 @@ class Layout:
     def record_long_names(self, partitions: DataFrame) -> None:
         """Make the aliases of these partitions resolvable, before their folders are written."""
         for name in self._limited:
-            for (value,) in partitions.where(self._needs_alias(name)).select(name).toLocalIterator():
+            too_long = partitions.where(self._needs_alias(name)).select(name)
+            for (value,) in too_long.toLocalIterator():
                 self._long_names.record(value)
 
     def find_folders(self) -> DataFrame:
@@ -82,7 +83,7 @@ class Layout:
             F.nullif(unescape_name(F.regexp_extract("name", pattern, group)), F.lit(_NULL_FOLDER))
             for group in range(1, len(self._columns) + 1)
         ]
-        values = [text.try_cast(data_type) for text, data_type in zip(texts, self._columns.values())]
+        values = [text.try_cast(kind) for text, kind in zip(texts, self._columns.values())]
         is_typed = all_of(text.isNull() | value.isNotNull() for text, value in zip(texts, values))
         folders = entries.where(~F.col("is_file") & F.col("name").rlike(pattern) & is_typed)
         return folders.select(*values, "name").toDF(*self._columns, "folder")

@@ -55,7 +55,7 @@ class ParquetLog:
             {"logged_on": utc_date("meta_created_at"), "captured_on": day_of_file_name()}
         )
         day = F.col("logged_on").cast("string")
-        top, day_of_top, first_day = rows.select(F.max("id"), F.max_by(day, "id"), F.min(day)).first()
+        top, day_of_top, first_day = rows.agg(F.max("id"), F.max_by(day, "id"), F.min(day)).first()
         if top is None:
             return
         known = self._highest() or {"id": top, "since": first_day}

@@ -272,7 +272,7 @@ class PartitionedTable:
         writer.parquet(folder, mode="append", partitionBy=self.partition_by)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns. Those that the rows lack are null, as is an empty partition value."""
+        """The table's columns. Missing ones are null, as is an empty partition value."""
 
         def typed(name: str, data_type: str) -> str:
             value = f"CAST({quoted(name) if name in given else 'NULL'} AS {data_type})"

@@ -101,7 +101,8 @@ class JdbcTable:
         `where` is a condition in the database's own SQL.
         """
         source = f"(SELECT * FROM {self.name} WHERE {where}) selected" if where else self.name
-        low, high = self._load(query=f"SELECT MIN(id) AS low, MAX(id) AS high FROM {source}").first()
+        bounds = f"SELECT MIN(id) AS low, MAX(id) AS high FROM {source}"
+        low, high = self._load(query=bounds).first()
         return self._load(
             dbtable=source,
             partitionColumn="id",

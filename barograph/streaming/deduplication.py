@@ -82,9 +82,10 @@ def start_deduplication(
     every: str | None = None,
     window: int = DUPLICATE_WINDOW,
 ) -> StreamingQuery:
-    """Store, once each, the good responses whose payload wasn't accepted within `window` of them."""
+    """Store, once each, the good responses whose payload has no acceptance within `window`."""
     documents = good_documents(responses).select(*ACCEPTED)
-    writer = documents.writeStream.foreachBatch(partial(_accept_batch, _accepted_table(store), window))
+    accept = partial(_accept_batch, _accepted_table(store), window)
+    writer = documents.writeStream.foreachBatch(accept)
     return start(writer, stream_folder(store, "deduplication"), every)
 
 

@@ -82,7 +82,8 @@ def start_revision_alerts(
 
     def check(rows: DataFrame, _: int) -> None:
         baseline = remembered.read_near(rows).join(rows, HOUR_KEY, "semi")
-        found = large_revisions(rows.unionByName(baseline)).withColumn("valid_date", utc_date(VALID))
+        found = large_revisions(rows.unionByName(baseline))
+        found = found.withColumn("valid_date", utc_date(VALID))
         with Scratch(store.spark, "alerts") as scratch:
             alerts.append_missing(scratch.stage(found), READING_KEY)
         upsert_latest(remembered, rows)

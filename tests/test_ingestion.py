@@ -259,10 +259,12 @@ def test_a_batch_with_one_bad_row_is_refused_with_its_reason(spark, store):
 
 def test_batches_commit_in_turn_and_whole_despite_stops(spark, store):
     configure(store, "old")
-    batches = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("old", "f"), ("f", "f"), ("f", None)]
-    rows = [submission(2 * n + i, name, n) for n, b in enumerate(batches) for i, name in enumerate(b)]
+    batches = ["ab", "bc", "cd", "de", ("old", "f"), "ff", ("f", None)]
+    named = [(name, batch) for batch, names in enumerate(batches) for name in names]
+    rows = [submission(number, *each) for number, each in enumerate(named)]
     submissions = frame(spark, rows, schemas.SUBMISSIONS)
-    for owner, step, names in ((tables, "through_parquet", ""), (type(store.config), "append", "abcd")):
+    stops = [(tables, "through_parquet", ""), (tables.ParquetTable, "append", "abcd")]
+    for owner, step, names in stops:
         with stopping(owner, step, afterwards=True), pytest.raises(Stop):
             commit_batches(store, submissions)
         assert values(store.config.read(), "location_name") == [*names, "old"]

@@ -49,14 +49,15 @@ def test_salted_join_spreads_a_hot_key(spark, many_small_tasks):
 
 def test_salted_join_copies_a_key_only_as_often_as_its_own_size_needs(spark, many_small_tasks):
     rows = spark.range(3150).selectExpr("id", "if(id < 150, 1L, 0L) AS key")
-    joined = salted_join(rows, spark.range(2).toDF("key"), ["key"], spread_by=["id"], rows_per_salt=100)
+    other = spark.range(2).toDF("key")
+    joined = salted_join(rows, other, ["key"], spread_by=["id"], rows_per_salt=100)
     tasks = Counter(values(joined.select("key", F.spark_partition_id()).distinct(), "key"))
     assert tasks[1] <= 2 < tasks[0]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("max_words", [1, bloom.MAX_WORDS])
-def test_sparse_join_equals_a_plain_join_even_if_its_filter_is_full(spark, monkeypatch, how, max_words):
+def test_sparse_join_is_exact_even_if_its_filter_is_full(spark, monkeypatch, how, max_words):
     monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
     rows = skewed_rows(spark)
     few = spark.range(600).selectExpr("id % 300 * 5 AS key", "id AS value")

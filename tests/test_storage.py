@@ -61,7 +61,8 @@ def test_names_of_any_length_come_back_from_files_and_partitions(spark, store):
     store.curated.replace_partitions(new, new)
     for table in (store.curated, reopened(store).curated):
         table.append_missing(new, [schemas.LOCATION, schemas.VALID])
-        assert values(table.read(), "location_name", CELSIUS) == values(new, "location_name", CELSIUS)
+        stored = values(table.read(), "location_name", CELSIUS)
+        assert stored == [(name, 2.0) for name in sorted(LONG_NAMES)]
 
 
 def test_objects_are_stored_at_exactly_their_keys(spark, store):
