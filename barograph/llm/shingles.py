@@ -94,7 +94,7 @@ def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) ->
 
 
 def _packed(shingles: np.ndarray, owners: np.ndarray | None, buckets: int) -> pa.RecordBatch:
-    bucket = ((shingles >> 24) % buckets).astype(np.min_scalar_type(buckets))
+    bucket = ((shingles >> SHINGLE_BITS - 31) * buckets >> 31).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     numbers, sizes = np.unique(bucket, return_counts=True)
 

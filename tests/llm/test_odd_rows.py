@@ -1,4 +1,4 @@
-"""Every operator takes nulls, repeats, very long texts, clashing columns and empty tables."""
+"""Operators and stages take nulls, repeats, very long texts, clashing columns and empty tables."""
 
 from random import Random
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barograph.llm.boilerplate import remove_boilerplate
 from barograph.llm.bpe import decode_ids, encode_texts
 from barograph.llm.corpus import tokenizer_file
@@ -68,3 +69,23 @@ def test_each_row_gives_one_row_and_no_rows_give_none(odd_docs, name):
 
     empty = OPERATORS[name](odd_docs.where(F.lit(False)))
     assert empty.collect() == [] and empty.dtypes == result.dtypes
+
+
+@pytest.mark.parametrize(
+    ("number", "dropped"),
+    [(0, 3), (1, 0), (2, 4), (3, 5), (4, 0)],
+    ids=[name for name, _ in corpus_pipeline.STAGES],
+)
+def test_each_stage_drops_only_its_own_kind_of_row(spark, odd_docs, tmp_path, number, dropped):
+    """Three texts have no letter, and five are copies of one that holds the benchmark's item."""
+    item = spark.sql("SELECT 0L AS item_id, 'in one line and one more line' AS text")
+    item.write.parquet(str(tmp_path / "benchmark.parquet"))
+    one_language = F.nullif("lang", F.lit("b"))
+    docs = odd_docs.withColumns({"n_chars": F.lit(None).cast("long"), "lang": one_language})
+    _, apply = corpus_pipeline.STAGES[number]
+
+    kept = apply(spark, docs, str(tmp_path))
+
+    assert len(kept.collect()) == docs.count() - dropped
+    assert kept.columns == docs.columns or apply is corpus_pipeline.tokenize
+    assert apply(spark, docs.where(F.lit(False)), str(tmp_path)).collect() == []
