@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barograph.functions.columns import quoted
 from barograph.llm.boilerplate import remove_boilerplate
 from barograph.llm.bpe import encode_texts
 from barograph.llm.corpus import read_corpus, tokenizer_file
@@ -34,7 +35,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Take out the lines that many sites share. Whole copies are left to the next stage."""
     cleaned = remove_boilerplate(docs, spare_copies=True)
     n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).select(docs.columns)
+    return cleaned.withColumn("n_chars", n_chars).select(*map(quoted, docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
