@@ -57,16 +57,22 @@ def good_documents(responses: DataFrame) -> DataFrame:
     return with_document(responses.where(has_good_status())).where(F.isnotnull("payload"))
 
 
+def documents_to_store(responses: DataFrame) -> DataFrame:
+    """What archiving needs of the `good_documents`. Once stored, `row_id` tells repeats apart."""
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    return good_documents(responses).select(*CAPTURE_COLUMNS, row_id, "payload")
+
+
 def captures_of(documents: DataFrame, per_run: bool = False) -> DataFrame:
     """Of the good documents of one location and minute, the one with the lowest `response_id`."""
     keys = ["file_name", "run_at"] if per_run else ["file_name"]
-    return first_per(documents.select(*CAPTURE_COLUMNS), keys, ["response_id"])
+    narrow = [name for name in (*CAPTURE_COLUMNS, "row_id") if name in documents.columns]
+    return first_per(documents.select(*narrow), keys, ["response_id"])
 
 
 def objects_of(documents: DataFrame, captures: DataFrame) -> DataFrame:
-    """The `object_key` and `payload` of each capture, once however often its response is there."""
-    key = ["file_name", "response_id"]
-    chosen = documents.join(captures.select(*key), key, "semi").dropDuplicates(key)
+    """The `object_key` and `payload` of each capture, found by `row_id` in the stored documents."""
+    chosen = documents.join(captures.select("row_id"), "row_id", "semi")
     return chosen.select(build_object_key(LOCATION, "captured_at").alias("object_key"), "payload")
 
 

@@ -8,8 +8,8 @@ from barograph.functions.digest import digest_of
 from barograph.functions.keys import build_object_key, file_name_of_key
 from barograph.operators.bloom import BloomFilter
 from barograph.operators.captures import (
-    CAPTURE_COLUMNS,
     captures_of,
+    documents_to_store,
     flag_duplicates,
     good_documents,
     objects_of,
@@ -42,12 +42,12 @@ def duplicate_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_distinct_payloads(zone: RawZone, responses: DataFrame) -> DataFrame:
     """Archive the earliest capture of each payload, whatever the log says; return the keys."""
     with Scratch(zone.spark, "documents") as scratch:
-        documents = scratch.stage(good_documents(responses).select(*CAPTURE_COLUMNS, "payload"))
+        documents = scratch.stage(documents_to_store(responses))
         earliest = first_per(captures_of(documents), ["file_digest"], ["captured_at", "file_name"])
         earliest = stage(earliest, "captures")
         # Most payloads are repeats, and this keeps them out of the shuffle.
-        response = F.xxhash64("response_id")
-        likely = documents.where(BloomFilter.of(earliest, response).may_contain(response))
+        row = F.xxhash64("row_id")
+        likely = documents.where(BloomFilter.of(earliest, row).may_contain(row))
         zone.write(objects_of(likely, earliest))
     return earliest.select(build_object_key(LOCATION, "captured_at").alias("object_key"))
 

@@ -76,8 +76,8 @@ def _decide(submissions: DataFrame, stored: DataFrame) -> DataFrame:
 def _winners(claims: DataFrame, taken: DataFrame) -> DataFrame:
     """The turns that would find all the names they claim free, if they came one by one.
 
-    Each round drops the turns that claim a taken name, and then lets every turn win that comes
-    first for all of its names. The rounds needed follow the longest chain of conflicts.
+    Each pass drops the turns that claim a taken name, and then lets every turn win that comes
+    first for all of its names. The passes needed follow the longest chain of conflicts.
     """
 
     def join(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
