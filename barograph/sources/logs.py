@@ -16,7 +16,7 @@ from barograph.sources.files import Folder
 from barograph.sources.tables import JdbcTable, Table, no_rows
 
 _PARTITIONS = {"logged_on": "date", "captured_on": "int"}
-# Names a bound on the ids, and a day on or after which the highest was logged.
+# Holds the highest id and the day it was logged on. While it is empty, a slice is the whole log.
 _HIGHEST_FILE = "_highest_id"
 
 
@@ -42,28 +42,26 @@ class ParquetLog:
 
     def read_slice(self, logged_since: datetime | None, capture_days: Collection[int]) -> DataFrame:
         """The partitions that hold the slice; no file of any other is opened."""
-        since = F.lit(self._highest().get("since", "0001-01-01")).cast("date")
+        _, day_of_highest = self._noted_highest() or (None, "0001-01-01")
+        since = F.lit(day_of_highest).cast("date")
         if logged_since is not None:
             since = F.least(since, utc_date(instant(logged_since)))
         is_wanted = (F.col("logged_on") >= since) | F.col("captured_on").isin(list(capture_days))
         return self._partitioned().where(is_wanted).select(*LOG)
 
     def append(self, rows: DataFrame) -> None:
-        """Add entries. The note on the highest id holds whether or not the write gets through."""
+        """Add entries."""
         typed = rows.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in LOG.items()])
         rows = typed.withColumns(
             {"logged_on": utc_date("meta_created_at"), "captured_on": day_of_file_name()}
         )
-        day = F.col("logged_on").cast("string")
-        top, day_of_top, first_day = rows.agg(F.max("id"), F.max_by(day, "id"), F.min(day)).first()
-        if top is None:
+        if not (highest := _highest(rows)):
             return
-        known = self._highest() or {"id": top, "since": first_day}
-        self._note_highest(max(known["id"], top), min(known["since"], first_day))
+        highest = max(highest, self._noted_highest() or _highest(self._partitioned()))
+        self._folder.write(_HIGHEST_FILE, b"")
         writer = rows.hint("rebalance", *_PARTITIONS).write.options(**writer_options())
         writer.parquet(self.path, mode="append", partitionBy=list(_PARTITIONS))
-        if top >= known["id"]:
-            self._note_highest(top, day_of_top)
+        self._folder.write(_HIGHEST_FILE, json.dumps(highest).encode())
 
     def _partitioned(self) -> DataFrame:
         """Files that were put straight into the folder, as by an import, belong to every slice."""
@@ -77,11 +75,14 @@ class ParquetLog:
             rows = rows.union(loose.selectExpr("*", "DATE '9999-12-31'", "0"))
         return rows
 
-    def _highest(self) -> dict:
-        return json.loads(self._folder.read(_HIGHEST_FILE) or "{}")
+    def _noted_highest(self) -> list:
+        return json.loads(self._folder.read(_HIGHEST_FILE) or "[]")
 
-    def _note_highest(self, bound: int, since: str) -> None:
-        self._folder.write(_HIGHEST_FILE, json.dumps({"id": bound, "since": since}).encode())
+
+def _highest(entries: DataFrame) -> list:
+    """The highest id and its day; nothing if there are no entries."""
+    dated = entries.select("id", F.col("logged_on").cast("string"))
+    return list(dated.orderBy(F.desc("id")).first() or ())
 
 
 class JdbcLog(JdbcTable):
