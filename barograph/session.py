@@ -4,16 +4,21 @@ import os
 import re
 import secrets
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task holds several copies of a batch outside the heap, which is much at Spark's 64 MB each.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+_STAGING_DEFAULTS = {
+    **SMALL_ARROW_BATCHES,
+    # Nothing reads the shuffle files of a write again, so they needn't wait for a collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _SQL_DEFAULTS = {
+    **SMALL_ARROW_BATCHES,
     # Forecasts compress about thirtyfold, so few bytes already hold enough work for a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
@@ -50,12 +55,18 @@ def _apply_defaults(spark: SparkSession) -> SparkSession:
     }
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(max(8, cores))
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    fill_in(spark, defaults)
     return spark
 
 
+def fill_in(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those of the settings that the session doesn't have, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Give a bare path the scheme of the cluster's default file system, as Spark itself does."""
     if not re.match(r"\w+:/", path):
@@ -112,23 +123,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 def through_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to a folder that doesn't exist yet, and read them back."""
     spark = rows.sparkSession
-    # Nothing reads the shuffle files of this write again, so they needn't wait for a collection.
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.options(**writer_options()).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    borrowed = fill_in(spark, _STAGING_DEFAULTS)
     try:
-        yield
+        rows.write.options(**writer_options()).parquet(path)
     finally:
-        if before is None:
+        for name in borrowed:
             spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:
