@@ -16,13 +16,19 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts with about `size` bytes of text or one longer text."""
+    release_memory()
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         _, starts = np.unique(np.cumsum(lengths, dtype=np.int64) // size, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(lengths)]):
             yield batch.slice(start, end - start)
-    # The worker outlives the task, and Arrow's allocator would keep its high-water mark.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory. A worker outlives its tasks, and would keep its high-water mark."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch) -> pa.StringArray:

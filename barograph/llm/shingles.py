@@ -113,6 +113,12 @@ def _packed(shingles: np.ndarray, owners: np.ndarray | None, buckets: int) -> pa
 
 
 def _count_private(bucket: pa.Table) -> pa.Table:
+    counts = _private_by_owner(bucket)
+    release_memory()
+    return counts
+
+
+def _private_by_owner(bucket: pa.Table) -> pa.Table:
     owned_first = bucket.take(pc.sort_indices(bucket["owners"].is_null()))
     fingerprints = np.frombuffer(b"".join(owned_first["fingerprints"].to_pylist()), np.uint32)
     owners = np.frombuffer(b"".join(owned_first["owners"].drop_null().to_pylist()), np.int64)

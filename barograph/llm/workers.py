@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
 LONGEST_CACHED = 64
 
 
