@@ -23,11 +23,12 @@ from barograph.llm.decontamination import drop_contaminated, find_leaks
 from barograph.llm.jaccard import drop_near_duplicates
 from barograph.llm.language import keep_identified, train_language_model
 from barograph.llm.queries import WORD_TOKENIZER
-from barograph.session import Scratch, build_session, stage
+from barograph.session import SMALL_ARROW_BATCHES, Scratch, build_session, fill_in, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that can't be placed in one of the corpus's labelled languages."""
+    fill_in(spark, SMALL_ARROW_BATCHES)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -50,6 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and a digest of the text that they decode to."""
+    fill_in(spark, SMALL_ARROW_BATCHES)
     texts = docs.select("doc_id", "lang", "source", "text")
     return encode_texts(texts, tokenizer_file(WORD_TOKENIZER), with_decoded=True).withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
