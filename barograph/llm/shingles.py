@@ -15,6 +15,7 @@ from barograph.llm.batches import (
     hash_strings,
     hash_windows,
     offsets_of,
+    release_memory,
     slices,
     texts_of,
 )
