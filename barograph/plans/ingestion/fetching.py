@@ -1,5 +1,7 @@
 """Requests to the provider, and what came of them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,7 @@ FAILURES = {
     "run_date": "date",
 }
 
-# A block of requests has about this many locations and this many runs.
-_BLOCK_SIDE = 200
+_BLOCKS_PER_TASK = 8
 
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,24 +41,24 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_requests(read_table(spark, data_dir, "ingestion_config"))
 
 
-def requests_of_runs(config: DataFrame, runs: DataFrame, side: int = _BLOCK_SIDE) -> DataFrame:
+def requests_of_runs(config: DataFrame, runs: DataFrame) -> DataFrame:
     """Each location's request, once for every `run_at`, stored.
 
-    Locations and runs are both sharded, and each pair of shards is one join key. So a key's share
-    of the requests is bounded however many there are of either.
+    Locations and runs are both sharded, and each pair of shards is a join key. So the requests are
+    spread evenly over the tasks, whether there are many locations, many runs or both.
     """
-    planned = stage(plan_requests(configured_locations(config)), "planned")
-    times = stage(runs.select("run_at").distinct(), "runs")
-    shards = {LOCATION: planned.count() // side + 1, "run_at": times.count() // side + 1}
+    tasks = int(config.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = math.isqrt(_BLOCKS_PER_TASK * tasks)
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         def shard(name: str) -> Column:
             if name in rows.columns:
-                return F.pmod(F.hash(name), F.lit(shards[name]))
-            return F.explode(F.sequence(F.lit(0), F.lit(shards[name] - 1)))
+                return F.pmod(F.hash(name), F.lit(shards))
+            return F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
 
         return rows.withColumns({"row": shard(LOCATION), "column": shard("run_at")})
 
+    planned, times = plan_requests(configured_locations(config)), runs.select("run_at").distinct()
     requests = in_blocks(planned).join(in_blocks(times), ["row", "column"])
     return stage(requests.drop("row", "column"), "requests")
 

@@ -16,8 +16,6 @@ from barograph.sources.file_jobs import Batches, overlapped, run_tasks, spread,
 from barograph.sources.long_names import KeyedFolder
 
 _FILES_PER_BATCH = 256
-# Location, then year and month and day, and then all of one day with a single call.
-_LISTING_STRIDES = (1, 3, None)
 
 
 def _is_plain(key: str | None) -> bool:
@@ -64,14 +62,13 @@ class RawZone:
         run_tasks(files.mapInArrow(partial(_write_files, self.root), "object_key string"))
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """The `payload` and `raw_object_uri` of each distinct row's `object_key`.
+        """Add the `payload` stored at each `object_key`, and its address as `raw_object_uri`.
 
         Keys of no object give no row. Content that isn't UTF-8 reads as empty text, which no step
         takes for a document.
         """
         schema = keys.withColumn("payload", F.lit(None).cast("binary")).schema
-        dealt = spread(keys.distinct(), "object_key")
-        files = dealt.mapInArrow(partial(_read_files, self.root), schema)
+        files = spread(keys, "object_key").mapInArrow(partial(_read_files, self.root), schema)
         text = F.coalesce(F.try_validate_utf8(F.col("payload").cast("string")), F.lit(""))
         return files.where(F.isnotnull("payload")).withColumns(
             {"payload": text, "raw_object_uri": object_uri(F.lit(self.root))}
@@ -79,7 +76,8 @@ class RawZone:
 
     def keys(self, prefix: str = RAW_FOLDER) -> DataFrame:
         """The `object_key` and `stored_at` of every object in a folder, empty objects included."""
-        strides = _LISTING_STRIDES if prefix else (1, *_LISTING_STRIDES)
+        # The work is dealt out by location and again by day, which is then listed in one call.
+        strides = (1, 3, None) if prefix else (1, 1, 3, None)
         entries = walk(self.spark, partial(KeyedFolder, self.root), prefix, strides)
         files = entries.where("is_file").select(F.col("name").alias("object_key"), "stored_at")
         # Unless it is stored, Spark sizes the listing by its one-row start and may broadcast it.

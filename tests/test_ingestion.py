@@ -161,7 +161,7 @@ def test_archiving_again_leaves_the_same_files(spark, store):
 def test_every_run_requests_every_location_and_its_failures_are_recorded_once(spark, store):
     configure(store, *"abcde")
     runs = frame(spark, [response(n, "x", at(n % 3), None) for n in range(6)], schemas.RESPONSES)
-    fetched = fetch(requests_of_runs(store.config.read(), runs, side=2), recorded(spark))
+    fetched = fetch(requests_of_runs(store.config.read(), runs), recorded(spark))
     for _ in range(2):
         record_failures(store, fetched)
     assert values(failures_table(store).read(), "run_at", "location_name", "attempt") == [
