@@ -9,6 +9,8 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+BYTE_LEVEL, WORD_LEVEL = "byte-level", "word-level"
+
 _BLOCK_CHARS = 1 << 18
 
 # The pre-token patterns that are supported: the byte-level default, and one that drops spaces.
@@ -52,8 +54,10 @@ class Vocabulary:
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        model = spec["model"]
-        self._folds_case = _check_supported(spec)
+        model, kind = spec["model"], kind_of(spec)
+        if kind is None:
+            raise ValueError("Only plain byte-level BPE and its lower-casing form are supported.")
+        self._folds_case = kind == WORD_LEVEL
         self._pattern = regex.compile(_WORD_PATTERN if self._folds_case else _BYTE_LEVEL_PATTERN)
         no_model = {"model": {**model, "vocab": {}, "merges": []}, "added_tokens": []}
         self._rules = Tokenizer.from_str(json.dumps(spec | no_model))
@@ -122,8 +126,8 @@ class Vocabulary:
         return [decoded.get(id_) for id_ in range(max(decoded) + 1)]
 
 
-def _check_supported(spec: dict) -> bool:
-    """Refuse options that would be misread. Returns whether it is the lower-casing word kind."""
+def kind_of(spec: dict) -> str | None:
+    """The kind of vocabulary in a parsed file; None if it has options that would be misread."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     *splits, byte_level = splitter.get("pretokenizers", [splitter])
     by_words = splits == [_WORD_SPLIT]
@@ -140,5 +144,5 @@ def _check_supported(spec: dict) -> bool:
         or (spec["decoder"] or byte_level)["type"] != "ByteLevel"
         or any(token[option] for token in spec["added_tokens"] for option in token_options)
     ):
-        raise ValueError("Only plain byte-level BPE and its lower-casing word form are supported.")
-    return by_words
+        return None
+    return WORD_LEVEL if by_words else BYTE_LEVEL
