@@ -4,6 +4,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import regex
 from tokenizers import Tokenizer
@@ -13,8 +14,13 @@ BYTE_LEVEL, WORD_LEVEL = "byte-level", "word-level"
 
 _BLOCK_CHARS = 1 << 18
 
-# The pre-token patterns that are supported: the byte-level default, and one that drops spaces.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pre-tokens of each kind, over the classes of letters, numbers and white space.
+_PRE_TOKENS = {
+    BYTE_LEVEL: " ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+",
+    WORD_LEVEL: "[{L}]+|'(?:s|t|re|ve|m|ll|d)|[{N}]|[^{S}{L}{N}]+",
+}
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+# How a file of the word-level kind states its splitting and normalisation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {
     "type": "Split",
@@ -58,7 +64,7 @@ class Vocabulary:
         if kind is None:
             raise ValueError("Only plain byte-level BPE and its lower-casing form are supported.")
         self._folds_case = kind == WORD_LEVEL
-        self._pattern = regex.compile(_WORD_PATTERN if self._folds_case else _BYTE_LEVEL_PATTERN)
+        self._pattern = _settled_pattern(kind)
         no_model = {"model": {**model, "vocab": {}, "merges": []}, "added_tokens": []}
         self._rules = Tokenizer.from_str(json.dumps(spec | no_model))
 
@@ -92,7 +98,9 @@ class Vocabulary:
     def _split(self, text: str) -> list[str]:
         if not _UNSETTLED.search(text):
             normal = unicodedata.normalize("NFC", text).lower() if self._folds_case else text
-            return self._pattern.findall(normal, concurrent=False)
+            # A settled letter and its accent may compose to a character that isn't settled.
+            if not (self._folds_case and _UNSETTLED.search(normal)):
+                return self._pattern.findall(normal)
         normal = self._rules.normalizer.normalize_str(text) if self._folds_case else text
         spelled = self._rules.pre_tokenizer.pre_tokenize_str(normal)
         return [letters.translate(_BYTE_OF).encode("latin-1").decode() for letters, _ in spelled]
@@ -126,6 +134,19 @@ class Vocabulary:
         return [decoded.get(id_) for id_ in range(max(decoded) + 1)]
 
 
+@cache
+def _settled_pattern(kind: str) -> re.Pattern:
+    """The pre-token pattern for settled characters. Spelled-out classes match twice as fast."""
+    blocks = ["".join(map(chr, range(low, high + 1))) for low, high in SETTLED_RANGES]
+
+    def spelled_out(members: str) -> str:
+        runs = [run for block in blocks for run in regex.findall(f"{members}+", block)]
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+    classes = {name: spelled_out(members) for name, members in _CLASSES.items()}
+    return re.compile(_PRE_TOKENS[kind].format_map(classes))
+
+
 def kind_of(spec: dict) -> str | None:
     """The kind of vocabulary in a parsed file; None if it has options that would be misread."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}

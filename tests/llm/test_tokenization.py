@@ -53,8 +53,9 @@ def test_any_text_is_encoded_as_by_the_library(vocabulary, library, text):
 def test_python_and_the_library_agree_on_every_settled_character(vocabulary, library):
     for low, high in SETTLED_RANGES:
         accent = "\N{COMBINING ACUTE ACCENT}"
-        text = "".join(f"a{c:c}1{c:c}.{c:c} e{c:c}{accent} " for c in range(low, high + 1))
-        assert own_ids(vocabulary, text) == expected_ids(library, text)
+        texts = [f"a{c:c}1{c:c}.{c:c} e{c:c}{accent} " for c in range(low, high + 1)]
+        for text in ["".join(texts), *texts]:
+            assert own_ids(vocabulary, text) == expected_ids(library, text)
 
 
 def test_words_are_cut_between_bytes_that_no_token_joins(vocabulary):
