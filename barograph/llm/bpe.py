@@ -7,6 +7,7 @@ those of the tokenizers library. Neither direction shuffles anything.
 
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from barograph.llm.vocabulary import Vocabulary
 from barograph.llm.workers import BoundedCache, on_workers
 
 _IDS_PER_SLICE = 1 << 19
+# In UTF-8, these bytes continue a character, and every other byte starts one.
+_CONTINUATION = bytes(range(0x80, 0xC0))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
@@ -27,7 +30,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, with_decoded: bool = Fals
     Nothing is added, cut off or padded; a special string inside a text gets its own id. A null or
     empty text gives no ids. Repeated rows stay, and other columns are passed on.
     """
-    worker = on_workers(docs.sparkSession, tokenizer_path, _Codec)
+    worker = on_workers(docs.sparkSession, tokenizer_path, Codec)
 
     def encode(texts: pa.StringArray) -> list[pa.Array]:
         id_lists = worker().encode(texts)
@@ -43,7 +46,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     A vocabulary without a decoder gives its tokens joined by spaces. Null, negative and unknown ids
     are skipped, a null list gives an empty text, and bytes that are no UTF-8 become U+FFFD.
     """
-    worker = on_workers(rows.sparkSession, tokenizer_path, _Codec)
+    worker = on_workers(rows.sparkSession, tokenizer_path, Codec)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +60,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(rows, decode, schema)
 
 
-class _Codec:
+class Codec:
     """One worker's vocabulary, with a cache of each pre-token's packed ids."""
 
     def __init__(self, definition: str) -> None:
@@ -67,15 +70,35 @@ class _Codec:
         self._separator = b"" if vocabulary.decodes_to_bytes else b" "
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        def packed(text: str) -> bytes:
-            blocks = self._vocabulary.pre_tokens(text)
-            return b"".join(b"".join(map(self._packed.__getitem__, block)) for block in blocks)
-
-        rows = list(map(packed, texts.to_pylist()))
+        """The ids of each text."""
+        rows = list(map(self._pack, texts.to_pylist()))
         ids = np.frombuffer(b"".join(rows), np.int32)
         return lists_of(ids, [len(row) // ids.itemsize for row in rows])
 
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """A text's ids, and each token's start and end in code points.
+
+        The vocabulary must decode to exactly the bytes that it was given. Tokens that share a
+        character all span it.
+        """
+        ids = np.frombuffer(self._pack(text), np.int32)
+        touched, started = self._extents.take(ids, axis=1)
+        ends = started.cumsum()
+        return ids, np.array([ends - touched, ends]).T
+
+    def _pack(self, text: str) -> bytes:
+        blocks = self._vocabulary.pre_tokens(text)
+        return b"".join(b"".join(map(self._packed.__getitem__, block)) for block in blocks)
+
+    @cached_property
+    def _extents(self) -> np.ndarray:
+        """By id, how many characters a token touches, and how many of them start in it."""
+        tokens = [token or b" " for token in self._tokens.to_pylist()]
+        started = np.array([len(token.translate(None, _CONTINUATION)) for token in tokens])
+        return np.array([started + [token[0] in _CONTINUATION for token in tokens], started])
+
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids."""
         ids, no_token = id_lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
         tokens = self._tokens.take(np.where((ids >= 0) & (ids < no_token), ids, no_token))
         sizes = pc.list_value_length(id_lists).fill_null(0).to_numpy()

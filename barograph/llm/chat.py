@@ -4,9 +4,9 @@ A conversation is rendered whole and encoded once, with the place of every token
 stretch of the text is then found among the sorted token offsets by binary search.
 """
 
+import json
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from barograph.llm.batches import slices
+from barograph.llm.bpe import Codec
+from barograph.llm.vocabulary import BYTE_LEVEL, kind_of
 from barograph.llm.workers import on_workers
 
 TURNS_PER_BLOCK = 4096
@@ -64,16 +67,15 @@ class ChatTemplate:
 
     @cached_property
     def _escape_place(self) -> str:
-        opened = [rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls]
-        return f"({'|'.join(opened)})"
+        return "|".join(rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
 
     def escape(self, text: str) -> str:
         """The text without any control string."""
-        return re.sub(self._escape_place, r"\1\\", text)
+        return re.sub(self._escape_place, r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         """The inverse of `escape`."""
-        return re.sub(self._escape_place + r"\\", r"\1", text)
+        return re.sub(rf"({self._escape_place})\\", r"\1", text) if "\\" in text else text
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The role and text of each turn of a formatted conversation."""
@@ -94,6 +96,23 @@ class ChatTemplate:
         return tokenizer
 
 
+def offset_encoder(tokenizer: Tokenizer) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives a text's ids, and each token's start and end in code points.
+
+    Plain byte-level tokens spell the text exactly, so their offsets follow from their lengths. Any
+    other tokenizer has to track its own, which is slower.
+    """
+    definition = tokenizer.to_str()
+    if tokenizer.decoder and kind_of(json.loads(definition)) == BYTE_LEVEL:
+        return Codec(definition).encode_with_offsets
+
+    def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        return np.int32(encoding.ids), np.int64(encoding.offsets).reshape(-1, 2)
+
+    return encode
+
+
 def turn_block(turns_per_block: int = TURNS_PER_BLOCK) -> Column:
     """The block of a row's `turn`, which is 0 throughout any conversation of ordinary length."""
     return F.expr(f"coalesce(turn, 0) div {int(turns_per_block)}")
@@ -121,7 +140,9 @@ def format_conversations(
     are ignored, and an empty table gives no rows.
     """
     template.tokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
-    tokenizer = on_workers(turns.sparkSession, tokenizer_path, template.tokenizer)
+    encoder = on_workers(
+        turns.sparkSession, tokenizer_path, lambda text: offset_encoder(template.tokenizer(text))
+    )
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
     def format_part(rows: list[dict]) -> dict:
@@ -134,9 +155,8 @@ def format_conversations(
                 trained.append((length + len(head), length + len(pieces[-1]) - unmasked_end))
             length += len(pieces[-1])
         formatted = "".join(pieces)
-        encoding = tokenizer().encode(formatted, add_special_tokens=False)
-        mask = mask_spans(encoding.offsets, trained)
-        return {"formatted": formatted, "token_ids": np.int32(encoding.ids), "loss_mask": mask}
+        ids, offsets = encoder()(formatted)
+        return {"formatted": formatted, "token_ids": ids, "loss_mask": mask_spans(offsets, trained)}
 
     def format_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches) for row in batch.to_pylist())
@@ -154,12 +174,13 @@ def format_conversations(
     return blocks.sortWithinPartitions(*order).mapInArrow(format_all, _FORMATTED)
 
 
-def mask_spans(token_spans: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
+def mask_spans(token_spans: ArrayLike, spans: list[tuple[int, int]]) -> np.ndarray:
     """Whether each of the sorted `token_spans` overlaps any of the non-empty `spans`."""
-    mask = np.zeros(len(token_spans), bool)
+    starts, ends = np.ascontiguousarray(np.reshape(token_spans, (-1, 2)).T)
+    mask = np.zeros(len(starts), bool)
     for start, end in spans:
-        first = bisect_right(token_spans, start, key=itemgetter(1))
-        mask[first : bisect_left(token_spans, end, key=itemgetter(0))] |= start < end
+        if start < end:
+            mask[ends.searchsorted(start, "right") : starts.searchsorted(end)] = True
     return mask
 
 

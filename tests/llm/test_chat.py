@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barograph.llm.chat import ChatTemplate, format_conversations, mask_spans
+from barograph.llm.chat import ChatTemplate, format_conversations, mask_spans, offset_encoder
 from barograph.llm.corpus import tokenizer_file
 from barograph.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.builders import frame
@@ -39,6 +39,23 @@ def test_escaping_hides_every_control_string_and_can_be_undone(text):
     assert TEMPLATE.unescape(escaped) == text
 
 
+@pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])
+def encoders(request):
+    template = ChatTemplate(reserved=("<|startoftext|>", "<|endoftext|>"))
+    library = template.tokenizer(Path(tokenizer_file(request.param)).read_text(encoding="utf-8"))
+    return library, offset_encoder(library)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(text=st.lists(st.text() | st.sampled_from([*TEMPLATE.controls, *"é語 \n"])).map("".join))
+def test_ids_and_offsets_equal_the_librarys(encoders, text):
+    library, encode = encoders
+    expected = library.encode(text, add_special_tokens=False)
+    ids, offsets = encode(text)
+    assert ids.tolist() == expected.ids
+    assert list(map(tuple, offsets.tolist())) == expected.offsets
+
+
 def test_a_mask_covers_the_tokens_that_overlap_a_span():
     tokens = [(0, 2), (2, 3), (2, 3), (3, 6), (6, 9), (9, 10)]
     assert mask_spans(tokens, [(2, 4), (7, 7)]).tolist() == [False, True, True, True, False, False]
