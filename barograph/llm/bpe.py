@@ -5,8 +5,7 @@ be cut between them, the fragments encoded independently, and their ids concaten
 those of the tokenizers library. Neither direction shuffles anything.
 """
 
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from barograph.llm.batches import annotate, lists_of, map_batches
 from barograph.llm.vocabulary import Vocabulary
-from barograph.llm.workers import BoundedCache, on_workers
+from barograph.llm.workers import on_workers
 
 _IDS_PER_SLICE = 1 << 19
 # In UTF-8, these bytes continue a character, and every other byte starts one.
@@ -33,7 +32,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, with_decoded: bool = Fals
     worker = on_workers(docs.sparkSession, tokenizer_path, Codec)
 
     def encode(texts: pa.StringArray) -> list[pa.Array]:
-        id_lists = worker().encode(texts)
+        id_lists = worker().encode(texts.to_pylist())
         return [id_lists, worker().decode(id_lists)] if with_decoded else [id_lists]
 
     columns = "token_ids array<int>" + (", decoded string" if with_decoded else "")
@@ -61,34 +60,33 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class Codec:
-    """One worker's vocabulary, with a cache of each pre-token's packed ids."""
+    """Encodes and decodes batches of texts in one worker."""
 
     def __init__(self, definition: str) -> None:
         vocabulary = self._vocabulary = Vocabulary(definition)
-        self._packed = BoundedCache(lambda word: array("i", vocabulary.encode(word)).tobytes())
         self._tokens = pa.array([*vocabulary.decoded_tokens(), None], pa.binary())
         self._separator = b"" if vocabulary.decodes_to_bytes else b" "
 
-    def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        """The ids of each text."""
-        rows = list(map(self._pack, texts.to_pylist()))
-        ids = np.frombuffer(b"".join(rows), np.int32)
-        return lists_of(ids, [len(row) // ids.itemsize for row in rows])
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text. A pre-token is encoded once however often a block has it."""
+        ids, sizes = [pa.array([], pa.int32())], np.zeros(len(texts), np.int64)
+        for rows, words in self._vocabulary.splitter.split(texts):
+            id_lists = self._vocabulary.encode(words.dictionary).take(words.indices)
+            ids.append(id_lists.flatten())
+            np.add.at(sizes, rows, np.diff(id_lists.offsets).astype(np.int64))
+        return lists_of(pa.concat_arrays(ids), sizes)
 
-    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """A text's ids, and each token's start and end in code points.
+    def encode_with_offsets(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's ids, and each token's start and end in code points.
 
         The vocabulary must decode to exactly the bytes that it was given. Tokens that share a
         character all span it.
         """
-        ids = np.frombuffer(self._pack(text), np.int32)
-        touched, started = self._extents.take(ids, axis=1)
-        ends = started.cumsum()
-        return ids, np.array([ends - touched, ends]).T
-
-    def _pack(self, text: str) -> bytes:
-        blocks = self._vocabulary.pre_tokens(text)
-        return b"".join(b"".join(map(self._packed.__getitem__, block)) for block in blocks)
+        for row in self.encode(texts):
+            ids = row.values.to_numpy()
+            touched, started = self._extents.take(ids, axis=1)
+            ends = started.cumsum()
+            yield ids, np.array([ends - touched, ends]).T
 
     @cached_property
     def _extents(self) -> np.ndarray:

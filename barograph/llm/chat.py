@@ -96,8 +96,10 @@ class ChatTemplate:
         return tokenizer
 
 
-def offset_encoder(tokenizer: Tokenizer) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
-    """A function that gives a text's ids, and each token's start and end in code points.
+def offset_encoder(
+    tokenizer: Tokenizer,
+) -> Callable[[list[str]], Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """A function that gives each text's ids, and each token's start and end in code points.
 
     Plain byte-level tokens spell the text exactly, so their offsets follow from their lengths. Any
     other tokenizer has to track its own, which is slower.
@@ -106,9 +108,10 @@ def offset_encoder(tokenizer: Tokenizer) -> Callable[[str], tuple[np.ndarray, np
     if tokenizer.decoder and kind_of(json.loads(definition)) == BYTE_LEVEL:
         return Codec(definition).encode_with_offsets
 
-    def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        return np.int32(encoding.ids), np.int64(encoding.offsets).reshape(-1, 2)
+    def encode(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for text in texts:
+            encoding = tokenizer.encode(text, add_special_tokens=False)
+            yield np.int32(encoding.ids), np.int64(encoding.offsets).reshape(-1, 2)
 
     return encode
 
@@ -145,7 +148,7 @@ def format_conversations(
     )
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
-    def format_part(rows: list[dict]) -> dict:
+    def render(rows: list[dict]) -> dict:
         pieces, trained, length = [], [], 0
         for row in rows:
             head = template.start + template.escape(row["role"] or "") + template.separator
@@ -154,18 +157,18 @@ def format_conversations(
                 unmasked_end = 0 if train_on_end else len(template.end)
                 trained.append((length + len(head), length + len(pieces[-1]) - unmasked_end))
             length += len(pieces[-1])
-        formatted = "".join(pieces)
-        ids, offsets = encoder()(formatted)
-        return {"formatted": formatted, "token_ids": ids, "loss_mask": mask_spans(offsets, trained)}
+        return {"formatted": "".join(pieces), "trained": trained}
 
     def format_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches) for row in batch.to_pylist())
         parts = (
-            {"conv_id": conv_id, "block": block, "part": number, **format_part(part)}
+            {"conv_id": conv_id, "block": block, "part": number, **render(part)}
             for (conv_id, block), group in groupby(rows, itemgetter("conv_id", "block"))
             for number, part in enumerate(_runs(group, "text", chars_per_part))
         )
         for run in _runs(parts, "formatted", _CHARS_PER_BATCH):
+            for part, (ids, offsets) in zip(run, encoder()([part["formatted"] for part in run])):
+                part.update(token_ids=ids, loss_mask=mask_spans(offsets, part["trained"]))
             yield pa.RecordBatch.from_pylist(run, schema)
 
     block = turn_block(turns_per_block).alias("block")

@@ -5,22 +5,25 @@ lengths of the corpus's frequent pre-tokens. A miss goes to the worker's own cac
 it. Neither texts nor their pre-tokens leave the task that read them.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import filterfalse, repeat
+from itertools import repeat
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.llm.batches import annotate, slices, texts_of
 from barograph.llm.vocabulary import Vocabulary
-from barograph.llm.workers import LONGEST_CACHED, BoundedCache, on_workers
+from barograph.llm.workers import CACHE_ENTRIES, LONGEST_CACHED, on_workers
 
 TABLE_ENTRIES = 100_000
 SUMMARY_ENTRIES = 40_000
 
+_BLOCKS_PER_SUMMARY = 6
+
 
 def frequent_lengths(
     docs: DataFrame, tokenizer_path: str, entries: int = TABLE_ENTRIES
@@ -33,27 +36,33 @@ def frequent_lengths(
     worker = on_workers(docs.sparkSession, tokenizer_path, Vocabulary)
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+        seen = []
         for part in slices(batches):
-            for text in texts_of(part).to_pylist():
-                for block in worker().pre_tokens(text):
-                    seen.update(block)
-                    if len(seen) > 8 * SUMMARY_ENTRIES:
-                        seen = _heaviest(seen)
-        if seen := _heaviest(seen):
-            yield pa.record_batch({"pre_token": list(seen), "uses": list(seen.values())})
+            for _, words in worker().splitter.split(texts_of(part).to_pylist()):
+                tally = {"pre_token": words.dictionary, "uses": np.bincount(words.indices)}
+                seen.append(pa.table(tally).filter(_is_short(words.dictionary)))
+                if len(seen) > _BLOCKS_PER_SUMMARY:
+                    seen = [_heaviest(seen)]
+        if seen:
+            yield from _heaviest(seen).to_batches()
 
     summaries = docs.select("text").mapInArrow(summarise, "pre_token string, uses long")
     totals = summaries.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
     frequent = totals.orderBy(F.desc("uses"), "pre_token").limit(entries).toArrow()["pre_token"]
     vocabulary = Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return {word: len(vocabulary.encode(word)) for word in frequent.to_pylist()}
+    lengths = vocabulary.encode(frequent.combine_chunks().cast(pa.string())).value_lengths()
+    return dict(zip(frequent.to_pylist(), lengths.to_pylist()))
+
 
+def _is_short(words: pa.StringArray) -> np.ndarray:
+    return pc.utf8_length(words).to_numpy() <= LONGEST_CACHED
 
-def _heaviest(seen: Counter) -> Counter:
-    repeated = [word for word, uses in seen.items() if uses > 1 and len(word) <= LONGEST_CACHED]
-    repeated.sort(key=seen.__getitem__, reverse=True)
-    return Counter({word: seen[word] for word in repeated[:SUMMARY_ENTRIES]})
+
+def _heaviest(tallies: list[pa.Table]) -> pa.Table:
+    by_word = pa.concat_tables(tallies).group_by("pre_token", use_threads=False)
+    totals = by_word.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"})
+    repeated = totals.filter(pc.greater(totals["uses"], 1))
+    return repeated.sort_by([("uses", "descending")]).slice(0, SUMMARY_ENTRIES)
 
 
 def count_tokens(
@@ -68,21 +77,39 @@ def count_tokens(
     if lengths is None:
         lengths = frequent_lengths(docs, tokenizer_path)
     first_tier = docs.sparkSession.sparkContext.broadcast(lengths)
-
-    def second_tier(definition: str) -> tuple[Vocabulary, BoundedCache]:
-        vocabulary = Vocabulary(definition)
-        return vocabulary, BoundedCache(lambda word: len(vocabulary.encode(word)))
-
-    worker = on_workers(docs.sparkSession, tokenizer_path, second_tier)
-
-    def count(text: str) -> int:
-        table, (vocabulary, cache) = first_tier.value, worker()
-        return sum(
-            sum(map(table.get, block, repeat(0)))
-            + sum(map(cache.__getitem__, filterfalse(table.__contains__, block)))
-            for block in vocabulary.pre_tokens(text)
-        )
-
-    return annotate(
-        docs, lambda texts: [list(map(count, texts.to_pylist()))], "n_tokens long", keep_text=False
-    )
+    second_tier = on_workers(docs.sparkSession, tokenizer_path, TokenCounter)
+
+    def count(texts: pa.StringArray) -> list[np.ndarray]:
+        return [second_tier().count(texts.to_pylist(), first_tier.value)]
+
+    return annotate(docs, count, "n_tokens long", keep_text=False)
+
+
+class TokenCounter:
+    """One worker's vocabulary and `cache` of lengths, which starts afresh when it is full."""
+
+    def __init__(self, definition: str, capacity: int = CACHE_ENTRIES) -> None:
+        self._vocabulary, self._capacity = Vocabulary(definition), capacity
+        self.cache: dict[str, int] = {}
+
+    def count(self, texts: list[str], table: dict[str, int]) -> np.ndarray:
+        """The number of tokens in each text. Only pre-tokens that `table` lacks are cached."""
+        counts = np.zeros(len(texts), np.int64)
+        for rows, words in self._vocabulary.splitter.split(texts):
+            np.add.at(counts, rows, self._lengths(words.dictionary, table).take(words.indices))
+        return counts
+
+    def _lengths(self, words: pa.StringArray, table: dict[str, int]) -> np.ndarray:
+        keys, lengths = words.to_numpy(zero_copy_only=False), np.zeros(len(words), np.int64)
+        missed = np.arange(len(words))
+        for tier in (table, self.cache):
+            lengths[missed] = np.fromiter(map(tier.get, keys[missed], repeat(0)), np.int64)
+            missed = missed[lengths[missed] == 0]
+        new = words.take(missed)
+        lengths[missed] = self._vocabulary.encode(new).value_lengths()
+
+        kept = missed[_is_short(new)][: self._capacity]
+        if len(self.cache) + len(kept) > self._capacity:
+            self.cache.clear()
+        self.cache.update(zip(keys[kept], lengths[kept].tolist()))
+        return lengths

@@ -1,25 +1,16 @@
 """A byte-level BPE vocabulary in the `tokenizer.json` format, as the workers use it."""
 
 import json
-import re
-import unicodedata
-from collections.abc import Iterator
-from functools import cache
 
-import regex
-from tokenizers import Tokenizer
-from tokenizers.models import BPE
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-BYTE_LEVEL, WORD_LEVEL = "byte-level", "word-level"
+from barograph.llm.merges import Merges, bytes_of
+from barograph.llm.pre_tokens import Splitter
 
-_BLOCK_CHARS = 1 << 18
+BYTE_LEVEL, WORD_LEVEL = "byte-level", "word-level"
 
-# The pre-tokens of each kind, over the classes of letters, numbers and white space.
-_PRE_TOKENS = {
-    BYTE_LEVEL: " ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+",
-    WORD_LEVEL: "[{L}]+|'(?:s|t|re|ve|m|ll|d)|[{N}]|[^{S}{L}{N}]+",
-}
-_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 # How a file of the word-level kind states its splitting and normalisation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {
@@ -33,120 +24,37 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Under either pattern, no pre-token reaches across this place.
-_BLOCK_END = re.compile(r"(?<=[!-~]) ")
-# Long-settled characters, on whose class, case and composition Python and the tokenizers library
-# agree whatever their Unicode versions: Latin, Greek without capital sigma, Cyrillic, punctuation,
-# the euro sign, kana, Han and Hangul. Texts with any other character are split by the library.
-SETTLED_RANGES = [
-    (0x0000, 0x03A1),
-    (0x03A4, 0x052F),
-    (0x2000, 0x2064),
-    (0x20AC, 0x20AC),
-    (0x3000, 0x30FF),
-    (0x4E00, 0x9FA5),
-    (0xAC00, 0xD7A3),
-]
-_UNSETTLED = re.compile(f"[^{''.join(f'{low:c}-{high:c}' for low, high in SETTLED_RANGES)}]")
-
-# Vocabularies spell printable bytes as themselves, and the others as U+0100 and up.
-_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = {byte: byte for byte in range(256)} | dict(zip(_UNPRINTABLE, range(256, 512)))
-_BYTE_OF = {letter: byte for byte, letter in _SPELLING.items()}
 
 
 class Vocabulary:
-    """Splits texts into pre-tokens, and encodes each in fragments between forced boundaries."""
+    """A tokenizer file's `splitter`, `merges` and special strings."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        model, kind = spec["model"], kind_of(spec)
-        if kind is None:
+        if (kind := kind_of(spec)) is None:
             raise ValueError("Only plain byte-level BPE and its lower-casing form are supported.")
-        self._folds_case = kind == WORD_LEVEL
-        self._pattern = _settled_pattern(kind)
-        no_model = {"model": {**model, "vocab": {}, "merges": []}, "added_tokens": []}
-        self._rules = Tokenizer.from_str(json.dumps(spec | no_model))
-
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._ids = model["vocab"]
+        self._ids = spec["model"]["vocab"]
+        self.splitter = Splitter(self._special_ids, by_words=kind == WORD_LEVEL)
+        self.merges = Merges(spec["model"])
         self.decodes_to_bytes = spec["decoder"] is not None
 
-        word_end = model["end_of_word_suffix"] or ""
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        self._inner = self._final = BPE(self._ids, merges, cache_capacity=0)
-        if word_end:
-            self._final = BPE(self._ids, merges, cache_capacity=0, end_of_word_suffix=word_end)
-        spelled = [token.removesuffix(word_end) for token in self._ids]
-        self._joinable = {pair for token in spelled for pair in zip(token, token[1:])}
-
-    def pre_tokens(self, text: str) -> Iterator[list[str]]:
-        """The pre-tokens and special strings of a text in order, a block of the text at a time."""
-        for place, piece in enumerate(self._specials.split(text)):
-            if place % 2:
-                yield [piece]
-                continue
-            start = 0
-            while start < len(piece):
-                cut = _BLOCK_END.search(piece, start + _BLOCK_CHARS)
-                end = cut.start() if cut else len(piece)
-                yield self._split(piece[start:end])
-                start = end
-
-    def _split(self, text: str) -> list[str]:
-        if not _UNSETTLED.search(text):
-            normal = unicodedata.normalize("NFC", text).lower() if self._folds_case else text
-            # A settled letter and its accent may compose to a character that isn't settled.
-            if not (self._folds_case and _UNSETTLED.search(normal)):
-                return self._pattern.findall(normal)
-        normal = self._rules.normalizer.normalize_str(text) if self._folds_case else text
-        spelled = self._rules.pre_tokenizer.pre_tokenize_str(normal)
-        return [letters.translate(_BYTE_OF).encode("latin-1").decode() for letters, _ in spelled]
-
-    def fragments(self, pre_token: str) -> list[str]:
-        """Cut between every two bytes that stand side by side in no token.
-
-        No merge can reach across such a cut, so the fragments can be encoded independently.
-        """
-        letters = pre_token.encode().decode("latin-1").translate(_SPELLING)
-        if self._joinable.issuperset(zip(letters, letters[1:])):
-            return [letters]
-        pairs = enumerate(zip(letters, letters[1:]), 1)
-        cuts = [0, *[place for place, pair in pairs if pair not in self._joinable], len(letters)]
-        return [letters[start:end] for start, end in zip(cuts, cuts[1:])]
-
-    def encode(self, pre_token: str) -> list[int]:
-        """The ids of a pre-token's fragments in a row. Only the last one ends the word."""
-        if pre_token in self._special_ids:
-            return [self._special_ids[pre_token]]
-        *inner, last = self.fragments(pre_token)
-        tokens = [token for fragment in inner for token in self._inner.tokenize(fragment)]
-        return [token.id for token in tokens + self._final.tokenize(last)]
+    def encode(self, pre_tokens: pa.StringArray) -> pa.ListArray:
+        """The ids of each pre-token. A special string has one of its own."""
+        merged = self.merges.encode(pre_tokens)
+        special = pa.array([[id_] for id_ in self._special_ids.values()], merged.type)
+        numbers = pc.index_in(pre_tokens, pa.array(list(self._special_ids), pa.string()))
+        chosen = pc.coalesce(numbers, pa.array(len(special) + np.arange(len(merged))))
+        return pa.concat_arrays([special, merged]).take(chosen)
 
     def decoded_tokens(self) -> list[bytes | None]:
         """By id, what a token adds to a decoded text: its bytes or, without a decoder, its name."""
         decoded = {id_: token.encode() for token, id_ in self._special_ids.items()}
         for token, id_ in self._ids.items():
-            as_bytes = token.translate(_BYTE_OF).encode("latin-1")
-            decoded.setdefault(id_, as_bytes if self.decodes_to_bytes else token.encode())
+            decoded.setdefault(id_, bytes_of(token) if self.decodes_to_bytes else token.encode())
         return [decoded.get(id_) for id_ in range(max(decoded) + 1)]
 
 
-@cache
-def _settled_pattern(kind: str) -> re.Pattern:
-    """The pre-token pattern for settled characters. Spelled-out classes match twice as fast."""
-    blocks = ["".join(map(chr, range(low, high + 1))) for low, high in SETTLED_RANGES]
-
-    def spelled_out(members: str) -> str:
-        runs = [run for block in blocks for run in regex.findall(f"{members}+", block)]
-        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
-
-    classes = {name: spelled_out(members) for name, members in _CLASSES.items()}
-    return re.compile(_PRE_TOKENS[kind].format_map(classes))
-
-
 def kind_of(spec: dict) -> str | None:
     """The kind of vocabulary in a parsed file; None if it has options that would be misread."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}

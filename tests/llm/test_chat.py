@@ -51,7 +51,7 @@ def encoders(request):
 def test_ids_and_offsets_equal_the_librarys(encoders, text):
     library, encode = encoders
     expected = library.encode(text, add_special_tokens=False)
-    ids, offsets = encode(text)
+    _, (ids, offsets), _ = encode(["before é ", text, "'s after"])
     assert ids.tolist() == expected.ids
     assert list(map(tuple, offsets.tolist())) == expected.offsets
 

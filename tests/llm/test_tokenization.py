@@ -1,19 +1,24 @@
 """Encoding, decoding and counting against the tokenizers library."""
 
 import json
+import sys
+from itertools import batched, product
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barograph.llm.bpe import decode_ids, encode_texts
+from barograph.llm.bpe import Codec, decode_ids, encode_texts
 from barograph.llm.corpus import tokenizer_file
+from barograph.llm.merges import LONGEST_IN_STEP
+from barograph.llm.pre_tokens import SETTLED_RANGES
 from barograph.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from barograph.llm.token_counts import count_tokens, frequent_lengths
-from barograph.llm.vocabulary import SETTLED_RANGES, Vocabulary
+from barograph.llm.token_counts import TokenCounter, count_tokens, frequent_lengths
+from barograph.llm.vocabulary import Vocabulary
 from barograph.llm.workers import BoundedCache
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -36,31 +41,71 @@ def vocabulary(path) -> Vocabulary:
     return Vocabulary(Path(path).read_text(encoding="utf-8"))
 
 
+@pytest.fixture(scope="module")
+def codec(path) -> Codec:
+    return Codec(Path(path).read_text(encoding="utf-8"))
+
+
 def expected_ids(library: Tokenizer, text: str | None) -> list[int]:
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-def own_ids(vocabulary: Vocabulary, text: str) -> list[int]:
-    return [i for block in vocabulary.pre_tokens(text) for w in block for i in vocabulary.encode(w)]
+def assert_same_ids(codec: Codec, library: Tokenizer, texts: list[str]) -> None:
+    for text, ids in zip(texts, codec.encode(texts).to_pylist(), strict=True):
+        assert ids == expected_ids(library, text), ascii(text)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(text=st.text() | st.text("ab'sΣ İ\n\t1.é\x1c\xa0"))
-def test_any_text_is_encoded_as_by_the_library(vocabulary, library, text):
-    assert own_ids(vocabulary, text) == expected_ids(library, text)
+@given(texts=st.lists(st.text() | st.text("ab'sΣ İ\n\t1.é\x1c\xa0")))
+def test_any_texts_are_encoded_as_by_the_library(codec, library, texts):
+    assert_same_ids(codec, library, texts)
+
 
+def test_every_short_sequence_of_classes_is_split_as_by_the_library(codec, library):
+    parts = ["'", "s", "l", "re", " ", "\n", "1", "\0", "<|endoftext|>"]
+    assert_same_ids(codec, library, ["".join(text) for text in product(parts, repeat=5)])
 
-def test_python_and_the_library_agree_on_every_settled_character(vocabulary, library):
+
+def test_python_and_the_library_agree_on_every_settled_character(codec, library):
     for low, high in SETTLED_RANGES:
         accent = "\N{COMBINING ACUTE ACCENT}"
         texts = [f"a{c:c}1{c:c}.{c:c} e{c:c}{accent} " for c in range(low, high + 1)]
-        for text in ["".join(texts), *texts]:
-            assert own_ids(vocabulary, text) == expected_ids(library, text)
+        assert_same_ids(codec, library, ["".join(texts), *texts, *map(chr, range(low, high + 1))])
+
+
+def test_characters_of_every_plane_are_encoded_as_by_the_library(codec, library):
+    points = [*range(0, 0xD800, 7), *range(0xE000, 0x20000, 7), *range(0x20000, sys.maxunicode, 97)]
+    texts = ["".join(f"a{c:c}'s {c:c}" for c in some) for some in batched(points, 50)]
+    assert_same_ids(codec, library, texts)
+
+
+def test_fragments_of_every_length_merge_in_the_librarys_order(codec, library):
+    sizes = range(1, 2 * LONGEST_IN_STEP)
+    words = [(unit * size)[:size] for unit in ("a", "an", "thaner", "=", "é") for size in sizes]
+    assert_same_ids(codec, library, [*words, *[f"{word}qjoin" for word in words]])
 
 
 def test_words_are_cut_between_bytes_that_no_token_joins(vocabulary):
-    assert vocabulary.fragments("the") == ["the"]
-    assert vocabulary.fragments("iraqjoin") == ["iraq", "join"]
+    fragments = vocabulary.merges.fragments(pa.array(["the", "iraqjoin"]))
+    assert ["theiraqjoin"[start:end] for start, end in fragments] == ["the", "iraq", "join"]
+
+
+def test_the_size_of_blocks_changes_no_pre_token(vocabulary):
+    texts = [*filter(None, ODD_TEXTS), "Он  сказал:\xa0 \N{COMBINING ACUTE ACCENT}да \x85 it 's"]
+
+    def split(block_chars: int) -> list[tuple[int, str]]:
+        blocks = vocabulary.splitter.split(texts, block_chars)
+        return [pair for rows, words in blocks for pair in zip(rows, words.to_pylist())]
+
+    assert split(1) == split(7) == split(10**6)
+
+
+def test_counts_stay_exact_while_the_cache_overflows(path, library):
+    counter = TokenCounter(Path(path).read_text(encoding="utf-8"), capacity=50)
+    for size in (10, 20, 20, 500, 30):
+        text = prose(Random(size), size)
+        assert counter.count([text], {}).tolist() == [len(expected_ids(library, text))]
+        assert 0 < len(counter.cache) <= 50
 
 
 def test_ids_and_decoded_texts_equal_the_librarys(spark, path, library, capsys):
