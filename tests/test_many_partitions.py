@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barograph import schemas
 from barograph.plans.curation import load
 from barograph.schemas import CELSIUS
+from barograph.sources.store import ForecastStore
 from tests.builders import at, curated_row, document, frame, raw_object, values
 from tests.stops import stored_files
 
@@ -56,3 +57,19 @@ def test_an_append_computes_its_rows_once(spark, store):
     passed = spark.sparkContext.accumulator(0)
     store.curated.append(counted(curated(spark, ("a", 0, 1.0), ("b", 30, 2.0)), passed))
     assert passed.value == 2 and values(spark.table(store.table_name), CELSIUS) == [1.0, 2.0]
+
+
+def test_any_session_lists_many_folders_in_few_tasks(spark, store):
+    session, context = spark.newSession(), spark.sparkContext
+    table = ForecastStore(session, store.root, store.table_name).curated
+    count = 50 + 4 * context.defaultParallelism
+    store.curated.append(curated(spark, *[("a", 24 * day, 1.0) for day in range(count)]))
+    context.setLocalProperty("spark.jobGroup.id", table.name)
+    try:
+        assert len(table.read().collect()) == count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(table.name))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages) < count
