@@ -73,3 +73,10 @@ def test_any_session_lists_many_folders_in_few_tasks(spark, store):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(table.name))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages) < count
+
+
+def test_any_session_scans_many_small_files_in_few_tasks(spark, store):
+    cores = spark.sparkContext.defaultParallelism
+    store.curated.append(curated(spark, *[("a", 24 * day, 1.0) for day in range(70 * cores)]))
+    table = ForecastStore(spark.newSession(), store.root, store.table_name).curated
+    assert table.read().rdd.getNumPartitions() < 2 * cores
