@@ -1,5 +1,6 @@
 """What each partition costs, which decides the time of a table with one per location and day."""
 
+from threading import Barrier
 from unittest.mock import patch
 
 from pyspark import Accumulator
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from barograph import schemas
-from barograph.plans.curation import load
+from barograph.plans.curation import catalog, load
 from barograph.schemas import CELSIUS
+from barograph.sources.layout import Layout
 from barograph.sources.store import ForecastStore
 from tests.builders import at, curated_row, document, frame, raw_object, values
 from tests.stops import stored_files
@@ -80,3 +82,17 @@ def test_any_session_scans_many_small_files_in_few_tasks(spark, store):
     store.curated.append(curated(spark, *[("a", 24 * day, 1.0) for day in range(70 * cores)]))
     table = ForecastStore(spark.newSession(), store.root, store.table_name).curated
     assert table.read().rdd.getNumPartitions() < 2 * cores
+
+
+def test_many_partitions_are_registered_by_statements_that_overlap(spark, store):
+    table, both = store.curated, Barrier(2, timeout=20)
+    table.write_folders(curated(spark, *[(str(n), 0, 1.0) for n in range(1000)]))
+    clause = Layout._partition_clause
+
+    def in_step(*arguments) -> str:
+        both.wait()
+        return clause(*arguments)
+
+    with patch.object(Layout, "_partition_clause", in_step):
+        catalog.register(table)
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 1000
