@@ -1,18 +1,22 @@
 """What each partition costs, which decides the time of a table with one per location and day."""
 
+from collections.abc import Callable
 from threading import Barrier
 from unittest.mock import patch
 
+import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from barograph import schemas
 from barograph.plans.curation import catalog, load
+from barograph.plans.ingestion import cycle
 from barograph.schemas import CELSIUS
 from barograph.sources.layout import Layout
+from barograph.sources.providers import RecordedProvider
 from barograph.sources.store import ForecastStore
-from tests.builders import at, curated_row, document, frame, raw_object, values
+from tests.builders import at, curated_row, document, frame, location, raw_object, response, values
 from tests.stops import stored_files
 
 
@@ -96,3 +100,22 @@ def test_many_partitions_are_registered_by_statements_that_overlap(spark, store)
     with patch.object(Layout, "_partition_clause", in_step):
         catalog.register(table)
     assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 1000
+
+
+@pytest.fixture
+def responses(spark, store) -> DataFrame:
+    """One answer, for the store's only location."""
+    store.config.append(frame(spark, [location(1, "a")], schemas.CONFIG))
+    return frame(spark, [response(1, "a", at(), document([1.0]))], schemas.RESPONSES)
+
+
+def assert_loads_without_hadoop_outputs(store: ForecastStore, job: Callable[[], object]) -> None:
+    with spying(DataFrameWriter, "parquet") as writes:
+        job()
+    assert store.curated.path not in [call.args[1] for call in writes.call_args_list]
+    assert values(store.spark.table(store.table_name), CELSIUS) == [1.0]
+
+
+def test_a_cycle_needs_no_hadoop_output_per_partition(store, responses):
+    provider = RecordedProvider(responses)
+    assert_loads_without_hadoop_outputs(store, lambda: cycle.run_cycle(store, provider, at()))
