@@ -119,3 +119,7 @@ def assert_loads_without_hadoop_outputs(store: ForecastStore, job: Callable[[],
 def test_a_cycle_needs_no_hadoop_output_per_partition(store, responses):
     provider = RecordedProvider(responses)
     assert_loads_without_hadoop_outputs(store, lambda: cycle.run_cycle(store, provider, at()))
+
+
+def test_a_once_only_replay_needs_no_hadoop_output_per_partition(store, responses):
+    assert_loads_without_hadoop_outputs(store, lambda: cycle.replay_once_only(store, responses))
