@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from barograph import schemas
-from barograph.plans.curation import catalog, load
+from barograph.plans.curation import catalog, load, maintenance
 from barograph.plans.ingestion import cycle
 from barograph.schemas import CELSIUS
 from barograph.sources.layout import Layout
+from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.providers import RecordedProvider
 from barograph.sources.store import ForecastStore
 from tests.builders import at, curated_row, document, frame, location, raw_object, response, values
-from tests.stops import stored_files
+from tests.stops import local_path, stored_files
 
 
 def curated(spark, *rows: tuple) -> DataFrame:
@@ -123,3 +124,22 @@ def test_a_cycle_needs_no_hadoop_output_per_partition(store, responses):
 
 def test_a_once_only_replay_needs_no_hadoop_output_per_partition(store, responses):
     assert_loads_without_hadoop_outputs(store, lambda: cycle.replay_once_only(store, responses))
+
+
+def unreadable_once_partitions_are_chosen():
+    """The damage is made up: opening a file of the table again would fail."""
+    read_partitions = PartitionedTable.read_partitions
+
+    def damage_then_read(table: PartitionedTable, *arguments) -> DataFrame:
+        for path in local_path(table.path).rglob("*.parquet"):
+            path.write_bytes(b"damaged")
+        return read_partitions(table, *arguments)
+
+    return patch.object(PartitionedTable, "read_partitions", damage_then_read)
+
+
+def test_compaction_does_not_open_the_files_again_to_rewrite_them(spark, store):
+    store.curated.append(curated(spark, ("a", 0, 1.0), ("a", 0, 1.0), ("a", 1, 2.0)))
+    with unreadable_once_partitions_are_chosen():
+        maintenance.compact(store.curated)
+    assert values(store.curated.read(), CELSIUS) == [1.0, 2.0]
