@@ -143,3 +143,9 @@ def test_compaction_does_not_open_the_files_again_to_rewrite_them(spark, store):
     with unreadable_once_partitions_are_chosen():
         maintenance.compact(store.curated)
     assert values(store.curated.read(), CELSIUS) == [1.0, 2.0]
+
+
+def test_resuming_needs_no_hadoop_output_per_partition(spark, store):
+    objects = objects_of(spark, a=document([1.0]))
+    for _ in range(2):
+        assert_loads_without_hadoop_outputs(store, lambda: load.resume_load(store.curated, objects))
