@@ -149,3 +149,11 @@ def test_resuming_needs_no_hadoop_output_per_partition(spark, store):
     objects = objects_of(spark, a=document([1.0]))
     for _ in range(2):
         assert_loads_without_hadoop_outputs(store, lambda: load.resume_load(store.curated, objects))
+
+
+def test_a_reload_does_not_open_the_files_again_to_rewrite_them(spark, store):
+    rows = [curated_row("a", at(), at(), 9.0), curated_row("a", at(-5), at(), 8.0)]
+    store.curated.append(frame(spark, rows, schemas.CURATED))
+    with unreadable_once_partitions_are_chosen():
+        maintenance.reload_objects(store.curated, objects_of(spark, a=document([1.0])))
+    assert values(store.curated.read(), CELSIUS) == [1.0, 8.0]
