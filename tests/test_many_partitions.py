@@ -157,3 +157,7 @@ def test_a_reload_does_not_open_the_files_again_to_rewrite_them(spark, store):
     with unreadable_once_partitions_are_chosen():
         maintenance.reload_objects(store.curated, objects_of(spark, a=document([1.0])))
     assert values(store.curated.read(), CELSIUS) == [1.0, 8.0]
+
+
+def test_a_backlog_needs_no_hadoop_output_per_partition(store, responses):
+    assert_loads_without_hadoop_outputs(store, lambda: cycle.replay_backlog(store, responses))
