@@ -161,3 +161,11 @@ def test_a_reload_does_not_open_the_files_again_to_rewrite_them(spark, store):
 
 def test_a_backlog_needs_no_hadoop_output_per_partition(store, responses):
     assert_loads_without_hadoop_outputs(store, lambda: cycle.replay_backlog(store, responses))
+
+
+def test_a_migration_does_not_open_the_files_again_to_rewrite_them(spark, store):
+    store.curated.append(curated(spark, ("a", 0, 9.0)))
+    objects = objects_of(spark, a=document([1.0], precipitation=[0.5]))
+    with unreadable_once_partitions_are_chosen():
+        maintenance.add_measures(store.curated, objects)
+    assert values(store.curated.read(), CELSIUS, "precipitation_mm") == [(9.0, 0.5)]
