@@ -17,6 +17,7 @@ from barograph.sources.layout import Layout
 from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.providers import RecordedProvider
 from barograph.sources.store import ForecastStore
+from barograph.streaming import loading
 from tests.builders import at, curated_row, document, frame, location, raw_object, response, values
 from tests.stops import local_path, stored_files
 
@@ -169,3 +170,12 @@ def test_a_migration_does_not_open_the_files_again_to_rewrite_them(spark, store)
     with unreadable_once_partitions_are_chosen():
         maintenance.add_measures(store.curated, objects)
     assert values(store.curated.read(), CELSIUS, "precipitation_mm") == [(9.0, 0.5)]
+
+
+def test_the_incremental_load_needs_no_hadoop_output_per_partition(spark, store):
+    objects = objects_of(spark, a=document([1.0]))
+    store.raw.write(objects)
+    loading.announce(store, objects)
+    assert_loads_without_hadoop_outputs(
+        store, lambda: loading.start_incremental_load(store).awaitTermination()
+    )
