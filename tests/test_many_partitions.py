@@ -18,6 +18,7 @@ from barograph.sources.partitioned import PartitionedTable
 from barograph.sources.providers import RecordedProvider
 from barograph.sources.store import ForecastStore
 from barograph.streaming import loading
+from barograph.streaming.runner import feed
 from tests.builders import at, curated_row, document, frame, location, raw_object, response, values
 from tests.stops import local_path, stored_files
 
@@ -179,3 +180,10 @@ def test_the_incremental_load_needs_no_hadoop_output_per_partition(spark, store)
     assert_loads_without_hadoop_outputs(
         store, lambda: loading.start_incremental_load(store).awaitTermination()
     )
+
+
+def test_the_streaming_ingestion_needs_no_hadoop_output_per_partition(store, responses):
+    (stream,) = feed(responses, F.unix_seconds("run_at"), 1)
+    assert_loads_without_hadoop_outputs(
+        store, lambda: loading.start_ingestion(store, stream).awaitTermination()
+    )
