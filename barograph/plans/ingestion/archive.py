@@ -60,6 +60,8 @@ def raw_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = archive_distinct_payloads(zone, read_table(spark, data_dir, "fetch_responses"))
 
     stored = zone.scan(prefix="").select("object_key", digest_of("payload").alias("file_digest"))
+    # A staged step hands Python the payloads in small batches.
+    stored = stage(stored, "digests")
     action = first_label({"kept": F.isnull("is_archived"), "replaced": F.col("existed")}, "added")
     return (
         stored.join(archived.withColumn("is_archived", F.lit(True)), "object_key", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import ColumnOrName
+from barograph.session import SMALL_ARROW_BATCHES, borrowing
 from barograph.sources.files import Folder
 from barograph.sources.long_names import KeyedFolder
 
@@ -40,7 +41,8 @@ def overlapped(call: Callable, *arguments: Iterable) -> list:
 
 def run_tasks(rows: DataFrame) -> None:
     """Compute `rows` for the effects of their tasks."""
-    rows.write.format("noop").mode("append").save()
+    with borrowing(rows.sparkSession, SMALL_ARROW_BATCHES):
+        rows.write.format("noop").mode("append").save()
 
 
 def walk(
