@@ -52,7 +52,7 @@ def canonicalise(text: str | None) -> str | None:
 @F.arrow_udf(StringType())
 def canonical_text(texts: pa.Array) -> pa.Array:
     """`canonicalise` as a column function."""
-    return pa.array([canonicalise(text) for text in texts.to_pylist()], pa.string())
+    return pa.array([canonicalise(text.as_py()) for text in texts], pa.string())
 
 
 def digest_of_canonical(canonical: ColumnOrName) -> Column:

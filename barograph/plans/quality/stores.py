@@ -8,7 +8,7 @@ from barograph.functions.digest import digest_of
 from barograph.functions.keys import file_name_of_key
 from barograph.operators.joins import salted_join
 from barograph.schemas import SOURCE_FILE
-from barograph.session import checkpoint
+from barograph.session import stage
 from barograph.sources.dataset import read_table
 
 
@@ -47,12 +47,13 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_digests(objects: DataFrame, log: DataFrame) -> DataFrame:
     """Compare each object's content with its logged digest, to find damaged or replaced files."""
-    actual = checkpoint(
+    actual = stage(
         objects.select(
             "object_key",
             file_name_of_key("object_key").alias("file_name"),
             digest_of("payload").alias("actual_digest"),
-        )
+        ),
+        "digests",
     )
     logged = log.groupBy("file_name").agg(F.min_by("file_digest", "id").alias("logged_digest"))
     status = {

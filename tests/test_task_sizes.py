@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from barograph import schemas
 from barograph.plans.ingestion import archive
+from barograph.plans.quality import stores
 from barograph.sources.file_jobs import run_tasks
 from tests.builders import frame, values
 
@@ -37,3 +38,10 @@ def test_archiving_hands_python_small_batches_in_any_session(spark, tmp_path):
     with patch.object(archive, "digest_of", batch_bytes):
         sizes = values(archive.raw_archive_write(session, str(tmp_path)), "file_digest")
     assert max(map(int, sizes)) < SMALL_BATCH_BYTES
+
+
+def test_a_digest_audit_hands_python_small_batches_in_any_session(spark):
+    session = spark.newSession()
+    with patch.object(stores, "digest_of", batch_bytes):
+        audit = stores.audit_digests(large_objects(session, 40), frame(session, [], schemas.LOG))
+    assert max(map(int, values(audit, "actual_digest"))) < SMALL_BATCH_BYTES
