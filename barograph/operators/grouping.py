@@ -1,4 +1,4 @@
-"""Picking the first of a group or of a table, and naming a table by its content."""
+"""Sizing a grouping, picking the first of a group or table, and naming a table by its content."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 
 from barograph.functions.utc import from_micros
 
+ROWS_PER_TASK = 500_000
+# Spark buffers a shuffle into more tasks than this, so tasks first grow to ten times their size.
+_UNBUFFERED_TASKS = 200
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame:
+    """Shuffle by `keys` into as many tasks as the rows need, for a grouping that merges few rows.
+
+    Left to itself, Spark would first group each piece of the scan in memory, and it cuts those by
+    compressed size, into tens of millions of rows. `rows` is counted, so it should be a scan.
+    """
+    spark = rows.sparkSession
+    needed = -(-rows.count() // (rows_per_task or ROWS_PER_TASK))
+    tasks = max(min(needed, _UNBUFFERED_TASKS), needed // 10, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
 
 def first_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each group. An aggregate, so that a hot group shrinks before the shuffle."""

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from barograph.functions.columns import all_of, first_label
 from barograph.functions.keys import location_of_file_name, time_of_file_name
-from barograph.functions.utc import calendar_columns
+from barograph.functions.utc import calendar_columns, utc_date
+from barograph.operators.bloom import BloomFilter
 from barograph.operators.flatten import readable_documents, temperature_rows
+from barograph.operators.grouping import dealt_by
 from barograph.schemas import CAPTURE, CELSIUS, LOCATION, SOURCE_FILE, VALID
 from barograph.session import stage
 from barograph.sources.dataset import read_table
@@ -22,12 +24,16 @@ def audit_loads(objects: DataFrame, curated: DataFrame) -> DataFrame:
     documents = stage(readable_documents(objects).select(*needed), "documents")
     names = documents.select(SOURCE_FILE)
     delivered = temperature_rows(documents).withColumn("is_stored", F.lit(False))
-    stored = curated.withColumn("is_stored", F.lit(True))
+    # Most files have expired, and this keeps their rows out of the shuffle.
+    name = F.xxhash64(SOURCE_FILE)
+    likely = curated.where(BloomFilter.of(names, name).may_contain(name))
+    stored = likely.withColumn("is_stored", F.lit(True))
+    rows = delivered.unionByName(stored).withColumn("day", utc_date(VALID))
 
     surplus = F.col("stored") - F.col("delivered")
     files = (
-        delivered.unionByName(stored)
-        .groupBy(SOURCE_FILE, VALID, CELSIUS)
+        dealt_by(rows, [SOURCE_FILE, "day"])
+        .groupBy(SOURCE_FILE, "day", VALID, CELSIUS)
         .agg(
             F.count_if(~F.col("is_stored")).alias("delivered"),
             F.count_if("is_stored").alias("stored"),

@@ -1,17 +1,21 @@
 """What one task holds at a time must not grow with the table."""
 
+import re
+from collections.abc import Callable
 from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from barograph import schemas
+from barograph.operators import grouping
 from barograph.plans.ingestion import archive
-from barograph.plans.quality import stores
+from barograph.plans.quality import loads, stores
 from barograph.sources.file_jobs import run_tasks
-from tests.builders import frame, values
+from tests.builders import at, curated_row, document, frame, raw_object, values
 
 SMALL_BATCH_BYTES = 5_000_000
 
@@ -45,3 +49,28 @@ def test_a_digest_audit_hands_python_small_batches_in_any_session(spark):
     with patch.object(stores, "digest_of", batch_bytes):
         audit = stores.audit_digests(large_objects(session, 40), frame(session, [], schemas.LOG))
     assert max(map(int, values(audit, "actual_digest"))) < SMALL_BATCH_BYTES
+
+
+@pytest.fixture
+def shuffles_of(capsys, monkeypatch) -> Callable[[DataFrame], list[int]]:
+    """Gives the number of tasks of each shuffle in a plan, last first, where a task takes a row."""
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 1)
+
+    def tasks(rows: DataFrame) -> list[int]:
+        rows.explain()
+        plan = capsys.readouterr().out
+        return list(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan)))
+
+    return tasks
+
+
+def hours(spark: SparkSession, count: int) -> DataFrame:
+    rows = [curated_row("a", at(), at(hour), 1.0) for hour in range(count)]
+    return frame(spark, rows, schemas.CURATED)
+
+
+def test_a_load_audit_takes_tasks_by_the_number_of_rows(spark, shuffles_of):
+    objects = frame(spark, [raw_object("a", at(), document([1.0] * 70))], schemas.RAW_OBJECTS)
+    audit = loads.audit_loads(objects, hours(spark, 60))
+    assert 130 in shuffles_of(audit)
+    assert values(audit, "matching_rows", "missing_rows", "extra_rows") == [(60, 10, 0)]
