@@ -13,6 +13,7 @@ from barograph.operators.readings import (
     latest_readings,
     precedence,
     readings,
+    readings_by_hour,
     usable_rows,
 )
 from barograph.operators.series import with_previous_time
@@ -27,7 +28,7 @@ DAYS_AHEAD = (0, 1, 3, 7, 14)
 def with_previous_reading(curated: DataFrame) -> DataFrame:
     """Readings, each with the `previous_capture` that covered its hour, and `previous_celsius`."""
     history = Window.partitionBy(*HOUR_KEY).orderBy(CAPTURE)
-    return readings(curated).withColumns(
+    return readings_by_hour(curated).withColumns(
         {
             "previous_capture": F.lag(CAPTURE).over(history),
             "previous_celsius": F.lag(CELSIUS).over(history),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barograph.functions.utc import DAY, elapsed, utc_date
-from barograph.operators.readings import HOUR_KEY, READING_KEY, usable_rows
+from barograph.operators.readings import HOUR_KEY, READING_KEY, latest_readings, usable_rows
 from barograph.plans.curation.serving import (
     READING,
     serving_table,
@@ -81,15 +81,15 @@ def start_revision_alerts(
     alerts, remembered = alerts_table(store), serving_table(store, "alert_baseline")
 
     def check(rows: DataFrame, _: int) -> None:
-        baseline = remembered.read_near(rows).join(rows, HOUR_KEY, "semi")
-        found = large_revisions(rows.unionByName(baseline))
-        found = found.withColumn("valid_date", utc_date(VALID))
         with Scratch(store.spark, "alerts") as scratch:
+            newest = scratch.stage(with_serving_partition(latest_readings(rows)))
+            baseline = scratch.stage(remembered.read_near(newest).join(newest, HOUR_KEY, "semi"))
+            found = large_revisions(rows.unionByName(baseline.select(rows.columns)))
+            found = found.withColumn("valid_date", utc_date(VALID))
             alerts.append_missing(scratch.stage(found), READING_KEY)
-        upsert_latest(remembered, rows)
+            upsert_latest(remembered, newest)
 
-    rows = with_serving_partition(usable_rows(curated))
-    writer = rows.writeStream.foreachBatch(check)
+    writer = usable_rows(curated).writeStream.foreachBatch(check)
     return start(writer, stream_folder(store, "revision_alerts"), every)
 
 

@@ -15,6 +15,7 @@ from barograph.operators import grouping
 from barograph.plans.ingestion import archive
 from barograph.plans.quality import loads, stores
 from barograph.sources.file_jobs import run_tasks
+from barograph.streaming.forecasts import large_revisions
 from tests.builders import at, curated_row, document, frame, raw_object, values
 
 SMALL_BATCH_BYTES = 5_000_000
@@ -74,3 +75,7 @@ def test_a_load_audit_takes_tasks_by_the_number_of_rows(spark, shuffles_of):
     audit = loads.audit_loads(objects, hours(spark, 60))
     assert 130 in shuffles_of(audit)
     assert values(audit, "matching_rows", "missing_rows", "extra_rows") == [(60, 10, 0)]
+
+
+def test_revisions_are_found_in_one_shuffle_sized_by_the_rows(spark, shuffles_of):
+    assert shuffles_of(large_revisions(hours(spark, 130))) == [130]
