@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from barograph import schemas
 from barograph.operators import grouping
+from barograph.operators.readings import verified_forecasts
 from barograph.plans.ingestion import archive
 from barograph.plans.quality import loads, stores
 from barograph.sources.file_jobs import run_tasks
@@ -79,3 +80,7 @@ def test_a_load_audit_takes_tasks_by_the_number_of_rows(spark, shuffles_of):
 
 def test_revisions_are_found_in_one_shuffle_sized_by_the_rows(spark, shuffles_of):
     assert shuffles_of(large_revisions(hours(spark, 130))) == [130]
+
+
+def test_forecasts_meet_their_outcomes_in_one_shuffle_sized_by_the_rows(spark, shuffles_of):
+    assert shuffles_of(verified_forecasts(hours(spark, 130))) == [130]
