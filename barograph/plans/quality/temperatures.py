@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.functions.numbers import finite, floor_div, rounded
-from barograph.functions.utc import HOUR, elapsed, shifted, whole
+from barograph.functions.utc import HOUR, elapsed, shifted, utc_date, whole
+from barograph.operators.grouping import dealt_by
 from barograph.operators.readings import CAPTURE_KEY, READING_KEY, readings
 from barograph.operators.requests import FORECAST_DAYS
 from barograph.operators.series import in_overlapping_blocks
@@ -19,7 +20,8 @@ LONGEST_FILLED_GAP = 7 * HOUR
 
 def check_completeness(curated: DataFrame, expected_hours: int = FORECAST_DAYS * 24) -> DataFrame:
     """Whether each source file has every hour of its horizon, once and with a temperature."""
-    hours = curated.groupBy(SOURCE_FILE, VALID).agg(
+    rows = dealt_by(curated.withColumn("day", utc_date(VALID)), [SOURCE_FILE, "day"])
+    hours = rows.groupBy(SOURCE_FILE, "day", VALID).agg(
         F.count("*").alias("copies"),
         F.count_if(F.isnull(CELSIUS)).alias("blanks"),
         F.min(finite(CELSIUS)).alias("lowest"),

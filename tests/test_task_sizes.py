@@ -14,7 +14,7 @@ from barograph import schemas
 from barograph.operators import grouping
 from barograph.operators.readings import verified_forecasts
 from barograph.plans.ingestion import archive
-from barograph.plans.quality import loads, stores
+from barograph.plans.quality import loads, stores, temperatures
 from barograph.sources.file_jobs import run_tasks
 from barograph.streaming.forecasts import large_revisions
 from tests.builders import at, curated_row, document, frame, raw_object, values
@@ -84,3 +84,9 @@ def test_revisions_are_found_in_one_shuffle_sized_by_the_rows(spark, shuffles_of
 
 def test_forecasts_meet_their_outcomes_in_one_shuffle_sized_by_the_rows(spark, shuffles_of):
     assert shuffles_of(verified_forecasts(hours(spark, 130))) == [130]
+
+
+def test_completeness_is_grouped_in_tasks_sized_by_the_rows(spark, shuffles_of):
+    files = temperatures.check_completeness(hours(spark, 70).union(hours(spark, 60)))
+    assert shuffles_of(files)[1:] == [130]
+    assert values(files, "row_count", "repeated_rows", "filled_hours") == [(130, 60, 70)]
