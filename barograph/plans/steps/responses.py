@@ -12,6 +12,7 @@ from barograph.functions.keys import (
     location_of_file_name,
     time_of_file_name,
 )
+from barograph.operators.bloom import BloomFilter
 from barograph.operators.captures import (
     captures_of,
     earliest_run,
@@ -19,11 +20,15 @@ from barograph.operators.captures import (
     good_documents,
     logged_since,
 )
+from barograph.operators.grouping import dealt_by
 from barograph.plans.ingestion.log import log_files
 from barograph.schemas import LOCATION
+from barograph.session import stage
 from barograph.sources.dataset import read_table
 from barograph.sources.store import ForecastStore
 
+DOCUMENTS_PER_TASK = 5_000
+
 
 def fetch_status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response can be used, or else why not."""
@@ -48,8 +53,17 @@ def volatile_field_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each good response as it is hashed and archived."""
-    documents = good_documents(read_table(spark, data_dir, "fetch_responses"))
-    return documents.select("response_id", "payload").distinct()
+    responses = read_table(spark, data_dir, "fetch_responses")
+    # Only rows that share their id can be repeats, so the other texts need no shuffle.
+    shared_ids = stage(responses.groupBy("response_id").count().where("count > 1"), "repeated")
+    key = F.xxhash64("response_id")
+    may_repeat = BloomFilter.of(shared_ids, key).may_contain(key)
+    doubtful = dealt_by(responses.where(may_repeat), ["response_id"], DOCUMENTS_PER_TASK)
+
+    def texts(rows: DataFrame) -> DataFrame:
+        return good_documents(rows).select("response_id", "payload")
+
+    return texts(responses.where(~may_repeat)).union(texts(doubtful).distinct())
 
 
 def capture_file_name(spark: SparkSession, data_dir: str) -> DataFrame:

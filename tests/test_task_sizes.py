@@ -15,9 +15,10 @@ from barograph.operators import grouping
 from barograph.operators.readings import verified_forecasts
 from barograph.plans.ingestion import archive
 from barograph.plans.quality import loads, stores, temperatures
+from barograph.plans.steps import responses
 from barograph.sources.file_jobs import run_tasks
 from barograph.streaming.forecasts import large_revisions
-from tests.builders import at, curated_row, document, frame, raw_object, values
+from tests.builders import at, curated_row, document, frame, raw_object, response, values
 
 SMALL_BATCH_BYTES = 5_000_000
 
@@ -90,3 +91,13 @@ def test_completeness_is_grouped_in_tasks_sized_by_the_rows(spark, shuffles_of):
     files = temperatures.check_completeness(hours(spark, 70).union(hours(spark, 60)))
     assert shuffles_of(files)[1:] == [130]
     assert values(files, "row_count", "repeated_rows", "filled_hours") == [(130, 60, 70)]
+
+
+def test_only_texts_that_may_repeat_are_compared(spark, tmp_path, shuffles_of):
+    rows = [response(1, "a", at(), '{"b": 1}')] * 129 + [response(1, "a", at(), "{}")]
+    rows += [response(2, "a", at(), "{ }"), response(3, "a", at(), None)]
+    frame(spark, rows, schemas.RESPONSES).write.parquet(str(tmp_path / "fetch_responses.parquet"))
+    with patch.object(responses, "DOCUMENTS_PER_TASK", 1):
+        texts = responses.canonical_json(spark, str(tmp_path))
+    assert 130 in shuffles_of(texts)
+    assert values(texts, "response_id", "payload") == [(1, '{"b":1}'), (1, "{}"), (2, "{}")]
