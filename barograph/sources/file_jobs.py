@@ -30,7 +30,9 @@ def spread(rows: DataFrame, name: str) -> DataFrame:
     """File access costs per name, not per byte, so Spark's own sizing gives too few tasks."""
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), name)
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    # After a grouping by name, Spark would skip a shuffle by the bare name and merge the tasks.
+    return rows.repartition(tasks, F.xxhash64(name))
 
 
 def overlapped(call: Callable, *arguments: Iterable) -> list:

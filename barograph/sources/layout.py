@@ -2,8 +2,10 @@
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import islice
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 from barograph.functions.columns import all_of, evaluate_once
 from barograph.functions.keys import unescape_name
 from barograph.schemas import Columns
-from barograph.sources.file_jobs import CALLS_AT_ONCE, overlapped, spread, walk, walk_each
+from barograph.sources.file_jobs import CALLS_AT_ONCE, spread, walk, walk_each
 from barograph.sources.files import Folder
 from barograph.sources.long_names import ALIAS, MAX_NAME_BYTES, LongNames, alias_column
 from barograph.sources.partition_scan import read_files
@@ -111,15 +113,25 @@ class Layout:
 
         The catalog only takes statements, so the names pass through here, a few chunks at a time.
         """
-
-        def add(chunk: list[Row]) -> None:
-            clauses = " ".join(map(self._partition_clause, chunk))
-            self._spark.sql(f"ALTER TABLE {table_name} ADD IF NOT EXISTS {clauses}")
-
-        listed = folders.toLocalIterator(prefetchPartitions=True)
-        chunks = iter(lambda: list(islice(listed, _PARTITIONS_PER_STATEMENT)), [])
-        while some := list(islice(chunks, CALLS_AT_ONCE)):
-            overlapped(add, some)
+        listed, turn = folders.toLocalIterator(prefetchPartitions=True), Lock()
+
+        def next_chunk() -> list[Row]:
+            with turn:
+                return list(islice(listed, _PARTITIONS_PER_STATEMENT))
+
+        def add_chunks() -> None:
+            try:
+                for chunk in iter(next_chunk, []):
+                    clauses = " ".join(map(self._partition_clause, chunk))
+                    self._spark.sql(f"ALTER TABLE {table_name} ADD IF NOT EXISTS {clauses}")
+            finally:
+                # After a failure, this stops the other threads too.
+                with turn:
+                    listed.close()
+
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            for adding in [pool.submit(add_chunks) for _ in range(CALLS_AT_ONCE)]:
+                adding.result()
 
     def _with_values(self, entries: DataFrame, ending: str, name_as: str) -> DataFrame:
         """The entries whose `name` is a partition's folder and then `ending`, with its values."""

@@ -1,5 +1,6 @@
 """Loads must not pay for a file, a partition or a document more often than they need to."""
 
+from threading import Event
 from unittest.mock import patch
 
 import pytest
@@ -10,6 +11,7 @@ from barograph import schemas
 from barograph.plans.curation import load
 from barograph.schemas import CAPTURE, CELSIUS, LOCATION, VALID
 from barograph.session import Scratch
+from barograph.sources.layout import Layout
 from barograph.sources.partitioned import PartitionedTable
 from barograph.streaming import loading
 from barograph.streaming.runner import feed
@@ -82,3 +84,32 @@ def test_the_streaming_ingestion_needs_no_spark_scan_of_the_curated_files(spark,
         for stream in feed(responses, F.unix_seconds("run_at")):
             loading.start_ingestion(store, stream).awaitTermination()
     assert values(spark.table(store.table_name), CELSIUS) == [1.0, 2.0, 2.0]
+
+
+def test_distinct_keys_are_still_read_in_many_tasks(spark, store):
+    objects = [raw_object(str(number), at(), "{}") for number in range(40)]
+    objects = frame(spark, objects, schemas.RAW_OBJECTS)
+    store.raw.write(objects)
+    with Scratch(spark, "test") as scratch:
+        keys = scratch.stage(objects).select("object_key").distinct()
+        tasks = scratch.stage(store.raw.read(keys).select(F.spark_partition_id().alias("task")))
+        assert len(set(values(tasks, "task"))) > 4
+
+
+def test_a_slow_statement_holds_up_no_other_partitions(spark, store):
+    table = store.daily_table("days", {"value": "int", "n": "int"}, "n")
+    last_is_reached, count = Event(), 4500
+    for number in range(count):
+        (local_path(table.path) / f"n={number}").mkdir(parents=True)
+    clause, calls = Layout._partition_clause, iter(range(1, count + 1))
+
+    def first_waits_for_last(*arguments) -> str:
+        call = next(calls)
+        if call == count - 499:
+            last_is_reached.set()
+        assert call > 1 or last_is_reached.wait(60)
+        return clause(*arguments)
+
+    with patch.object(Layout, "_partition_clause", first_waits_for_last):
+        table.read()
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == count
