@@ -113,3 +113,16 @@ def test_a_slow_statement_holds_up_no_other_partitions(spark, store):
     with patch.object(Layout, "_partition_clause", first_waits_for_last):
         table.read()
     assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == count
+
+
+def test_the_incremental_load_needs_no_spark_scan_of_the_curated_files(spark, store):
+    for hour in (1, 2):
+        arriving = [raw_object(name, at(), document([hour])) for name in ("a", str(hour))]
+        objects = frame(spark, arriving, schemas.RAW_OBJECTS)
+        store.raw.write(objects)
+        store.curated.append(frame(spark, [curated_row("2", at(), at(), 9.0)], schemas.CURATED))
+        loading.announce(store, objects)
+        with without_spark_scans(store.curated):
+            loading.start_incremental_load(store).awaitTermination()
+    stored = values(spark.table(store.table_name), LOCATION, CELSIUS)
+    assert stored == [("1", 1.0), ("2", 9.0), ("2", 9.0), ("a", 1.0)]
