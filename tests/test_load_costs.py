@@ -1,6 +1,8 @@
 """Loads must not pay for a file, a partition or a document more often than they need to."""
 
-from threading import Event
+import re
+import time
+from threading import Event, get_ident
 from unittest.mock import patch
 
 import pytest
@@ -8,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph import schemas
+from barograph.operators.captures import objects_of
 from barograph.plans.curation import load
 from barograph.schemas import CAPTURE, CELSIUS, LOCATION, VALID
 from barograph.session import Scratch
+from barograph.sources.file_jobs import overlapped
 from barograph.sources.layout import Layout
 from barograph.sources.partitioned import PartitionedTable
 from barograph.streaming import loading
@@ -126,3 +130,24 @@ def test_the_incremental_load_needs_no_spark_scan_of_the_curated_files(spark, st
             loading.start_incremental_load(store).awaitTermination()
     stored = values(spark.table(store.table_name), LOCATION, CELSIUS)
     assert stored == [("1", 1.0), ("2", 9.0), ("2", 9.0), ("a", 1.0)]
+
+
+def test_the_payloads_that_a_backlog_skips_are_not_shuffled(spark, many_small_tasks, capsys):
+    columns = ["id AS row_id", f"string(id) AS {LOCATION}", "timestamp(0) AS captured_at"]
+    with Scratch(spark, "test") as scratch:
+        documents = scratch.stage(spark.range(900).selectExpr(*columns, "string(id) AS payload"))
+        objects = objects_of(documents, scratch.stage(documents.where("row_id = 7")))
+        assert [row.payload for row in objects.collect()] == ["7"]
+        objects.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", capsys.readouterr().out)
+    assert max(map(int, shuffled)) < 100
+
+
+def test_file_calls_go_to_threads_only_if_they_wait():
+    def thread_of_call(number: int, seconds: float) -> tuple[int, bool]:
+        time.sleep(seconds)
+        return number, get_ident() == caller
+
+    caller = get_ident()
+    assert overlapped(thread_of_call, [1, 2], [0, 0]) == [(1, True), (2, True)]
+    assert overlapped(thread_of_call, [1, 2, 3], [0.1] * 3) == [(1, True), (2, False), (3, False)]
