@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barograph import schemas
 from barograph.operators.captures import objects_of
 from barograph.plans.curation import load
+from barograph.plans.ingestion import cycle
 from barograph.schemas import CAPTURE, CELSIUS, LOCATION, VALID
 from barograph.session import Scratch
 from barograph.sources.file_jobs import overlapped
@@ -20,7 +21,17 @@ from barograph.sources.partitioned import PartitionedTable
 from barograph.streaming import loading
 from barograph.streaming.runner import feed
 from tests.awkward_data import NAMES
-from tests.builders import at, curated_row, document, frame, location, raw_object, response, values
+from tests.builders import (
+    at,
+    curated_row,
+    document,
+    frame,
+    location,
+    log_entry,
+    raw_object,
+    response,
+    values,
+)
 from tests.stops import local_path
 
 
@@ -151,3 +162,13 @@ def test_file_calls_go_to_threads_only_if_they_wait():
     caller = get_ident()
     assert overlapped(thread_of_call, [1, 2], [0, 0]) == [(1, True), (2, True)]
     assert overlapped(thread_of_call, [1, 2, 3], [0.1] * 3) == [(1, True), (2, False), (3, False)]
+
+
+def test_a_once_only_replay_reads_the_log_once_before_and_once_after(spark, store, responses):
+    store.log.append(frame(spark, [log_entry(1, "earlier.json", "0", at(-99))], schemas.LOG))
+    reads, read = spark.sparkContext.accumulator(0), store.log.read
+    count = F.udf(lambda number: reads.add(int(number == 1)) or True, "boolean")
+    with patch.object(store.log, "read", lambda: read().where(count.asNondeterministic()("id"))):
+        report = cycle.replay_once_only(store, responses)
+        assert values(report, "outcome", "curated_rows") == [("loaded", 1), ("loaded", 2)]
+    assert reads.value == 2
